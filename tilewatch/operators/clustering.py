@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tilewatch.session import ship_package
 
 EPS = 20.0
 MIN_SAMPLES = 5
@@ -194,6 +195,7 @@ def cluster_sets(sets: DataFrame, points_col: str = "outliers", eps: float = EPS
     (``x, y, count`` in cluster order, empty when there is no cluster); the
     ``points_col`` column is consumed.
     """
+    ship_package(sets.sparkSession)
     keep = [c for c in sets.columns if c != points_col]
     fields = [f for f in sets.schema.fields if f.name != points_col]
     schema = T.StructType(fields + [T.StructField("points", T.ArrayType(LABELLED)),

@@ -15,26 +15,34 @@ CHUNK = 1 << 14
 
 
 def running_max(df: DataFrame, keys, order_col: str, value_col: str, out_col: str,
-                chunk: int = CHUNK) -> DataFrame:
-    """Add ``out_col`` = max of ``value_col`` over rows of the group with ``order_col`` <= this row's."""
-    return _running(df, keys, order_col, value_col, out_col, chunk, F.max, lambda a, b: F.greatest(a, b))
+                chunk: int = CHUNK, inclusive: bool = True) -> DataFrame:
+    """Add ``out_col`` = max of ``value_col`` over the group's rows ordered up to this one.
+
+    With ``inclusive=False`` only earlier rows count (null for the first row).
+    """
+    return _running(df, keys, order_col, value_col, out_col, chunk, F.max,
+                    lambda a, b: F.greatest(a, b), inclusive)
 
 
 def running_sum(df: DataFrame, keys, order_col: str, value_col: str, out_col: str,
                 chunk: int = CHUNK) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over rows of the group up to this row (ties by row order)."""
-    return _running(df, keys, order_col, value_col, out_col, chunk, F.sum, lambda a, b: a + b)
+    return _running(df, keys, order_col, value_col, out_col, chunk, F.sum,
+                    lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), True)
 
 
-def _running(df, keys, order_col, value_col, out_col, chunk, agg, combine) -> DataFrame:
+def _running(df, keys, order_col, value_col, out_col, chunk, agg, combine, inclusive) -> DataFrame:
     keys = list(keys)
     with_chunk = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)))
-    inside = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    upto = 0 if inclusive else -1
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upto)
     scanned = with_chunk.withColumn("_local", agg(value_col).over(inside))
     per_chunk = with_chunk.groupBy(*keys, "_chunk").agg(agg(value_col).alias("_chunk_total"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_chunk.select(*keys, "_chunk", agg("_chunk_total").over(before).alias("_carry"))
     # one row per non-empty chunk; it grows with the data, so it is shuffled, not broadcast
     joined = scanned.join(carried.hint("shuffle_hash"), [*keys, "_chunk"], "left")
-    value = F.when(F.col("_carry").isNull(), F.col("_local")).otherwise(combine(F.col("_carry"), F.col("_local")))
+    value = (F.when(F.col("_carry").isNull(), F.col("_local"))
+             .when(F.col("_local").isNull(), F.col("_carry"))
+             .otherwise(combine(F.col("_carry"), F.col("_local"))))
     return joined.withColumn(out_col, value).drop("_chunk", "_local", "_carry")

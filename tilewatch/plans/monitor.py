@@ -26,8 +26,11 @@ WINDOW_COLUMNS = ["seq_id", "print_id", "tile_id", "layers", "batch_ids", "satur
 REPORT_COLUMNS = ["seq_id", "print_id", "tile_id", "saturated", "centroids"]
 
 
-def _tiles_and_windows(spark, data_dir, keys=("print_id", "tile_id"), warmup="drop", threshold=65000):
+def _tiles_and_windows(spark, data_dir, keys=("print_id", "tile_id"), warmup="drop", threshold=65000,
+                       limit: int | None = None):
     tiles = accepted_tiles(spark, data_dir, materialize=True)
+    if limit is not None:
+        tiles = tiles.orderBy("batch_id").limit(limit)
     return tiles, layer_windows(tiles, keys=keys, warmup=warmup, threshold=threshold)
 
 
@@ -214,9 +217,12 @@ def tile_reports_java_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered.select(*REPORT_COLUMNS)
 
 
-def tile_reports_diamond(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Q3 as the demo client computes it: diamond profile, warm-up tiles with empty centroids."""
-    tiles, emitted = _tiles_and_windows(spark, data_dir, warmup="emit")
+def tile_reports_diamond(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    """Q3 as the demo client computes it: diamond profile, warm-up tiles with empty centroids.
+
+    ``limit`` restricts the run to its first tiles by ``batch_id``, as a benchmark's tile limit does.
+    """
+    tiles, emitted = _tiles_and_windows(spark, data_dir, warmup="emit", limit=limit)
     full = emitted.filter(F.col("full"))
     sets = outlier_sets(full, tiles, DIAMOND, THRESHOLD)
     clustered = cl.cluster_sets(sets, "outliers", cl.EPS, cl.MIN_SAMPLES, DIAMOND.scan).select(*REPORT_COLUMNS)

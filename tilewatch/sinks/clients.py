@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tilewatch.session import ship_package
 
 
 class DeliveryError(RuntimeError):
@@ -100,6 +101,7 @@ def post_results(requests: DataFrame, client_factory) -> DataFrame:
 
     Requests are unordered; a failure is logged and the others go on.
     """
+    ship_package(requests.sparkSession)
     def run(batches):
         client = client_factory()
         try:
@@ -148,6 +150,7 @@ def publish_partition(rows, client_factory) -> int:
 
 def publish_lines(lines: DataFrame, client_factory) -> None:
     """Publish every ``channel, line`` row through one client per partition."""
+    ship_package(lines.sparkSession)
     lines.select("channel", "line").foreachPartition(
         lambda it: publish_partition(((r["channel"], r["line"]) for r in it), client_factory))
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tilewatch.functions.msgpack import MsgpackError, unpackb
 from tilewatch.functions.tiff import TiffError, read_tiff
+from tilewatch.session import ship_package
 
 _INT32 = (-(1 << 31), (1 << 31) - 1)
 _INT64_MAX = (1 << 63) - 1
@@ -148,12 +149,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Input columns: ``msg_offset, received_at, value``. Every input row gives one
     output row; bad ones carry an ``error`` reason.
     """
+    ship_package(messages.sparkSession)
     src = messages.select("msg_offset", "received_at", "value")
     return src.mapInArrow(lambda it: _decode_batches(it, False, True), _schema(True, False))
 
 
 def decode_tiles(messages: DataFrame) -> DataFrame:
     """Unpack messages and decode their TIFFs in one pass (no ``tif`` column kept)."""
+    ship_package(messages.sparkSession)
     src = messages.select("msg_offset", "received_at", "value")
     return src.mapInArrow(lambda it: _decode_batches(it, True, False), _schema(False, True))
 
@@ -183,6 +186,7 @@ def _raster_batches(batches):
 
 def decode_rasters(decoded: DataFrame) -> DataFrame:
     """Decode the ``tif`` column of :func:`decode_messages` output into height, width and pixels."""
+    ship_package(decoded.sparkSession)
     src = decoded.select("msg_offset", "received_at", "batch_id", "print_id", "tile_id", "layer", "tif", "error")
     return src.mapInArrow(_raster_batches, _schema(False, True))
 
