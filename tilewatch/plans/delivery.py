@@ -109,3 +109,19 @@ def result_delivery_job(spark: SparkSession, data_dir: str, client_factory=None)
         F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
         F.coalesce("written", F.lit(0)).cast("long").alias("written"),
         F.coalesce("held", F.lit(0)).cast("long").alias("held"), "last_written")
+
+
+# Reference SQL (DuckDB dialect) over result_feed, used to test the jobs above.
+
+PARSE_SATURATION_LINES_SQL = """
+WITH f AS (
+  SELECT feed_id, bench_id, string_split(line, ',') AS p FROM result_feed WHERE channel = 'saturated-pixels'
+)
+SELECT feed_id, bench_id, CAST(p[1] AS BIGINT) AS seq_id, p[2] AS print_id, CAST(p[3] AS INTEGER) AS tile_id,
+       CAST(p[4] AS INTEGER) AS saturated
+FROM f
+WHERE len(p) = 4
+  AND regexp_full_match(p[1], '-?[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(p[3], '-?[0-9]+') AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(p[4], '-?[0-9]+') AND TRY_CAST(p[4] AS INTEGER) IS NOT NULL
+"""

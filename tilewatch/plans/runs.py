@@ -145,3 +145,75 @@ def channel_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag.groupBy("bench_id", "channel").agg(
         F.count(F.lit(1)).alias("tiles"), F.avg("lag").alias("mean_lag"), F.max("lag").alias("max_lag"),
         F.count_if(F.col("lag") < 0).alias("negative"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above.
+
+RUN_SUMMARY_SQL = """
+WITH sent AS (
+  SELECT bench_id, batch_id, min(sent_at) AS sent_at FROM send_log GROUP BY bench_id, batch_id
+), ok AS (
+  SELECT bench_id, batch_id, min(posted_at) AS delivered_at FROM post_log
+  WHERE http_status BETWEEN 200 AND 299 GROUP BY bench_id, batch_id
+), t AS (
+  SELECT s.bench_id, s.sent_at, o.delivered_at,
+         (epoch_us(o.delivered_at) - epoch_us(s.sent_at)) / 1e6 AS latency
+  FROM sent s LEFT JOIN ok o ON s.bench_id = o.bench_id AND s.batch_id = o.batch_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bench_id ORDER BY latency) AS rn,
+         count(latency) OVER (PARTITION BY bench_id) AS n
+  FROM t WHERE latency IS NOT NULL
+), p99 AS (
+  SELECT bench_id, min(latency) AS latency_p99 FROM ranked WHERE rn >= ceil(0.99 * n) GROUP BY bench_id
+), agg AS (
+  SELECT bench_id, count(*) AS cnt, count(delivered_at) AS delivered, min(sent_at) AS first_sent,
+         max(delivered_at) AS last_delivered, avg(latency) AS latency_mean, min(latency) AS latency_min,
+         max(latency) AS latency_max
+  FROM t GROUP BY bench_id
+)
+SELECT r.bench_id, CAST(coalesce(a.cnt, 0) AS BIGINT) AS count, CAST(coalesce(a.delivered, 0) AS BIGINT) AS delivered,
+       CAST(coalesce(a.cnt, 0) - coalesce(a.delivered, 0) AS BIGINT) AS missing,
+       CASE WHEN a.delivered > 0
+            THEN a.delivered / ((epoch_us(a.last_delivered) - epoch_us(a.first_sent)) / 1e6) END AS throughput,
+       a.latency_mean, a.latency_min, a.latency_max, p.latency_p99
+FROM bench_runs r LEFT JOIN agg a ON r.bench_id = a.bench_id LEFT JOIN p99 p ON r.bench_id = p.bench_id
+"""
+
+MISSING_RESULTS_SQL = """
+WITH sent AS (
+  SELECT bench_id, batch_id, arg_min(print_id, sent_at) AS print_id, arg_min(tile_id, sent_at) AS tile_id,
+         arg_min(layer, sent_at) AS layer
+  FROM send_log GROUP BY bench_id, batch_id
+), posts AS (
+  SELECT bench_id, batch_id, count(*) AS attempts,
+         count(*) FILTER (WHERE http_status BETWEEN 200 AND 299) AS ok
+  FROM post_log GROUP BY bench_id, batch_id
+)
+SELECT s.bench_id, s.batch_id, s.print_id, s.tile_id, s.layer, CAST(coalesce(p.attempts, 0) AS BIGINT) AS attempts,
+       s.layer < 2 AS warmup
+FROM sent s LEFT JOIN posts p ON s.bench_id = p.bench_id AND s.batch_id = p.batch_id
+WHERE coalesce(p.ok, 0) = 0
+"""
+
+DUPLICATE_POSTS_SQL = """
+SELECT bench_id, batch_id, count(*) AS posts,
+       count(*) FILTER (WHERE http_status BETWEEN 200 AND 299) AS successes,
+       min(posted_at) AS first_at, max(posted_at) AS last_at
+FROM post_log GROUP BY bench_id, batch_id HAVING count(*) >= 2
+"""
+
+POST_FAILURES_SQL = """
+SELECT bench_id, http_status, count(*) AS failures, count(DISTINCT batch_id) AS tiles,
+       min(posted_at) AS first_at, max(posted_at) AS last_at
+FROM post_log WHERE http_status IS NULL OR http_status NOT BETWEEN 200 AND 299
+GROUP BY bench_id, http_status
+"""
+
+THROUGHPUT_BY_PACING_SQL = """
+WITH summary AS (""" + RUN_SUMMARY_SQL + """)
+SELECT r.engine, r.burst, r.interval_s, count(*) AS runs, CAST(sum(s.count) AS BIGINT) AS tiles,
+       CAST(sum(s.missing) AS BIGINT) AS missing, avg(s.throughput) AS mean_throughput,
+       avg(s.latency_mean) AS mean_latency
+FROM bench_runs r LEFT JOIN summary s ON r.bench_id = s.bench_id
+GROUP BY r.engine, r.burst, r.interval_s
+"""
