@@ -262,3 +262,10 @@ def defect_layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("windows"), F.sum("n_outliers").cast("long").alias("outliers"),
         F.count_if(F.col("n_clusters") > 0).alias("windows_with_clusters"),
         F.sum("n_clusters").cast("long").alias("clusters"), F.sum("clustered").cast("long").alias("clustered_points"))
+
+
+def defect_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks of defect centroids that persist through consecutive reports of one tile position."""
+    from tilewatch.operators.tracks import defect_tracks as tracks_of
+    reports = tile_reports(spark, data_dir).checkpoint(eager=True)
+    return tracks_of(reports)
