@@ -95,3 +95,19 @@ def test_boxsum_positions_and_skip_rule():
     assert set(zip(xs.tolist(), ys.tolist())) <= {(x, y) for x in range(7) for y in range(8)}
     assert (0, 0) not in set(zip(xs.tolist(), ys.tolist()))
     assert den.tolist() == [1] * len(den)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.integers(0, 2**31 - 1), st.floats(0.3, 0.95), st.integers(3, 8), st.sampled_from(["xy", "yx"]))
+def test_dense_lattice_matches_slow(seed, fill, min_samples, scan):
+    rng = np.random.default_rng(seed)
+    h, w = int(rng.integers(18, 30)), int(rng.integers(18, 30))
+    gx, gy = np.meshgrid(np.arange(h), np.arange(w), indexing="ij")
+    keep = rng.random((h, w)) < fill
+    xs, ys = gx[keep].astype(float) - 2, gy[keep].astype(float) - 2
+    if len(xs) < 256:
+        return
+    got, core = dbscan(xs, ys, 20.0, min_samples + 30, scan)
+    want, want_core = slow_dbscan(list(xs), list(ys), 20.0, min_samples + 30, scan)
+    assert core.tolist() == want_core
+    assert got.tolist() == want

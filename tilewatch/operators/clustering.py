@@ -55,6 +55,30 @@ def _cells(xs: np.ndarray, ys: np.ndarray, side: float) -> dict[tuple[int, int],
     return {(int(cx[s]), int(cy[s])): order[s:e] for s, e in zip(starts, ends)}
 
 
+def _lattice_counts(xs: np.ndarray, ys: np.ndarray, eps: float) -> np.ndarray | None:
+    """Neighbour counts of points on the integer lattice, by FFT convolution with the eps-disk.
+
+    Exact for integer coordinates (counts are rounded from a float64 FFT). Returns
+    None when the points are not integers or their bounding box is too sparse
+    for a grid to pay off.
+    """
+    xi, yi = xs.astype(np.int64), ys.astype(np.int64)
+    if not (np.array_equal(xi, xs) and np.array_equal(yi, ys)):
+        return None
+    x0, y0 = xi.min(), yi.min()
+    h, w = int(xi.max() - x0 + 1), int(yi.max() - y0 + 1)
+    if h * w > 64 * len(xs):
+        return None
+    r = int(math.floor(eps))
+    grid = np.zeros((h, w))
+    np.add.at(grid, (xi - x0, yi - y0), 1.0)
+    dx, dy = np.meshgrid(np.arange(-r, r + 1), np.arange(-r, r + 1), indexing="ij")
+    disk = (dx * dx + dy * dy <= eps * eps).astype(np.float64)
+    shape = (h + 2 * r, w + 2 * r)
+    conv = np.fft.irfft2(np.fft.rfft2(grid, shape) * np.fft.rfft2(disk, shape), shape)
+    return np.rint(conv[xi - x0 + r, yi - y0 + r]).astype(np.int64)
+
+
 def dbscan(xs, ys, eps: float = EPS, min_samples: int = MIN_SAMPLES, scan: str = "xy"):
     """Label points: returns ``(cluster, is_core)``; cluster is -1 for noise."""
     xs = np.asarray(xs, dtype=np.float64)
@@ -80,10 +104,12 @@ def dbscan(xs, ys, eps: float = EPS, min_samples: int = MIN_SAMPLES, scan: str =
             if other is not None:
                 yield (key[0] + a, key[1] + b), other
 
-    counts = np.zeros(n, dtype=np.int64)
-    for key, ia in cells.items():
-        for _, ib in neighbour_cells(key):
-            counts[ia] += close(ia, ib).sum(axis=1)
+    counts = _lattice_counts(xs, ys, eps) if n >= 256 else None
+    if counts is None:
+        counts = np.zeros(n, dtype=np.int64)
+        for key, ia in cells.items():
+            for _, ib in neighbour_cells(key):
+                counts[ia] += close(ia, ib).sum(axis=1)
     core = counts >= min_samples
     if not core.any():
         return cluster, core
@@ -91,6 +117,15 @@ def dbscan(xs, ys, eps: float = EPS, min_samples: int = MIN_SAMPLES, scan: str =
     # connected components of core points, on the graph of cells holding cores
     core_cells = {key: ia[core[ia]] for key, ia in cells.items() if core[ia].any()}
     parent = {key: key for key in core_cells}
+    boxes = {key: (xs[ia].min(), xs[ia].max(), ys[ia].min(), ys[ia].max()) for key, ia in core_cells.items()}
+
+    def surely_close(a, b):
+        """Every core of cell a lies within eps of every core of cell b."""
+        ax0, ax1, ay0, ay1 = boxes[a]
+        bx0, bx1, by0, by1 = boxes[b]
+        far_x = max(ax1 - bx0, bx1 - ax0)
+        far_y = max(ay1 - by0, by1 - ay0)
+        return far_x * far_x + far_y * far_y <= eps2
 
     def find(key):
         while parent[key] != key:
@@ -104,7 +139,7 @@ def dbscan(xs, ys, eps: float = EPS, min_samples: int = MIN_SAMPLES, scan: str =
             ib = core_cells.get(other)
             if ib is None or find(key) == find(other):
                 continue
-            if close(ia, ib).any():
+            if surely_close(key, other) or close(ia, ib).any():
                 parent[find(other)] = find(key)
 
     rank = np.empty(n, dtype=np.int64)
