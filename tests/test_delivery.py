@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from builders import write_feed
 
@@ -82,3 +84,14 @@ def test_delivery_job_accounts_for_every_line(spark, data_root):
     for r in out:
         assert r.written + r.held == r.distinct_ids
         assert r.valid == r.received - r.rejected
+
+
+def test_post_payloads_one_request_per_row(spark, tmp_path):
+    line = '32,P0,0,1,[{"x":6.0,"y":8.0,"count":5}]'
+    write_feed(str(tmp_path), [(1, B, Q3, line), (2, B, Q3, line), (3, B, Q3, "33,P0,1,0,[]")])
+    got = {r.feed_id: r for r in delivery.post_payloads(spark, str(tmp_path)).collect()}
+    assert sorted(got) == [1, 2, 3]
+    assert got[1].path == f"/api/result/0/{B}/32"
+    body = json.loads(got[1].body)
+    assert body == {"batch_id": 32, "query": 0, "print_id": "P0", "tile_id": 0, "saturated": 1,
+                    "centroids": [{"x": 6.0, "y": 8.0, "count": 5}]}

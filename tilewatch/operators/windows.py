@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewatch.operators.pixels import count_saturated
+from tilewatch.operators.scans import running_max
 
 DEPTH = 3
 KEYS = ("print_id", "tile_id")
@@ -122,12 +123,12 @@ def window_sizes(windows: DataFrame) -> DataFrame:
 def layer_gaps(tiles: DataFrame, keys=KEYS) -> DataFrame:
     """Layers missing inside each key's layer range, one row per missing layer.
 
-    Consecutive distinct layers of a key are paired with ``lead``; a jump of more
-    than one expands with ``sequence`` into the missing layers.
+    Each distinct layer of a key is paired with the key's previous layer (a
+    chunked running max over earlier layers, so a long key is not one task); a
+    jump of more than one expands with ``sequence`` into the missing layers.
     """
     keys = list(keys)
     layers = tiles.select(*keys, "layer").distinct()
-    nxt = Window.partitionBy(*keys).orderBy("layer")
-    gaps = (layers.withColumn("_next", F.lead("layer").over(nxt))
-            .filter(F.col("_next") > F.col("layer") + 1))
-    return gaps.select(*keys, F.explode(F.sequence(F.col("layer") + 1, F.col("_next") - 1)).alias("layer"))
+    paired = running_max(layers, keys, "layer", "layer", "_prev", inclusive=False)
+    gaps = paired.filter(F.col("layer") > F.col("_prev") + 1)
+    return gaps.select(*keys, F.explode(F.sequence(F.col("_prev") + 1, F.col("layer") - 1)).alias("layer"))

@@ -69,9 +69,8 @@ def post_payloads(spark: SparkSession, data_dir: str, client_factory=None) -> Da
         folder = new_run_dir(spark, "posts")
         log_dir = new_run_dir(spark, "post-log")
         post_results(requests, FileClientFactory(folder)).write.mode("overwrite").parquet(log_dir)
-        received = spark.read.schema("path string, body string").json(folder)
-        return received.join(requests, ["path", "body"]).select("feed_id", "path", "body").dropDuplicates(
-            ["feed_id"])
+        received = spark.read.schema("request_id bigint, path string, body string").json(folder)
+        return received.select(F.col("request_id").alias("feed_id"), "path", "body")
     return post_results(requests, client_factory).select("feed_id", "path", "body")
 
 

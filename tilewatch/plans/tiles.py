@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tilewatch.operators import pixels as px
 from tilewatch.operators.ingest import TILE_COLUMNS, accept_tiles, drop_redeliveries
 from tilewatch.operators.windows import layer_gaps as gaps_of
-from tilewatch.session import checkpoint_root, new_run_dir
+from tilewatch.session import checkpoint_root, stable_run_dir
 from tilewatch.sources.decode import decode_messages, decode_rasters, decode_tiles, split_errors
 from tilewatch.sources.tables import read_messages
 
@@ -68,8 +68,11 @@ def ingest_tiles_to(spark: SparkSession, messages: DataFrame, out_dir: str) -> t
 
 
 def ingest_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch ingest into a clean tile table; returns the written table read back."""
-    out_dir = new_run_dir(spark, "ingest")
+    """Batch ingest into a clean tile table; returns the written table read back.
+
+    The tables go to a folder named after the input, so running again replaces them.
+    """
+    out_dir = stable_run_dir(spark, "ingest", data_dir)
     tiles_path, _ = ingest_tiles_to(spark, read_messages(spark, data_dir), out_dir)
     return spark.read.parquet(tiles_path)
 

@@ -6,6 +6,7 @@ shuffle partitions coalesce and skewed joins split at run time.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -67,6 +68,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else path
 
 
+def stable_run_dir(spark: SparkSession, name: str, key: str) -> str:
+    """The folder under the checkpoint root for job ``name`` on input ``key``; the same on every run."""
+    root = checkpoint_root(spark)
+    path = f"{root}/{name}-{hashlib.sha1(key.encode('utf-8')).hexdigest()[:12]}"
+    if "://" not in path or path.startswith("file:"):
+        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    return path
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)

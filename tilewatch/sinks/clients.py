@@ -39,8 +39,8 @@ class FileClient:
     def publish(self, channel: str, line: str) -> None:
         self._out.write(json.dumps({"channel": channel, "line": line}) + "\n")
 
-    def post(self, path: str, body: str) -> tuple[int | None, str | None]:
-        self._out.write(json.dumps({"path": path, "body": body}) + "\n")
+    def post(self, path: str, body: str, request_id=None) -> tuple[int | None, str | None]:
+        self._out.write(json.dumps({"request_id": request_id, "path": path, "body": body}) + "\n")
         return 200, None
 
     def close(self) -> None:
@@ -54,7 +54,7 @@ class HttpClient:
         self.base_url = base_url.rstrip("/")
         self.timeout = timeout
 
-    def post(self, path: str, body: str) -> tuple[int | None, str | None]:
+    def post(self, path: str, body: str, request_id=None) -> tuple[int | None, str | None]:
         req = urllib.request.Request(self.base_url + path, data=body.encode("utf-8"), method="POST",
                                      headers={"Content-Type": "application/json"})
         try:
@@ -110,9 +110,9 @@ def post_results(requests: DataFrame, client_factory) -> DataFrame:
                 paths = batch.column("path").to_pylist()
                 bodies = batch.column("body").to_pylist()
                 status, errors = [], []
-                for path, body in zip(paths, bodies):
+                for request_id, path, body in zip(ids, paths, bodies):
                     try:
-                        code, err = client.post(path, body)
+                        code, err = client.post(path, body, request_id)
                     except Exception as exc:  # a broken client must not stop the others
                         code, err = None, f"{type(exc).__name__}: {exc}"
                     status.append(code)
