@@ -8,7 +8,7 @@
 * Tracks are connected components, found by min-label propagation with pointer
   jumping: each round every node takes the smallest label among itself and its
   neighbours, then the label of its label. A chain of n centroids settles in
-  O(log n) rounds; each round is checkpointed to cut the lineage.
+  O(log n) rounds; each round is written to the shared folder to cut the lineage.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewatch.operators.scans import running_max
-from tilewatch.session import checkpoint_root
+from tilewatch.session import materialize
 
 RADIUS = 20.0
 KEYS = ("print_id", "tile_id")
@@ -49,19 +49,17 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
 
     ``nodes`` has a struct column ``id``; ``edges`` has struct columns ``a`` and ``b``.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    labels = materialize(nodes.select("id", F.col("id").alias("label")), "labels")
     for _ in range(max_rounds):
         offers = both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("offer")), "b") \
             .groupBy("a").agg(F.min("offer").alias("offer"))
         hooked = (labels.join(offers.withColumnRenamed("a", "id"), "id", "left")
                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
         parent = hooked.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = (hooked.join(parent, "label", "left")
-                  .select("id", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint(eager=True))
+        jumped = materialize(hooked.join(parent, "label", "left")
+                             .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")),
+                             "labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewatch.operators import delivery as dl
-from tilewatch.session import new_run_dir
+from tilewatch.session import materialize, new_run_dir
 from tilewatch.sinks.clients import FileClientFactory, post_results, requests_for_reports
 from tilewatch.sinks.files import read_ordered_csv, write_ordered_csv
 from tilewatch.sources import results as rs
@@ -77,16 +77,16 @@ def post_payloads(spark: SparkSession, data_dir: str, client_factory=None) -> Da
 def result_delivery_job(spark: SparkSession, data_dir: str, client_factory=None) -> DataFrame:
     """The whole delivery side, accounted per run and channel.
 
-    Parses the three channels once (checkpointed), writes rejected lines to a
+    Parses the three channels once (written to the shared folder), writes rejected lines to a
     quarantine table, ordered CSVs of released rows and held rows, posts each Q3
     row, and returns received / rejected / valid / distinct / written / held counts.
     """
     out_dir = new_run_dir(spark, "delivery")
-    parsed = parsed_feed(spark, data_dir).checkpoint(eager=True)
+    parsed = materialize(parsed_feed(spark, data_dir), "parsed")
     valid = rs.valid_rows(parsed)
     rejected = rs.rejected_lines(parsed)
     rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    released = dl.resequence(valid).checkpoint(eager=True)
+    released = materialize(dl.resequence(valid), "released")
     deduped = dl.dedupe(valid, released)
     held = dl.held(deduped, dl.release_bounds(valid), released)
     held.write.mode("overwrite").parquet(f"{out_dir}/held")

@@ -267,5 +267,6 @@ def defect_layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def defect_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks of defect centroids that persist through consecutive reports of one tile position."""
     from tilewatch.operators.tracks import defect_tracks as tracks_of
-    reports = tile_reports(spark, data_dir).checkpoint(eager=True)
+    from tilewatch.session import materialize
+    reports = materialize(tile_reports(spark, data_dir), "reports")
     return tracks_of(reports)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tilewatch.operators import pixels as px
 from tilewatch.operators.ingest import TILE_COLUMNS, accept_tiles, drop_redeliveries
 from tilewatch.operators.windows import layer_gaps as gaps_of
-from tilewatch.session import checkpoint_root, stable_run_dir
+from tilewatch.session import materialize as write_and_read
+from tilewatch.session import stable_run_dir
 from tilewatch.sources.decode import decode_messages, decode_rasters, decode_tiles, split_errors
 from tilewatch.sources.tables import read_messages
 
@@ -22,15 +23,14 @@ TILES_PER_LAYER = 16
 def accepted_tiles(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
     """Decoded, valid tiles, one per ``batch_id`` (the lowest ``msg_offset`` copy).
 
-    With ``materialize=True`` the tiles are checkpointed into the shared
-    checkpoint folder: jobs that read them in several branches then decode each
-    message once, and a lost executor re-reads the checkpoint instead of
+    With ``materialize=True`` the tiles are written once into the shared
+    checkpoint folder and read back: jobs that read them in several branches then
+    decode each message once, and a lost executor re-reads the files instead of
     decoding again.
     """
     tiles, _ = accept_tiles(read_messages(spark, data_dir))
     if materialize:
-        checkpoint_root(spark)
-        tiles = tiles.checkpoint(eager=True)
+        tiles = write_and_read(tiles, "tiles")
     return tiles
 
 
@@ -56,10 +56,10 @@ def ingest_tiles_to(spark: SparkSession, messages: DataFrame, out_dir: str) -> t
     """Decode once, write ``tiles`` and ``quarantine`` tables under ``out_dir`` (overwrite).
 
     Re-running on the same input replaces both tables. The decoded rows are
-    checkpointed into the shared folder first, so both outputs come from one
-    decode and a lost executor does not recompute the Python stage.
+    written to the shared folder first, so both outputs come from one decode and
+    a lost executor does not recompute the Python stage.
     """
-    decoded = decode_tiles(messages).checkpoint(eager=True)
+    decoded = write_and_read(decode_tiles(messages), "decoded")
     good, rejected = split_errors(decoded)
     tiles_path, quarantine_path = f"{out_dir}/tiles", f"{out_dir}/quarantine"
     drop_redeliveries(good).select(*TILE_COLUMNS).write.mode("overwrite").parquet(tiles_path)

@@ -111,3 +111,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as parquet in a new folder under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the plan a single
+    time (a reliable RDD checkpoint recomputes it for the write) and keeps column
+    pruning and filter pushdown on the result. A lost executor re-reads the files.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

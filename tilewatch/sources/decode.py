@@ -143,6 +143,21 @@ def _schema(keep_tif: bool, decode_raster: bool) -> T.StructType:
     return T.StructType(fields)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that has fewer partitions than the cluster has cores.
+
+    A topic read from one partition or a file with one row group would otherwise
+    decode in a single task. Inputs that already have enough splits, and
+    streams, are returned unchanged, so large inputs pay no extra shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Unpack every message into its five fields, keeping ``tif`` undecoded.
 
@@ -150,14 +165,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     output row; bad ones carry an ``error`` reason.
     """
     ship_package(messages.sparkSession)
-    src = messages.select("msg_offset", "received_at", "value")
+    src = spread(messages.select("msg_offset", "received_at", "value"))
     return src.mapInArrow(lambda it: _decode_batches(it, False, True), _schema(True, False))
 
 
 def decode_tiles(messages: DataFrame) -> DataFrame:
     """Unpack messages and decode their TIFFs in one pass (no ``tif`` column kept)."""
     ship_package(messages.sparkSession)
-    src = messages.select("msg_offset", "received_at", "value")
+    src = spread(messages.select("msg_offset", "received_at", "value"))
     return src.mapInArrow(lambda it: _decode_batches(it, True, False), _schema(False, True))
 
 
