@@ -14,34 +14,42 @@ from tilewatch.sources.tables import read_table
 
 
 def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result_feed row with its channel's fields parsed and a ``valid`` flag."""
     return rs.parse_lines(read_table(spark, data_dir, "result_feed"))
 
 
 def parse_saturation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Q1 lines (``seq_id,print_id,tile_id,saturated``) as typed rows; malformed lines dropped."""
     return rs.saturation_rows(parsed_feed(spark, data_dir))
 
 
 def parse_ranking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Q2 lines as typed rows: three ids, then five ``(x;y)`` points and deviations."""
     return rs.ranking_rows(parsed_feed(spark, data_dir))
 
 
 def parse_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Q3 lines as typed rows; the JSON centroid array after the fourth comma is parsed."""
     return rs.report_rows(parsed_feed(spark, data_dir))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row that its channel's parser rejects, including other channels and blank lines."""
     return rs.rejected_lines(parsed_feed(spark, data_dir))
 
 
 def resequence_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each run and channel releases in sequence order from its start id, up to the first gap."""
     return dl.resequence(rs.valid_rows(parsed_feed(spark, data_dir)))
 
 
 def dedupe_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per run, channel and sequence id, with the copy the delivery rules keep."""
     return dl.dedupe(rs.valid_rows(parsed_feed(spark, data_dir)))
 
 
 def held_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows never released: ids below the start and ids behind the first missing id."""
     valid = rs.valid_rows(parsed_feed(spark, data_dir))
     released = dl.resequence(valid)
     return dl.held(dl.dedupe(valid, released), dl.release_bounds(valid), released)
@@ -70,7 +78,8 @@ def post_payloads(spark: SparkSession, data_dir: str, client_factory=None) -> Da
         log_dir = new_run_dir(spark, "post-log")
         post_results(requests, FileClientFactory(folder)).write.mode("overwrite").parquet(log_dir)
         received = spark.read.schema("request_id bigint, path string, body string").json(folder)
-        return received.select(F.col("request_id").alias("feed_id"), "path", "body")
+        # a retried task records its requests again; the request id makes the log exact
+        return received.select(F.col("request_id").alias("feed_id"), "path", "body").dropDuplicates(["feed_id"])
     return post_results(requests, client_factory).select("feed_id", "path", "body")
 
 

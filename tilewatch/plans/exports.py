@@ -11,12 +11,11 @@ from tilewatch.functions.lines import saturation_line
 from tilewatch.functions.msgpack import packb
 from tilewatch.operators.scans import running_sum
 from tilewatch.plans import monitor, tiles
-from tilewatch.session import new_run_dir
+from tilewatch.session import new_run_dir, ship_package
 from tilewatch.sinks.clients import FileClientFactory, publish_lines as publish
 from tilewatch.sinks.files import read_lines, write_lines as write_line_files
 from tilewatch.sinks.rasters import masked_tiffs, pack_tile_messages
 from tilewatch.sources.results import Q1, Q2, Q3
-from tilewatch.session import ship_package
 
 
 def export_masked_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +62,7 @@ def msgpack_payloads(reports: DataFrame, query: int = 0) -> DataFrame:
 
 
 def result_payloads_msgpack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The endpoint's result record for each Q3 report, packed as MessagePack."""
     return msgpack_payloads(monitor.tile_reports(spark, data_dir))
 
 

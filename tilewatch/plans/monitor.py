@@ -79,14 +79,17 @@ def box_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_outliers(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Q2 outliers, box profile: near and far ring means differ by more than ``threshold``."""
     return _long(_sets(spark, data_dir, BOX, threshold))
 
 
 def diamond_outliers(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Q2 outliers as the demo client finds them: full Manhattan ball on raw values, valid centres only."""
     return _long(_sets(spark, data_dir, DIAMOND, threshold))
 
 
 def boxsum_outliers(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Q2 outliers of the convolution profile: ring sums over the top two layers on a padded grid."""
     return _long(_sets(spark, data_dir, BOXSUM, threshold))
 
 
@@ -151,14 +154,17 @@ def profile_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- rankings ------------------------------------------------------------------------------
 
 def top_outliers(spark: SparkSession, data_dir: str, k: int = rk.K) -> DataFrame:
+    """The ``k`` highest box deviations of each window, ties in scan order."""
     return rk.top_outliers(_sets(spark, data_dir, BOX), k)
 
 
 def ranking_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide Q2 row per comparable window, padded with ``-1`` when it has fewer than five outliers."""
     return rk.ranking_table(_sets(spark, data_dir, BOX))
 
 
 def ranking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Q2 rows as published text lines."""
     return ranking_table(spark, data_dir).select("seq_id", ranking_line().alias("line"))
 
 
@@ -184,12 +190,14 @@ def cluster_points_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean position and size of each box cluster per window, border points included."""
     clustered = _clustered(spark, data_dir, BOX)
     return clustered.select("seq_id", F.posexplode("centroids").alias("cluster", "c")).select(
         "seq_id", F.col("cluster").cast("int"), "c.x", "c.y", "c.count")
 
 
 def cluster_roles_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core, border and noise points and clusters per window with outliers."""
     clustered = _clustered(spark, data_dir, BOX).filter(F.size("points") > 0)
 
     def role(name):
@@ -206,6 +214,7 @@ def tile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tile_reports_boxsum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Q3 on the dense boxsum outlier sets, every point clustered."""
     return _clustered(spark, data_dir, BOXSUM).select(*REPORT_COLUMNS)
 
 
@@ -233,10 +242,12 @@ def tile_reports_diamond(spark: SparkSession, data_dir: str, limit: int | None =
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Q3 reports as published text lines with a compact JSON centroid array."""
     return tile_reports(spark, data_dir).select("seq_id", report_line().alias("line"))
 
 
 def result_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The endpoint's result record for each Q3 report, as JSON."""
     return tile_reports(spark, data_dir).select("seq_id", payload_json(0).alias("payload"))
 
 

@@ -20,10 +20,12 @@ TILE = ["bench_id", "batch_id"]
 
 
 def is_success(status: Column) -> Column:
+    """A 2xx HTTP status."""
     return (status >= 200) & (status <= 299)
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
+    """Seconds from ``earlier`` to ``later`` at microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
@@ -96,6 +98,7 @@ def missing_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tiles of a run posted more than once, with their success count and time span."""
     posts = read_table(spark, data_dir, "post_log")
     return (posts.groupBy(*TILE).agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(is_success(F.col("http_status"))).alias("successes"),
@@ -104,6 +107,7 @@ def duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed posts per run and HTTP status (no response forms its own group)."""
     posts = read_table(spark, data_dir, "post_log")
     failed = posts.filter(F.col("http_status").isNull() | ~is_success(F.col("http_status")))
     return failed.groupBy("bench_id", "http_status").agg(
@@ -127,6 +131,7 @@ def distinct_delivered_approx(spark: SparkSession, data_dir: str, rsd: float = 0
 
 
 def throughput_by_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs grouped by engine and sending pace: tiles, missing results, mean throughput and latency."""
     runs = read_table(spark, data_dir, "bench_runs").select("bench_id", "engine", "burst", "interval_s")
     summary = run_summary(spark, data_dir)
     return (runs.join(summary, "bench_id", "left").groupBy("engine", "burst", "interval_s").agg(

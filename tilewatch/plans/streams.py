@@ -26,6 +26,7 @@ REPORT_COLUMNS = ["seq_id", "print_id", "tile_id", "saturated", "centroids"]
 
 
 def monitor_paths(spark: SparkSession, name: str) -> sm.MonitorPaths:
+    """Sink and checkpoint folders for one streaming run under the shared checkpoint root."""
     run = new_run_dir(spark, name)
     return sm.MonitorPaths(f"{run}/out", f"{run}/checkpoints")
 
@@ -71,11 +72,13 @@ def _window_stream(spark: SparkSession, data_dir: str, name: str, profile="box")
 
 
 def stream_layer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full windows as the stream's per-key state emits them (late tiles rejected)."""
     paths = _window_stream(spark, data_dir, "window-stream")
     return sm.read_sink(spark, paths, "windows").drop("epoch")
 
 
 def stream_outlier_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Q2 ranking rows as the stream produces them, one per comparable window."""
     paths = _window_stream(spark, data_dir, "ranking-stream")
     return sm.read_sink(spark, paths, "rankings").drop("epoch")
 

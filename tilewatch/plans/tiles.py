@@ -78,6 +78,7 @@ def ingest_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tile_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted tiles in long form: one row per pixel with its row ``x`` and column ``y``."""
     return px.tile_pixels(accepted_tiles(spark, data_dir))
 
 
@@ -88,17 +89,20 @@ def count_saturated(spark: SparkSession, data_dir: str, threshold: int = px.SATU
 
 
 def mask_range(spark: SparkSession, data_dir: str, low: int = px.LOW, high: int = px.SATURATION) -> DataFrame:
+    """Each accepted tile with values outside ``[low, high]`` set to 0, and how many were."""
     tiles = px.mask_range(accepted_tiles(spark, data_dir), low, high)
     return tiles.select(F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "layer", "height", "width",
                         "pixels", "masked")
 
 
 def valid_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile, the pixels strictly inside the valid range (possible diamond centres) and the rest."""
     tiles = px.valid_centres(accepted_tiles(spark, data_dir))
     return tiles.select(F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "valid", "invalid")
 
 
 def saturation_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile, counts above 60000 and above 65000 and the band between them."""
     tiles = px.saturation_by_threshold(accepted_tiles(spark, data_dir))
     return tiles.select(F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "above_60000", "above_65000",
                         "between")
@@ -112,6 +116,7 @@ def saturation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saturation_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saturated pixels and tiles per print and layer, to follow overheating through the build."""
     counts = count_saturated(spark, data_dir)
     return counts.groupBy("print_id", "layer").agg(
         F.count(F.lit(1)).alias("tiles"),
@@ -129,6 +134,7 @@ def hottest_tiles(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame
 
 
 def layer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layers missing inside each tile position's layer range."""
     return gaps_of(accepted_tiles(spark, data_dir))
 
 
