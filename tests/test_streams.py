@@ -112,3 +112,15 @@ def test_resequence_stream_matches_batch(spark, data_root, tmp_path, parts):
     query.awaitTermination()
     got = spark.read.parquet(str(tmp_path / "out"))
     assert same(got, delivery.resequence_results(spark, folder).select(*got.columns))
+
+
+def test_monitor_publishes_each_line(spark, clean_dir, tmp_path):
+    from tilewatch.sinks.clients import FileClientFactory
+    source = str(tmp_path / "source")
+    split_table(os.path.join(clean_dir, "tile_messages.parquet"), source, 3, "msg_offset")
+    paths = sm.MonitorPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    sm.run_monitor(message_stream(spark, source, glob=None, max_files_per_trigger=1), paths, "box",
+                   publisher=FileClientFactory(str(tmp_path / "published")))
+    got = spark.read.schema("channel string, line string").json(str(tmp_path / "published")).distinct()
+    counts = {r.channel: r["count"] for r in got.groupBy("channel").count().collect()}
+    assert counts == {"saturated-pixels": 36, "saturated-rank": 18, "centroids": 18}

@@ -74,3 +74,17 @@ def pack_tile_messages(tiles: DataFrame, deflate: bool = False) -> DataFrame:
     ship_package(tiles.sparkSession)
     src = tiles.select("batch_id", "print_id", "tile_id", "layer", "height", "width", "pixels")
     return src.mapInArrow(lambda it: _message_batches(it, deflate), MESSAGE_ROW)
+
+
+def write_tile_messages(messages: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Write packed tile messages (``batch_id, value``) to the input topic or a folder.
+
+    ``fmt="kafka"`` writes ``value`` records to the topic named by ``target`` (the
+    Kafka connector and ``kafka.bootstrap.servers`` in ``options`` are required);
+    otherwise the rows are written as files in the folder ``target``.
+    """
+    if fmt == "kafka":
+        (messages.select(F.col("batch_id").cast("string").alias("key"), "value").write.format("kafka")
+         .options(**(options or {})).option("topic", target).save())
+    else:
+        messages.write.mode("overwrite").format(fmt).options(**(options or {})).save(target)

@@ -62,7 +62,14 @@ def reports_of(windows: DataFrame, profile: Profile = BOX, threshold: int = THRE
     return ranking_table(sets), reports
 
 
-def window_batch_writer(paths: MonitorPaths, profile: Profile, threshold: int):
+def _publish(lines: DataFrame, channel: str, publisher) -> None:
+    if publisher is not None:
+        from tilewatch.sinks.clients import publish_lines
+        publish_lines(lines.select(F.lit(channel).alias("channel"), F.col("value").alias("line")), publisher)
+
+
+def window_batch_writer(paths: MonitorPaths, profile: Profile, threshold: int, publisher=None):
+    """foreachBatch body of the window query; ``publisher`` is an optional client factory."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
@@ -72,12 +79,15 @@ def window_batch_writer(paths: MonitorPaths, profile: Profile, threshold: int):
             rankings, reports = reports_of(batch, profile, threshold)
             reports = reports.persist()
             _write_epoch(reports, paths.sink("reports"), epoch_id)
-            _write_epoch(reports.select(report_line().alias("value")), paths.sink("report_lines"), epoch_id, "text")
+            report_lines = reports.select(report_line().alias("value"))
+            _write_epoch(report_lines, paths.sink("report_lines"), epoch_id, "text")
+            _publish(report_lines, "centroids", publisher)
             if profile.name != "boxsum":
                 rankings = rankings.persist()
                 _write_epoch(rankings, paths.sink("rankings"), epoch_id)
-                _write_epoch(rankings.select(ranking_line().alias("value")), paths.sink("ranking_lines"), epoch_id,
-                             "text")
+                ranking_lines = rankings.select(ranking_line().alias("value"))
+                _write_epoch(ranking_lines, paths.sink("ranking_lines"), epoch_id, "text")
+                _publish(ranking_lines, "saturated-rank", publisher)
                 rankings.unpersist()
             reports.unpersist()
             _write_epoch(batch.filter(F.col("kind") == "late").select(
@@ -92,14 +102,16 @@ def window_batch_writer(paths: MonitorPaths, profile: Profile, threshold: int):
     return write
 
 
-def saturation_batch_writer(paths: MonitorPaths, masked: bool):
+def saturation_batch_writer(paths: MonitorPaths, masked: bool, publisher=None):
+    """foreachBatch body of the saturation query; ``publisher`` is an optional client factory."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
             rows = batch.select(F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "layer", "saturated")
             _write_epoch(rows, paths.sink("saturation"), epoch_id)
-            _write_epoch(rows.select(saturation_line().alias("value")), paths.sink("saturation_lines"), epoch_id,
-                         "text")
+            lines = rows.select(saturation_line().alias("value"))
+            _write_epoch(lines, paths.sink("saturation_lines"), epoch_id, "text")
+            _publish(lines, "saturated-pixels", publisher)
             if masked:
                 from tilewatch.sinks.rasters import masked_tiffs
                 _write_epoch(masked_tiffs(batch), paths.sink("masked"), epoch_id)
@@ -117,12 +129,16 @@ def _trigger(writer, trigger: str | None):
 
 def start_window_query(messages: DataFrame, paths: MonitorPaths, profile: Profile | str = BOX,
                        threshold: int = THRESHOLD, keys=KEYS, trigger: str | None = None,
-                       query_name: str | None = None):
-    """Start the window query (Q2, Q3, late tiles, quarantine); returns the StreamingQuery."""
+                       query_name: str | None = None, publisher=None):
+    """Start the window query (Q2, Q3, late tiles, quarantine); returns the StreamingQuery.
+
+    With a ``publisher`` (client factory), Q2 and Q3 lines are also published per
+    micro-batch (at least once; receivers keep one line per ``seq_id``).
+    """
     if isinstance(profile, str):
         profile = PROFILES[profile]
     windows = stateful_windows(decode_tiles(messages), keys, threshold=profile.high)
-    writer = (windows.writeStream.foreachBatch(window_batch_writer(paths, profile, threshold))
+    writer = (windows.writeStream.foreachBatch(window_batch_writer(paths, profile, threshold, publisher))
               .option("checkpointLocation", paths.checkpoint("windows")))
     if query_name:
         writer = writer.queryName(query_name)
@@ -130,21 +146,23 @@ def start_window_query(messages: DataFrame, paths: MonitorPaths, profile: Profil
 
 
 def start_saturation_query(messages: DataFrame, paths: MonitorPaths, threshold: int = SATURATION,
-                           masked: bool = False, trigger: str | None = None):
+                           masked: bool = False, trigger: str | None = None, publisher=None):
     """Start the Q1 query: one row per first-seen ``batch_id``; optional masked TIFFs per tile."""
     decoded = decode_tiles(messages).filter(F.col("error").isNull()).drop("error")
     firsts = decoded.dropDuplicates(["batch_id"]).withColumn("saturated", count_above(F.col("pixels"), threshold))
-    writer = (firsts.writeStream.foreachBatch(saturation_batch_writer(paths, masked))
+    writer = (firsts.writeStream.foreachBatch(saturation_batch_writer(paths, masked, publisher))
               .option("checkpointLocation", paths.checkpoint("saturation")))
     return _trigger(writer, trigger).start()
 
 
 def run_monitor(messages: DataFrame, paths: MonitorPaths, profile: Profile | str = BOX,
-                with_saturation: bool = True, masked: bool = False, trigger: str | None = None) -> None:
+                with_saturation: bool = True, masked: bool = False, trigger: str | None = None,
+                publisher=None) -> None:
     """Run both monitor queries; with ``trigger=None`` they process what is available and stop."""
-    queries = [start_window_query(messages, paths, profile, trigger=trigger)]
+    queries = [start_window_query(messages, paths, profile, trigger=trigger, publisher=publisher)]
     if with_saturation:
-        queries.append(start_saturation_query(messages, paths, masked=masked, trigger=trigger))
+        queries.append(start_saturation_query(messages, paths, masked=masked, trigger=trigger,
+                                              publisher=publisher))
     for query in queries:
         query.awaitTermination()
         if query.exception() is not None:
