@@ -1,9 +1,10 @@
 """Batch jobs of the defect monitor: layer windows, deviation (Q2), rankings and reports (Q3).
 
-The flagship is :func:`tile_reports`: accepted tiles -> windows on ids ->
-rasters gathered per window -> box outliers -> DBSCAN -> centroids. Windows are
-formed without rasters; each raster is shuffled once into the (at most three)
-windows that use it; outliers, rankings and clusters are then computed row-wise.
+The flagship is :func:`tile_reports`: accepted tiles -> one sorted walk per
+(tile position, ``batch_id`` chunk) that scores each 3-layer window -> box
+outliers -> DBSCAN -> centroids. Each raster is shuffled once; only windows that
+straddle a chunk boundary gather a few edge rasters. Rankings and clusters are
+then computed row-wise on the nested outlier sets.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from tilewatch.functions.lines import payload_json, ranking_line, report_line
 from tilewatch.operators import clustering as cl
 from tilewatch.operators import ranking as rk
-from tilewatch.operators.deviation import THRESHOLD, count_over, explode_outliers, outlier_sets
+from tilewatch.operators.deviation import THRESHOLD, count_over, explode_outliers
+from tilewatch.operators.sliding import sliding_outlier_sets
 from tilewatch.operators.pixels import JAVA_SATURATION
 from tilewatch.operators.profiles import BOX, BOXSUM, DIAMOND, Profile
 from tilewatch.operators.windows import layer_windows, prints_of, window_sizes
@@ -35,9 +37,9 @@ def _tiles_and_windows(spark, data_dir, keys=("print_id", "tile_id"), warmup="dr
 
 
 def _sets(spark, data_dir, profile: Profile = BOX, threshold=THRESHOLD, keys=("print_id", "tile_id"),
-          saturation=65000):
-    tiles, windows = _tiles_and_windows(spark, data_dir, keys=keys, threshold=saturation)
-    return outlier_sets(windows, tiles, profile, threshold)
+          saturation=65000, limit: int | None = None):
+    tiles, windows = _tiles_and_windows(spark, data_dir, keys=keys, threshold=saturation, limit=limit)
+    return sliding_outlier_sets(tiles, profile, threshold, keys=keys, saturation=saturation, windows=windows)
 
 
 # ---- windows -------------------------------------------------------------------------------
@@ -233,7 +235,7 @@ def tile_reports_diamond(spark: SparkSession, data_dir: str, limit: int | None =
     """
     tiles, emitted = _tiles_and_windows(spark, data_dir, warmup="emit", limit=limit)
     full = emitted.filter(F.col("full"))
-    sets = outlier_sets(full, tiles, DIAMOND, THRESHOLD)
+    sets = sliding_outlier_sets(tiles, DIAMOND, THRESHOLD, windows=full)
     clustered = cl.cluster_sets(sets, "outliers", cl.EPS, cl.MIN_SAMPLES, DIAMOND.scan).select(*REPORT_COLUMNS)
     warm = emitted.filter(~F.col("full")).select(
         "seq_id", "print_id", "tile_id", "saturated",
