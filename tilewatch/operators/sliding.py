@@ -135,7 +135,8 @@ def sliding_outlier_sets(tiles: DataFrame, profile: Profile | str = BOX, thresho
                 .select("seq_id", "print_id", "tile_id", "layers", "saturated",
                         F.posexplode(F.transform("members", lambda m: m.batch_id)).alias("pos", "batch_id")))
     edge_rasters = walked.filter(F.col("edge")).select("batch_id", "height", "width", "pixels")
-    gathered = (boundary.join(edge_rasters, "batch_id").repartition("seq_id").sortWithinPartitions("seq_id", "pos")
+    # edge rasters grow with the number of chunks: shuffle-hash, building on the boundary ids
+    gathered = (boundary.hint("shuffle_hash").join(edge_rasters, "batch_id").repartition("seq_id").sortWithinPartitions("seq_id", "pos")
                 .select("seq_id", "pos", "print_id", "tile_id", "layers", "saturated", "height", "width", "pixels"))
     across = gathered.mapInArrow(lambda it: _window_batches(it, profile, threshold, depth), SET_SCHEMA)
     return inside.unionByName(across)
