@@ -165,3 +165,21 @@ def print_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("print_id", "tiles", "min_layer", "max_layer", "missing_tiles", "saturated",
                     F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
                     F.coalesce("redelivered", F.lit(0)).cast("long").alias("redelivered")))
+
+
+def saturation_runs(spark: SparkSession, data_dir: str, threshold: int = px.SATURATION) -> DataFrame:
+    """Runs of consecutive layers in which a tile position has saturated pixels.
+
+    A stuck hot spot shows as a long run. Saturated tiles of a key are numbered in
+    layer order with a chunked running count; ``layer - number`` is constant along
+    a run of consecutive layers (gaps-and-islands), so each run is one group. One
+    row per run: first and last layer, number of layers and saturated pixels.
+    """
+    from tilewatch.operators.scans import running_sum
+    hot = (count_saturated(spark, data_dir, threshold).filter(F.col("saturated") > 0)
+           .select("print_id", "tile_id", "layer", "saturated", F.lit(1).alias("_one")))
+    numbered = running_sum(hot, ["print_id", "tile_id"], "layer", "_one", "_n")
+    return (numbered.groupBy("print_id", "tile_id", (F.col("layer") - F.col("_n")).alias("_island"))
+            .agg(F.min("layer").alias("first_layer"), F.max("layer").alias("last_layer"),
+                 F.count(F.lit(1)).alias("layers"), F.sum("saturated").cast("long").alias("saturated"))
+            .drop("_island"))
