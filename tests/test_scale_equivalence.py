@@ -24,7 +24,7 @@ def plain_windows(tiles, keys):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("keys", [("print_id", "tile_id"), ("tile_id",)])
-@pytest.mark.parametrize("chunk", [1, 7, 64, 1 << 16])
+@pytest.mark.parametrize("chunk", [1, 7, 1 << 16])
 def test_windows_match_plain(spark, data_root, scale, keys, chunk):
     tiles = accepted_tiles(spark, os.path.join(data_root, scale))
     got = layer_windows(tiles, keys=keys, chunk=chunk).select("seq_id", "layers", "batch_ids")

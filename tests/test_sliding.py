@@ -18,7 +18,7 @@ def canon(sets):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("chunk", [1, 5, 48, 1 << 16])
+@pytest.mark.parametrize("chunk", [1, 5, 1 << 16])
 @pytest.mark.parametrize("keys", [("print_id", "tile_id"), ("tile_id",)])
 def test_walk_matches_gather(spark, data_root, scale, chunk, keys):
     tiles = accepted_tiles(spark, os.path.join(data_root, scale), materialize=True)

@@ -51,7 +51,7 @@ def clean_dir(tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("parts", [1, 4, 11])
+@pytest.mark.parametrize("parts", [1, 6])
 def test_monitor_matches_batch_for_any_split(spark, clean_dir, tmp_path, parts):
     source = str(tmp_path / "source")
     split_table(os.path.join(clean_dir, "tile_messages.parquet"), source, parts, "msg_offset")

@@ -82,7 +82,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("bench_id", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
                     F.coalesce("delivered", F.lit(0)).cast("long").alias("delivered"),
                     (F.coalesce("count", F.lit(0)) - F.coalesce("delivered", F.lit(0))).cast("long").alias("missing"),
-                    F.when(F.col("delivered") > 0, F.col("delivered") / span).alias("throughput"),
+                    F.when((F.col("delivered") > 0) & (span > 0), F.col("delivered") / span).alias("throughput"),
                     "latency_mean", "latency_min", "latency_max", "latency_p99"))
 
 
