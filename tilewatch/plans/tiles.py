@@ -147,7 +147,7 @@ def first_tiles(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame:
 
 def print_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per print: tiles, layer range, missing tiles, saturation, rejects and redeliveries."""
-    decoded = decode_tiles(read_messages(spark, data_dir))
+    decoded = write_and_read(decode_tiles(read_messages(spark, data_dir)), "decoded")
     good, rejected = split_errors(decoded)
     tiles = px.count_saturated(drop_redeliveries(good))
     per_print = tiles.groupBy("print_id").agg(
