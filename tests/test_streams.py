@@ -124,3 +124,25 @@ def test_monitor_publishes_each_line(spark, clean_dir, tmp_path):
     got = spark.read.schema("channel string, line string").json(str(tmp_path / "published")).distinct()
     counts = {r.channel: r["count"] for r in got.groupBy("channel").count().collect()}
     assert counts == {"saturated-pixels": 36, "saturated-rank": 18, "centroids": 18}
+
+
+def test_idle_timeout_keeps_results(spark, clean_dir, tmp_path):
+    source = str(tmp_path / "source")
+    split_table(os.path.join(clean_dir, "tile_messages.parquet"), source, 2, "msg_offset")
+    paths = sm.MonitorPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    query = sm.start_window_query(message_stream(spark, source, glob=None, max_files_per_trigger=1), paths,
+                                  trigger="1 second", idle_timeout=3600)
+    # with a timeout, every trigger runs a state clean-up batch, so poll until all input is in
+    total = spark.read.parquet(os.path.join(clean_dir, "tile_messages.parquet")).count()
+    deadline = time.time() + 300
+    try:
+        while time.time() < deadline:
+            done = sum(p["numInputRows"] for p in query.recentProgress)
+            if done >= total and query.lastProgress and query.lastProgress["numInputRows"] == 0:
+                break
+            time.sleep(1)
+    finally:
+        query.stop()
+    reports = sm.read_sink(spark, paths, "reports").select("seq_id", F.to_json("centroids").alias("c"))
+    want = monitor.tile_reports(spark, clean_dir).select("seq_id", F.to_json("centroids").alias("c"))
+    assert same(reports, want)

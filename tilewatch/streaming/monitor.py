@@ -129,7 +129,7 @@ def _trigger(writer, trigger: str | None):
 
 def start_window_query(messages: DataFrame, paths: MonitorPaths, profile: Profile | str = BOX,
                        threshold: int = THRESHOLD, keys=KEYS, trigger: str | None = None,
-                       query_name: str | None = None, publisher=None):
+                       query_name: str | None = None, publisher=None, idle_timeout: float | None = None):
     """Start the window query (Q2, Q3, late tiles, quarantine); returns the StreamingQuery.
 
     With a ``publisher`` (client factory), Q2 and Q3 lines are also published per
@@ -137,7 +137,10 @@ def start_window_query(messages: DataFrame, paths: MonitorPaths, profile: Profil
     """
     if isinstance(profile, str):
         profile = PROFILES[profile]
-    windows = stateful_windows(decode_tiles(messages), keys, threshold=profile.high)
+    if idle_timeout is not None and trigger is None:
+        # every processing-time timeout asks for another batch, so a run-to-end trigger would never stop
+        raise ValueError("idle_timeout needs a processing-time trigger")
+    windows = stateful_windows(decode_tiles(messages), keys, threshold=profile.high, idle_timeout=idle_timeout)
     writer = (windows.writeStream.foreachBatch(window_batch_writer(paths, profile, threshold, publisher))
               .option("checkpointLocation", paths.checkpoint("windows")))
     if query_name:

@@ -55,8 +55,12 @@ def _state_schema(depth: int) -> T.StructType:
     return T.StructType(fields)
 
 
-def _window_fn(depth: int):
+def _window_fn(depth: int, idle_timeout: float | None):
     def fn(key, pdfs, state):
+        if state.hasTimedOut:
+            # the key saw no tile for ``idle_timeout`` seconds: its print is taken as finished
+            state.remove()
+            return
         history: list[dict] = []
         latest = None
         if state.exists:
@@ -97,6 +101,8 @@ def _window_fn(depth: int):
             slot = history[i] if i < len(history) else {}
             saved += [slot.get(name) for name in _SLOT]
         state.update(tuple(saved))
+        if idle_timeout is not None:
+            state.setTimeoutDuration(int(idle_timeout * 1000))
         if out:
             names = OUTPUT.fieldNames()
             yield pd.DataFrame([[row.get(n) for n in names] for row in out], columns=names, dtype=object)
@@ -104,13 +110,17 @@ def _window_fn(depth: int):
     return fn
 
 
-def stateful_windows(decoded: DataFrame, keys=KEYS, depth: int = DEPTH, threshold: int = SATURATION) -> DataFrame:
+def stateful_windows(decoded: DataFrame, keys=KEYS, depth: int = DEPTH, threshold: int = SATURATION,
+                     idle_timeout: float | None = None) -> DataFrame:
     """Tag decoded stream rows as ``window`` (full windows with rasters), ``late`` or ``quarantine``.
 
     ``decoded`` is :func:`tilewatch.sources.decode.decode_tiles` output (error rows included).
+    State never expires by default; with ``idle_timeout`` (seconds of processing time) a key
+    whose print stopped sending drops its rasters after that long without a tile.
     """
     ship_package(decoded.sparkSession)
     keys = list(keys)
     prepared = decoded.withColumn("saturated", count_above(F.col("pixels"), threshold))
+    timeout = GroupStateTimeout.NoTimeout if idle_timeout is None else GroupStateTimeout.ProcessingTimeTimeout
     return prepared.groupBy(*keys).applyInPandasWithState(
-        _window_fn(depth), OUTPUT, _state_schema(depth), "append", GroupStateTimeout.NoTimeout)
+        _window_fn(depth, idle_timeout), OUTPUT, _state_schema(depth), "append", timeout)
