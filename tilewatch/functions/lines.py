@@ -29,6 +29,15 @@ def ranking_line(ranks: int = RANKS) -> Column:
     return F.concat_ws(",", *parts)
 
 
+def ranking_debug_line(ranks: int = RANKS) -> Column:
+    """Readable form of a ranking row for logs: ``(x,y)`` points and deviations with 2 decimals."""
+    parts = [F.col("seq_id").cast("string"), F.col("print_id"), F.col("tile_id").cast("string")]
+    for i in range(1, ranks + 1):
+        parts.append(F.format_string("(%d,%d)", F.col(f"p{i}_x"), F.col(f"p{i}_y")))
+        parts.append(F.format_string("%.2f", F.col(f"dp{i}")))
+    return F.concat_ws(" ", *parts)
+
+
 def centroid_json(centroids: Column) -> Column:
     """Compact JSON array of ``{"x":..,"y":..,"count":..}`` in that key order; ``[]`` when empty."""
     return F.to_json(F.transform(centroids, lambda c: F.struct(
