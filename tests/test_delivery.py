@@ -55,6 +55,8 @@ def test_first_copy_on_saturation_channel(spark, tmp_path):
     (Q3, "32,P0,0,1,[]", True), (Q3, '32,P0,0,1,[{"x":6.0,"y":8.0,"count":5}', False),
     (Q3, '32,P0,0,1,[{"x":6.0,"y":8.0}]', False), (Q3, "32,P0,0,1", False),
     (Q3, '32,P0,0,1,[{"x":6.0,"y":8.0,"count":5,"extra":1}]', True), ("other", "1,P0,2,3", False),
+    (Q3, '32,P0,0,1,[{"x":6.0,"y":8.0,"count":5}][]', False), (Q3, '32,P0,0,1,[{"x":6.0,"y":8.0,"count":5}] x', False),
+    (Q3, '32,P0,0,1,[{"x":6.0,"y":8.0,"count":5.5}]', False), (Q3, '32,P0,0,1,[{"x":"6","y":8.0,"count":5}]', False),
 ])
 def test_line_shapes(spark, tmp_path, channel, line, ok):
     write_feed(str(tmp_path), [(7, B, channel, line)])
