@@ -97,3 +97,13 @@ def test_post_payloads_one_request_per_row(spark, tmp_path):
     body = json.loads(got[1].body)
     assert body == {"batch_id": 32, "query": 0, "print_id": "P0", "tile_id": 0, "saturated": 1,
                     "centroids": [{"x": 6.0, "y": 8.0, "count": 5}]}
+
+
+def test_failed_posts_are_logged_not_fatal(spark, tmp_path):
+    from tilewatch.sinks.clients import HttpClientFactory, post_results, requests_for_reports
+    write_feed(str(tmp_path), [(i, B, Q3, q3(32 + i)) for i in range(4)])
+    requests = requests_for_reports(delivery.parse_report_lines(spark, str(tmp_path)))
+    # nothing listens on this port, so every request fails with a connection error
+    log = post_results(requests, HttpClientFactory("http://127.0.0.1:9")).collect()
+    assert len(log) == 4
+    assert all(r.http_status is None and r.error for r in log)
