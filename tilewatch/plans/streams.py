@@ -44,8 +44,9 @@ def read_tile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_saturation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q1 on the stream: one count per first-seen ``batch_id``."""
     paths = monitor_paths(spark, "saturation-stream")
-    query = sm.start_saturation_query(message_stream(spark, data_dir), paths)
-    query.awaitTermination()
+    with sm.state_partitions(spark):
+        query = sm.start_saturation_query(message_stream(spark, data_dir), paths)
+        query.awaitTermination()
     return sm.read_sink(spark, paths, "saturation").select("seq_id", "print_id", "tile_id", "layer", "saturated")
 
 
@@ -66,8 +67,9 @@ def late_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _window_stream(spark: SparkSession, data_dir: str, name: str, profile="box") -> sm.MonitorPaths:
     paths = monitor_paths(spark, name)
-    query = sm.start_window_query(message_stream(spark, data_dir), paths, profile)
-    query.awaitTermination()
+    with sm.state_partitions(spark):
+        query = sm.start_window_query(message_stream(spark, data_dir), paths, profile)
+        query.awaitTermination()
     return paths
 
 
@@ -86,24 +88,27 @@ def stream_outlier_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monitor_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monitor on the stream (box profile); returns the Q3 reports it delivered."""
     paths = monitor_paths(spark, "monitor-box")
-    sm.run_monitor(message_stream(spark, data_dir), paths, "box")
+    with sm.state_partitions(spark):
+        sm.run_monitor(message_stream(spark, data_dir), paths, "box")
     return sm.read_sink(spark, paths, "reports").select(*REPORT_COLUMNS)
 
 
 def stream_monitor_boxsum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The convolution variant: masked images and Q1 lines per tile, boxsum Q3 reports per window."""
     paths = monitor_paths(spark, "monitor-boxsum")
-    sm.run_monitor(message_stream(spark, data_dir), paths, "boxsum", masked=True)
+    with sm.state_partitions(spark):
+        sm.run_monitor(message_stream(spark, data_dir), paths, "boxsum", masked=True)
     return sm.read_sink(spark, paths, "reports").select(*REPORT_COLUMNS)
 
 
 def stream_resequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result lines resequenced on the stream, into an exactly-once file sink."""
     paths = monitor_paths(spark, "resequence-stream")
-    query = (resequence_stream(feed_stream(spark, data_dir)).writeStream.format("parquet")
-             .option("path", paths.sink("released")).option("checkpointLocation", paths.checkpoint("released"))
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
+    with sm.state_partitions(spark):
+        query = (resequence_stream(feed_stream(spark, data_dir)).writeStream.format("parquet")
+                 .option("path", paths.sink("released")).option("checkpointLocation", paths.checkpoint("released"))
+                 .outputMode("append").trigger(availableNow=True).start())
+        query.awaitTermination()
     return spark.read.parquet(paths.sink("released"))
 
 
@@ -113,9 +118,10 @@ def write_console(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = stateful_windows(decode_tiles(message_stream(spark, data_dir)))
     _, reports = sm.reports_of(windows)
     paths = monitor_paths(spark, "console")
-    query = (reports.select(report_line().alias("line")).writeStream.format("console")
-             .option("truncate", "false").option("numRows", 20)
-             .option("checkpointLocation", paths.checkpoint("console")).trigger(availableNow=True).start())
-    query.awaitTermination()
+    with sm.state_partitions(spark):
+        query = (reports.select(report_line().alias("line")).writeStream.format("console")
+                 .option("truncate", "false").option("numRows", 20)
+                 .option("checkpointLocation", paths.checkpoint("console")).trigger(availableNow=True).start())
+        query.awaitTermination()
     return batch_monitor.report_lines(spark, data_dir)
 

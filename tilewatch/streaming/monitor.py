@@ -17,6 +17,7 @@ is delivered exactly once.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,3 +185,20 @@ def delivered_reports(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
         F.first("print_id").alias("print_id"), F.first("tile_id").alias("tile_id"),
         F.first("saturated").alias("saturated"), F.first("centroids").alias("centroids"),
         F.count(F.lit(1)).cast("int").alias("deliveries")))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set for new streaming state.
+
+    A stream fixes its number of state partitions when its checkpoint is created;
+    the session default (often 200) is far more than a short run needs. The
+    previous value is restored when the block ends.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
