@@ -23,6 +23,8 @@ _IS_PUNCTUATION = (_ALL < 128) & ~np.array([chr(b).isalnum() for b in range(256)
 AS_WRITTEN = (_SYMBOLS, _IS_BLANK)
 LOWER_CASE = (_SYMBOLS[_LOWER], _IS_BLANK)
 LETTERS = (_SYMBOLS[_LOWER], _IS_PUNCTUATION)
+#: Lines in place of words; empty lines don't count.
+LINES = (_SYMBOLS, _ALL == ord("\n"))
 
 
 def sized_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -60,7 +62,7 @@ def word_hashes(texts: pa.Array, reading: tuple[np.ndarray, np.ndarray]) -> tupl
     """Hash every word: those of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``. A null text has no words."""
     symbols, separates = reading
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    ended = pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string()))
+    ended = pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
     _, offsets, data = ended.buffers()
     offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
     data = np.frombuffer(data, np.uint8)[: offsets[-1]] if data else np.empty(0, np.uint8)
