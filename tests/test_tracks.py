@@ -60,3 +60,13 @@ def test_chain_across_many_reports(spark):
                                      "centroids array<struct<x:double,y:double,count:int>>")
     got = sorted((r.first_seq, r.reports, r.points) for r in defect_tracks(df).collect())
     assert got == [(0, 40, 200), (41, 1, 6)]
+
+
+def test_parallel_tracks_that_merge_are_one(spark):
+    # two made-up defects side by side for 225 reports, then one between them
+    rows = [("P", 0, s, [{"x": 10.0, "y": 5.0, "count": 5}, {"x": 10.0, "y": 35.0, "count": 5}]) for s in range(225)]
+    rows.append(("P", 0, 225, [{"x": 10.0, "y": 20.0, "count": 7}]))
+    df = spark.createDataFrame(rows, "print_id string, tile_id int, seq_id long, "
+                                     "centroids array<struct<x:double,y:double,count:int>>")
+    got = [(r.first_seq, r.first_cluster, r.reports, r.centroids) for r in defect_tracks(df).collect()]
+    assert got == [(0, 0, 226, 451)]

@@ -9,10 +9,9 @@ no group is ever held in one place:
    within ``eps`` of a point, never by the size of the group.
 2. A point is core when its neighbour count (itself included) reaches
    ``min_samples``.
-3. Core-to-core links feed min-label propagation with pointer jumping
-   (:func:`tilewatch.operators.tracks.connected_labels`); a label is the
-   component's first point in scan order, so ranking labels per group numbers
-   the clusters.
+3. Core-to-core links (each core point has one to itself) form connected
+   components; a component is named by its first point in scan order, so
+   ranking the names per group numbers the clusters.
 4. A non-core point takes the lowest cluster number among its core neighbours.
 """
 
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewatch.operators.clustering import BORDER, CORE, EPS, MIN_SAMPLES, NOISE
-from tilewatch.operators.tracks import connected_labels
+from tilewatch.operators.components import connected_components
 
 
 def cluster_points_distributed(points: DataFrame, keys=("seq_id",), eps: float = EPS,
@@ -53,10 +52,9 @@ def cluster_points_distributed(points: DataFrame, keys=("seq_id",), eps: float =
     core = flagged.filter("core")
     core_pairs = (pairs.join(core.select(*keys, "x", "y"), [*keys, "x", "y"])
                   .join(core.select(*keys, F.col("x").alias("nx"), F.col("y").alias("ny")), [*keys, "nx", "ny"]))
-    labels = connected_labels(core.select(node("x", "y").alias("id")),
-                              core_pairs.select(node("x", "y").alias("a"), node("nx", "ny").alias("b")))
-    components = labels.select(F.col("label"), *[F.col(f"id.{k}").alias(k) for k in keys],
-                               F.col("id.s1").alias("s1"), F.col("id.s2").alias("s2"))
+    labels = connected_components(core_pairs.select(node("x", "y").alias("a"), node("nx", "ny").alias("b")))
+    components = labels.select(F.col("component").alias("label"), *[F.col(f"node.{k}").alias(k) for k in keys],
+                               F.col("node.s1").alias("s1"), F.col("node.s2").alias("s2"))
     order = Window.partitionBy(*keys).orderBy("label")
     numbered = (components.select(*keys, "label").distinct()
                 .withColumn("cluster", (F.dense_rank().over(order) - 1).cast("int")))

@@ -5,10 +5,8 @@
 * Candidate links come from an equi-join on grid cells of side ``radius``: each
   previous centroid is offered to its 3 x 3 neighbouring cells, so only nearby
   pairs are ever formed, then the exact distance test keeps links within ``radius``.
-* Tracks are connected components, found by min-label propagation with pointer
-  jumping: each round every node takes the smallest label among itself and its
-  neighbours, then the label of its label. A chain of n centroids settles in
-  O(log n) rounds; each round is written to the shared folder to cut the lineage.
+* Tracks are the connected components of the links; a chain of n centroids takes
+  O(log n) passes, however tracks split and merge.
 """
 
 from __future__ import annotations
@@ -16,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilewatch.operators.components import connected_components
 from tilewatch.operators.scans import running_max
-from tilewatch.session import materialize
 
 RADIUS = 20.0
 KEYS = ("print_id", "tile_id")
@@ -44,30 +42,6 @@ def centroid_links(centroids: DataFrame, reports: DataFrame, keys=KEYS, radius:
     return pairs.filter(close).select("seq_id", "cluster", "prev_seq", "prev_cluster")
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``id, label`` where label is the smallest id of the node's component.
-
-    ``nodes`` has a struct column ``id``; ``edges`` has struct columns ``a`` and ``b``.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = materialize(nodes.select("id", F.col("id").alias("label")), "labels")
-    for _ in range(max_rounds):
-        offers = both.join(labels.select(F.col("id").alias("b"), F.col("label").alias("offer")), "b") \
-            .groupBy("a").agg(F.min("offer").alias("offer"))
-        hooked = (labels.join(offers.withColumnRenamed("a", "id"), "id", "left")
-                  .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parent = hooked.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = materialize(hooked.join(parent, "label", "left")
-                             .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")),
-                             "labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not settle; raise max_rounds")
-
-
 def defect_tracks(reports: DataFrame, keys=KEYS, radius: float = RADIUS) -> DataFrame:
     """One row per track of linked centroids, named by its smallest ``(seq_id, cluster)``."""
     keys = list(keys)
@@ -75,11 +49,10 @@ def defect_tracks(reports: DataFrame, keys=KEYS, radius: float = RADIUS) -> Data
         *keys, "seq_id", F.col("cluster").cast("int").alias("cluster"), "c.x", "c.y", F.col("c.count").alias("n"))
     links = centroid_links(cents, reports, keys, radius)
     node = F.struct(F.col("seq_id"), F.col("cluster"))
-    nodes = cents.select(node.alias("id"))
-    edges = links.select(node.alias("a"), F.struct(F.col("prev_seq").alias("seq_id"),
-                                                   F.col("prev_cluster").alias("cluster")).alias("b"))
-    labels = connected_labels(nodes, edges)
-    members = cents.select(*keys, "seq_id", "cluster", "n", node.alias("id")).join(labels, "id")
+    labels = connected_components(links.select(node.alias("a"), F.struct(F.col("prev_seq").alias("seq_id"),
+                                                                         F.col("prev_cluster").alias("cluster")).alias("b")))
+    members = (cents.select(*keys, "seq_id", "cluster", "n", node.alias("node")).join(labels, "node", "left")
+               .withColumn("label", F.coalesce("component", "node")))
     return members.groupBy("label").agg(
         F.first(keys[0]).alias(keys[0]), *[F.first(k).alias(k) for k in keys[1:]],
         F.max("seq_id").alias("last_seq"), F.countDistinct("seq_id").alias("reports"),
