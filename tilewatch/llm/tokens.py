@@ -9,7 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words kept per worker; the store starts afresh when it is full.
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 21
+
+_ALPHANUMERIC = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
@@ -29,9 +31,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts exactly as the tokenizer does, one distinct word at a time.
 
-    A text is cut before each blank or line break that a plain character follows. Tokenizers that
-    split on white space, or that join at most one leading blank to a word, never form a token
-    across such a cut, so the pieces' ids in order are the ids of the whole text.
+    A text is cut before each blank or line break that a plain character follows, and before the
+    full stop or comma that ends a word. Tokenizers that part words from punctuation and join at
+    most one leading blank to them never form a token across such a cut, so the pieces' ids in order
+    are the ids of the whole text.
     """
 
     def __init__(self, path: str):
@@ -111,6 +114,8 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     plain = (found > 0x20) & (found != 0x7F) & (found != 0xC2) & ((found < 0xE1) | (found > 0xE3))
     cut = np.zeros(len(found) + 1, bool)
     cut[:-2] = ((found[:-1] == 0x20) | (found[:-1] == 0x0A)) & plain[1:]
+    ends_word = ((found[1:-1] == 0x2E) | (found[1:-1] == 0x2C)) & ((found[2:] == 0x20) | (found[2:] == 0x0A))
+    cut[1:-2] |= ends_word & _ALPHANUMERIC[found[:-2]]
     cut[offsets - offsets[0]] = True
     cuts = np.flatnonzero(cut)
     places = pa.py_buffer(np.ascontiguousarray(cuts + offsets[0]))
