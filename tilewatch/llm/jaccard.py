@@ -39,7 +39,7 @@ class SizeBands:
     def keys(self, elements: np.ndarray) -> np.ndarray:
         """The parity of each part in each band; none where only equal sets can be similar."""
         found = [np.empty(0, np.uint64)]
-        for band in self.bands(len(elements)):
+        for band in self.bands(len(elements)) if len(elements) else ():
             parts = int(self.parts[band])
             if parts == 1:
                 continue

@@ -111,7 +111,7 @@ def fit_languages(docs: DataFrame, learnable: Column, sample: int = 500) -> Lang
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
 
     def read(batches):
-        for batch in sized_slices(batches, "text"):
+        for batch in sized_slices(batches, "text", 1 << 20):
             grams, bounds = _trigrams(batch.column("text"))
             rows = [(np.bincount(grams[a:b], minlength=FEATURES) / max(b - a, 1)).astype("<f4").tobytes()
                     for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -144,8 +144,10 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        names, scores = model.predict(pa.array(texts, pa.string(), from_pandas=True))
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
+        found = [model.predict(part.column(0)) for part in sized_slices([batch], "text", 1 << 20)]
+        return pd.concat([pd.DataFrame({"lang_pred": names, "score": scores}) for names, scores in found],
+                         ignore_index=True)
 
     found = docs.withColumn("_found", predict("text"))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")

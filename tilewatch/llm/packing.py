@@ -81,7 +81,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
             sequences += int(sequence.max()) + 1
 
-        for batch in sized_slices(batches, "text"):
+        for batch in sized_slices(batches, "text", 8 << 20):
             found, bounds = encode(batch.column("text"))
             names.append(batch.column("doc_id"))
             ids.append(np.insert(found, bounds[1:], end_id).astype("<u4"))

@@ -27,7 +27,7 @@ LETTERS = (_SYMBOLS[_LOWER], _IS_PUNCTUATION)
 LINES = (_SYMBOLS, _ALL == ord("\n"))
 
 
-def sized_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def sized_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``size`` bytes in each, or one row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False),
