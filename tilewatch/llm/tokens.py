@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words kept per worker; the store starts afresh when it is full.
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 21
 
 _ALPHANUMERIC = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 
@@ -45,25 +45,29 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._places: dict[str, int] = {}
+        self._hashes, self._places = np.empty(0, np.int64), np.empty(0, np.int64)  # sorted by hash
         self._ids = np.empty(1 << 16, np.uint32)
         self._starts = np.empty(1 << 14, np.int64)
         self._lengths = np.empty(1 << 14, np.int64)
         self._used = 0
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
+        known = len(self._hashes)
+        hashes = np.concatenate([self._hashes, hashes])
+        places = np.concatenate([self._places, np.arange(known, len(hashes))])
+        order = np.argsort(hashes, kind="stable")
+        self._hashes, self._places = hashes[order], places[order]
         for at in range(0, len(words), 4096):
             some = words[at: at + 4096]
             found = [e.ids for e in self._tokenizer.encode_batch(some, add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             ids = np.fromiter((i for one in found for i in one), np.uint32, int(lengths.sum()))
-            first, stop = len(self._places), self._used + len(ids)
+            first, stop = known + at, self._used + len(ids)
             self._ids = _roomy(self._ids, stop)
             self._starts, self._lengths = (_roomy(x, first + len(some)) for x in (self._starts, self._lengths))
             self._ids[self._used: stop] = ids
             self._starts[first: first + len(some)] = self._used + np.cumsum(lengths) - lengths
             self._lengths[first: first + len(some)] = lengths
-            self._places.update(zip(some, range(first, first + len(some)), strict=True))
             self._used = stop
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,10 +75,13 @@ class WordEncoder:
         pieces, bounds = _pieces(texts)
         coded = pieces.dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(self._places) + len(words) > KEPT_WORDS:
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))  # far smaller than the words themselves
+        if len(self._hashes) + len(words) > KEPT_WORDS:
             self._forget()
-        self._learn([w for w in words if w not in self._places])
-        places = np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
+        new = np.flatnonzero(~np.isin(hashes, self._hashes))
+        if len(new):
+            self._learn([words[i] for i in new], hashes[new])
+        places = self._places[np.searchsorted(self._hashes, hashes)]
         return places, coded.indices.to_numpy(), bounds
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
