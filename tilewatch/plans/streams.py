@@ -120,7 +120,7 @@ def write_console(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = monitor_paths(spark, "console")
     with sm.state_partitions(spark):
         query = (reports.select(report_line().alias("line")).writeStream.format("console")
-                 .option("truncate", "false").option("numRows", 20)
+                 .option("truncate", "false").option("numRows", 2**31 - 2)
                  .option("checkpointLocation", paths.checkpoint("console")).trigger(availableNow=True).start())
         query.awaitTermination()
     return batch_monitor.report_lines(spark, data_dir)

@@ -14,7 +14,8 @@ HEADERS = {
     Q3: ["seq_id", "print_id", "tile_id", "saturated", "centroids"],
 }
 # proper CSV: fields holding commas are quoted, quotes inside are doubled
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def line_fields(channel: str):
@@ -50,7 +51,7 @@ def read_ordered_csv(spark: SparkSession, out_dir: str) -> DataFrame:
         df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(f"{out_dir}/{channel}")
         parts.append(df.select("bench_id", F.lit(channel).alias("channel"),
                                F.col("seq_id").cast("long").alias("seq_id"),
-                               F.array(*[F.col(n) for n in header]).alias("fields")))
+                               F.array(*[F.coalesce(n, F.lit("")) for n in header]).alias("fields")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

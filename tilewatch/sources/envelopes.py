@@ -47,8 +47,8 @@ def pack_envelopes(reports: DataFrame, query: int = 0) -> DataFrame:
     return src.mapInArrow(lambda it: _pack_batches(it, query), schema)
 
 
-def _is_int(v) -> bool:
-    return isinstance(v, int) and not isinstance(v, bool)
+def _is_int(v, bits: int = 32) -> bool:
+    return isinstance(v, int) and not isinstance(v, bool) and -(1 << bits - 1) <= v < 1 << bits - 1
 
 
 def unpack_envelope(value):
@@ -60,7 +60,7 @@ def unpack_envelope(value):
     if not isinstance(env, dict) or not isinstance(env.get("result"), dict):
         return None
     res = env["result"]
-    if not (_is_int(env.get("q")) and isinstance(env.get("bench_id"), str) and _is_int(env.get("batch_id"))
+    if not (_is_int(env.get("q")) and isinstance(env.get("bench_id"), str) and _is_int(env.get("batch_id"), 64)
             and isinstance(res.get("print_id"), str) and _is_int(res.get("tile_id"))
             and _is_int(res.get("saturated")) and isinstance(res.get("centroids"), list)):
         return None

@@ -22,9 +22,9 @@ CHANNELS = (Q1, Q2, Q3)
 START = {Q1: 0, Q2: 32, Q3: 32}  # first sequence id each channel expects (Q2, Q3 skip warm-up)
 RANKS = 5
 
-_INT = r"^-?[0-9]+$"
-_POINT = r"^\((-?[0-9]+);(-?[0-9]+)\)$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT = r"^-?[0-9]+\z"
+_POINT = r"^\((-?[0-9]+);(-?[0-9]+)\)\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 CENTROIDS = T.ArrayType(T.StructType([
     T.StructField("x", T.DoubleType()),
@@ -43,34 +43,19 @@ def _decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
-def _single_value(text: Column) -> Column:
-    """True when the JSON text closes its outermost bracket only at its end (no second value).
+def _json_centroids(text: Column) -> Column:
+    """Parsed centroid array, or null when the text is not one array of complete centroids.
 
-    String literals are blanked first; then a fold over the characters tracks the
-    bracket depth and flags any non-space character after depth returns to 0.
+    The text is parsed as the only element of an enclosing array, with a mark behind it, so that a
+    second value or an early end shows.
     """
-    blanked = F.regexp_replace(F.trim(text), r'"(\\.|[^"\\])*"', '""')
-    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("closed"), F.lit(False).alias("bad"))
-
-    def step(acc, ch):
-        opens = ch.isin("[", "{")
-        closes = ch.isin("]", "}")
-        depth = acc.depth + F.when(opens, 1).when(closes, -1).otherwise(0)
-        bad = acc.bad | (acc.closed & ~ch.isin(" ", "\t", "\r", "\n")) | (depth < 0)
-        return F.struct(depth.alias("depth"), (acc.closed | (closes & (depth == 0))).alias("closed"),
-                        bad.alias("bad"))
-
-    folded = F.aggregate(F.split(blanked, ""), start, step)
-    return ~folded.bad & folded.closed
-
-
-def _json_centroids(text: Column) -> Column:
-    """Parsed centroid array, or null when the text is not an array of complete centroids."""
-    parsed = F.from_json(text, CENTROIDS, {"mode": "PERMISSIVE", "allowNumericLeadingZeros": "false"})
-    complete = F.forall(parsed, lambda c: c.isNotNull() & c.x.isNotNull() & c.y.isNotNull()
-                        & c["count"].isNotNull())
-    is_array = F.trim(text).startswith("[") & F.trim(text).endswith("]")
-    return F.when(is_array & parsed.isNotNull() & complete & _single_value(text), parsed)
+    whole = T.StructType([T.StructField("values", T.ArrayType(CENTROIDS)), T.StructField("end", T.BooleanType())])
+    parsed = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":true}')), whole, {
+        "mode": "PERMISSIVE", "allowNumericLeadingZeros": "false", "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false"})
+    found = F.get(parsed["values"], 0)
+    complete = F.forall(found, lambda c: c.isNotNull() & c.x.isNotNull() & c.y.isNotNull() & c["count"].isNotNull())
+    return F.when(parsed["end"] & (F.size(parsed["values"]) == 1) & found.isNotNull() & complete, found)
 
 
 def parse_lines(feed: DataFrame) -> DataFrame:
