@@ -46,7 +46,7 @@ def balance(lengths: np.ndarray, capacity: int, linear: float, quadratic: float)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 1024, linear: float = 1.0,
-                   quadratic: float = 1 / 1024, window: int = 1 << 22) -> DataFrame:
+                   quadratic: float = 1 / 1024, window: int = 1 << 20) -> DataFrame:
     """Tokenize ``doc_id`` and ``text`` and pack the ids into sequences of ``capacity`` tokens.
 
     Every document ends in ``end_id``; a null or empty text is that id alone. Returns the pieces:
@@ -81,7 +81,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
             sequences += int(sequence.max()) + 1
 
-        for batch in sized_slices(batches, "text", 8 << 20):
+        for batch in sized_slices(batches, "text", 2 << 20):
             found, bounds = encode(batch.column("text"))
             names.append(batch.column("doc_id"))
             ids.append(np.insert(found, bounds[1:], end_id).astype("<u4"))
