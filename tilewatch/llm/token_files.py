@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tilewatch.llm.text import sized_slices
 from tilewatch.llm.tokens import encoder
-from tilewatch.session import ship_package
+from tilewatch.session import materialize, ship_package
 
 BLOCK_IDS = 1 << 20
 BLOCKS = ("part bigint, start bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -43,24 +43,27 @@ def unpack_numbers(control: bytes, data: bytes, n: int) -> np.ndarray:
     return numbers.view("<u4").reshape(-1)
 
 
-def token_ranks(docs: DataFrame, tokenizer: str, end_id: int) -> np.ndarray:
-    """Every id of the vocabulary by descending frequency over all texts, ties by id."""
-    ship_package(docs.sparkSession)
+def _rows(batches):
+    """The rows of record batches as dicts, one at a time, since a block's row is large."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
+def token_ranks(blocks: DataFrame, size: int) -> np.ndarray:
+    """The ids below ``size`` by descending frequency in blocks of packed ids, ties by id."""
 
     def count(batches):
-        encode, total = encoder(tokenizer), None
-        size = max(encode.size(), end_id + 1)
-        for batch in sized_slices(batches, "text"):
-            found = encode.counts(batch.column("text"), size)
-            found[end_id] += batch.num_rows
-            total = found if total is None else total + found
-        if total is not None:
-            ids = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+        total = np.zeros(size, np.int64)
+        for row in _rows(batches):
+            total += np.bincount(unpack_numbers(row["control"], row["data"], row["n_ids"]), minlength=size)
+        ids = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
+
+    counts = (blocks.select("n_ids", "control", "data").mapInArrow(count, "id bigint, n bigint")
+              .groupBy("id").agg(F.sum("n").alias("n")))
     found = counts.toPandas()  # at most one row for each id of the vocabulary
-    totals = np.zeros(max(encoder(tokenizer).size(), end_id + 1), np.int64)
+    totals = np.zeros(size, np.int64)
     totals[found["id"]] = found["n"]
     return np.argsort(-totals, kind="stable").astype(np.uint32)
 
@@ -70,13 +73,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     A null or empty text is ``end_id`` alone. Null ids come first, rows with equal ids follow each
     other; no rows in give no blocks. A document lies whole in one block.
+
+    Texts are tokenized once, into blocks of plain ids; these give the frequencies and are then
+    written again as ranks.
     """
     spark = docs.sparkSession
-    ranked = token_ranks(docs, tokenizer, end_id)
-    spark.createDataFrame(pa.table({"rank": np.arange(len(ranked)), "id": ranked.astype(np.int64)})).write.parquet(
-        f"{path}/ranks")
-    rank_of = np.empty(len(ranked), np.uint32)
-    rank_of[ranked] = np.arange(len(ranked), dtype=np.uint32)
+    ship_package(spark)
+
+    schema = pa.schema([("part", pa.int64()), ("start", pa.int64()), ("n_ids", pa.int64()),
+                        ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
+                        ("control", pa.binary()), ("data", pa.binary())])
 
     def encode(batches):
         part, start = TaskContext.get().partitionId(), 0
@@ -89,13 +95,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 [{"part": part, "start": start, "n_ids": held, "doc_ids": pa.chunked_array(names).to_pylist(),
                   "lengths": np.concatenate(lengths).tolist(), "control": control, "data": data}], schema=schema)
 
-        schema = pa.schema([("part", pa.int64()), ("start", pa.int64()), ("n_ids", pa.int64()),
-                            ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-                            ("control", pa.binary()), ("data", pa.binary())])
         for batch in sized_slices(batches, "text", 2 << 20):
             found, bounds = encoder(tokenizer).encode(batch.column("text"))
             names.append(batch.column("doc_id"))
-            ids.append(np.insert(rank_of[found], bounds[1:], rank_of[end_id]))
+            ids.append(np.insert(found, bounds[1:], end_id))
             lengths.append(np.diff(bounds) + 1)
             held += len(ids[-1])
             if held >= BLOCK_IDS:
@@ -106,10 +109,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     # the text's hash and the row's number split an id that very many rows share
     keys = ["doc_id", "_text", "_row"]
-    (docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("_text"),
-                 F.monotonically_increasing_id().alias("_row"))
-     .repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
-     .mapInArrow(encode, BLOCKS).write.parquet(f"{path}/blocks"))
+    plain = materialize(
+        docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("_text"),
+                    F.monotonically_increasing_id().alias("_row"))
+        .repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
+        .mapInArrow(encode, BLOCKS), "token-ids")
+
+    ranked = token_ranks(plain, max(encoder(tokenizer).size(), end_id + 1))
+    spark.createDataFrame(pa.table({"rank": np.arange(len(ranked)), "id": ranked.astype(np.int64)})).write.parquet(
+        f"{path}/ranks")
+    rank_of = np.empty(len(ranked), np.uint32)
+    rank_of[ranked] = np.arange(len(ranked), dtype=np.uint32)
+
+    def rank(batches):
+        for row in _rows(batches):
+            row["control"], row["data"] = pack_numbers(rank_of[unpack_numbers(row["control"], row["data"], row["n_ids"])])
+            yield pa.RecordBatch.from_pylist([row], schema=schema)
+
+    plain.mapInArrow(rank, BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -120,17 +137,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     id_of = ranks["id"].to_numpy(np.uint32)
 
     def decode(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = id_of[unpack_numbers(row["control"], row["data"], row["n_ids"])]
-                lengths = np.array(row["lengths"], np.int64)
-                bounds = np.r_[0, np.cumsum(lengths)]
-                places = pa.py_buffer((bounds * 4).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["first"] + row["start"] + bounds[:-1]),
-                     pa.array(lengths),
-                     pa.Array.from_buffers(pa.binary(), len(lengths), [None, places, pa.py_buffer(ids.view(np.uint8))])],
-                    ["doc_id", "start", "n_tokens", "ids"])
+        for row in _rows(batches):
+            ids = id_of[unpack_numbers(row["control"], row["data"], row["n_ids"])]
+            lengths = np.array(row["lengths"], np.int64)
+            bounds = np.r_[0, np.cumsum(lengths)]
+            places = pa.py_buffer((bounds * 4).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(row["first"] + row["start"] + bounds[:-1]),
+                 pa.array(lengths),
+                 pa.Array.from_buffers(pa.binary(), len(lengths), [None, places, pa.py_buffer(ids.view(np.uint8))])],
+                ["doc_id", "start", "n_tokens", "ids"])
 
     blocks = spark.read.parquet(f"{path}/blocks")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

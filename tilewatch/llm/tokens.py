@@ -92,15 +92,6 @@ class WordEncoder:
         picks = np.repeat(self._starts[places][codes] - ends[:-1], lengths) + np.arange(ends[-1])
         return self._ids[picks], ends[bounds]
 
-    def counts(self, texts: pa.Array, size: int) -> np.ndarray:
-        """How often each token id below ``size`` occurs in the texts."""
-        places, codes, _ = self.words(texts)
-        lengths = self._lengths[places]
-        ends = np.cumsum(lengths)
-        picks = np.repeat(self._starts[places] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-        times = np.repeat(np.bincount(codes, minlength=len(places)), lengths)
-        return np.bincount(self._ids[picks], weights=times, minlength=size).astype(np.int64)
-
     def size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
