@@ -59,7 +59,7 @@ class WordEncoder:
         self._hashes, self._places = hashes[order], places[order]
         for at in range(0, len(words), 4096):
             some = words[at: at + 4096]
-            found = [e.ids for e in self._tokenizer.encode_batch(some, add_special_tokens=False)]
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             ids = np.fromiter((i for one in found for i in one), np.uint32, int(lengths.sum()))
             first, stop = known + at, self._used + len(ids)
@@ -78,7 +78,8 @@ class WordEncoder:
         hashes = np.fromiter(map(hash, words), np.int64, len(words))  # far smaller than the words themselves
         if len(self._hashes) + len(words) > KEPT_WORDS:
             self._forget()
-        new = np.flatnonzero(~np.isin(hashes, self._hashes))
+        known = np.searchsorted(self._hashes, hashes, "right") > np.searchsorted(self._hashes, hashes)
+        new = np.flatnonzero(~known)
         if len(new):
             self._learn([words[i] for i in new], hashes[new])
         places = self._places[np.searchsorted(self._hashes, hashes)]
