@@ -95,3 +95,15 @@ def test_tile_message_rules():
     assert unpack_tile_message(packb(ok)[:-1])[2] is not None
     assert unpack_tile_message(None)[2] is not None
     assert unpack_tile_message(packb([1, 2]))[2] is not None
+
+
+def test_extra_keys_are_ignored_whatever_they_hold():
+    deep = b"\x91" * 5000 + b"\xc0"
+    fields = {"batch_id": 7, "print_id": "P", "tile_id": 1, "layer": 2, "tif": b"II"}
+    body = packb(fields)[1:]
+    extras = packb("deep") + deep + packb(["list"]) + packb(1) + packb({"a": 1}) + packb("x") + b"\xa1\xff\xa1\xff"
+    ids, tif, error = unpack_tile_message(bytes([0x80 | 9]) + extras + body)
+    assert (ids["batch_id"], ids["print_id"], tif, error) == (7, "P", b"II", None)
+    assert unpack_tile_message(bytes([0x80 | 9]) + extras + body[:-1])[2].startswith("not MessagePack")
+    ids, _, error = unpack_tile_message(packb({**fields, "print_id": ["P"]}))
+    assert (ids["batch_id"], ids["print_id"]) == (7, None) and "print_id" in error

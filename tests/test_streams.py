@@ -10,6 +10,7 @@ import pytest
 from builders import flat, plus, tile_value, write_messages
 from pyspark.sql import functions as F
 
+from tilewatch.functions.msgpack import packb
 from tilewatch.plans import delivery, monitor, streams, tiles
 from tilewatch.streaming import monitor as sm
 from tilewatch.streaming.resequence import stream_resequence
@@ -146,3 +147,20 @@ def test_idle_timeout_keeps_results(spark, clean_dir, tmp_path):
     reports = sm.read_sink(spark, paths, "reports").select("seq_id", F.to_json("centroids").alias("c"))
     want = monitor.tile_reports(spark, clean_dir).select("seq_id", F.to_json("centroids").alias("c"))
     assert same(reports, want)
+
+
+def test_large_ids_beside_a_bad_message_and_a_late_tile(spark, tmp_path):
+    """A message without ``batch_id`` changes no other; a late tile reaches neither counts nor images."""
+    first = (1 << 53) + 1
+    good = [tile_value(first + i, "A", 0, i, flat(9, 9, 65001)) for i in range(4)]
+    bad = packb({"print_id": "A", "tile_id": 0, "layer": 1, "tif": b""})
+    late = tile_value(5, "A", 0, 9, flat(9, 9))
+    write_messages(str(tmp_path), [good[0], bad, *good[1:], late, good[3]])
+    paths = sm.MonitorPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    sm.run_monitor(message_stream(spark, str(tmp_path)), paths, "boxsum", masked=True)
+    windows = sm.read_sink(spark, paths, "windows").collect()
+    assert sorted(r.seq_id for r in windows) == [first + 2, first + 3]
+    counts = sm.read_sink(spark, paths, "saturation").collect()
+    assert sorted((r.seq_id, r.saturated) for r in counts) == [(first + i, 81) for i in range(4)]
+    assert sorted(r.batch_id for r in sm.read_sink(spark, paths, "masked").collect()) == [first + i for i in range(4)]
+    assert [r.seq_id for r in sm.read_sink(spark, paths, "quarantine").collect()] == [None]

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tilewatch.functions.msgpack import MsgpackError, unpackb
+from tilewatch.functions.msgpack import MsgpackError, unpack_fields
 from tilewatch.functions.tiff import TiffError, read_tiff
 from tilewatch.session import ship_package
 
 _INT32 = (-(1 << 31), (1 << 31) - 1)
 _INT64_MAX = (1 << 63) - 1
+_KEYS = ("batch_id", "print_id", "tile_id", "layer", "tif")
 
 ID_FIELDS = [
     T.StructField("batch_id", T.LongType()),
@@ -49,10 +50,10 @@ def unpack_tile_message(value):
     if value is None:
         return ids, None, "value is null"
     try:
-        msg = unpackb(value)
+        msg = unpack_fields(value, set(_KEYS))
     except MsgpackError as exc:
         return ids, None, f"not MessagePack: {exc}"
-    if not isinstance(msg, dict):
+    if msg is None:
         return ids, None, "message is not a map"
     problems = []
     b = msg.get("batch_id")
@@ -66,7 +67,7 @@ def unpack_tile_message(value):
     if isinstance(p, str):
         ids["print_id"] = p
     tif = msg.get("tif")
-    for key in ("batch_id", "print_id", "tile_id", "layer", "tif"):
+    for key in _KEYS:
         if key not in msg:
             problems.append(f"missing key {key}")
         elif msg[key] is None:

@@ -2,9 +2,8 @@
 
 Two streaming queries read the same source, each with its own checkpoint:
 
-* the saturation query decodes, drops redelivered ``batch_id`` values
-  (``dropDuplicates``, state in the state store) and writes Q1 rows, Q1 lines
-  and, optionally, masked TIFFs per tile;
+* the saturation query decodes, drops late tiles, redeliveries included, and
+  writes Q1 rows, Q1 lines and, optionally, masked TIFFs per tile;
 * the window query decodes, keeps per-key window state
   (:func:`tilewatch.streaming.windows.stateful_windows`) and, per micro-batch,
   computes outliers, rankings and clusters row-wise and writes Q2 rows, Q3
@@ -20,8 +19,11 @@ from __future__ import annotations
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tilewatch.functions.lines import ranking_line, report_line, saturation_line
 from tilewatch.operators import clustering as cl
@@ -45,6 +47,12 @@ class MonitorPaths:
         return f"{self.checkpoint_dir}/{name}"
 
 
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def raster_pixels(rasters: pd.Series) -> pd.Series:
+    """Pixel values of rasters held as little-endian 16-bit bytes."""
+    return rasters.map(lambda raster: np.frombuffer(raster, "<u2").astype(np.int32))
+
+
 def _write_epoch(df: DataFrame, path: str, epoch_id: int, fmt: str = "parquet") -> None:
     target = f"{path}/epoch={epoch_id}"
     writer = df.write.mode("overwrite")
@@ -150,11 +158,24 @@ def start_window_query(messages: DataFrame, paths: MonitorPaths, profile: Profil
 
 
 def start_saturation_query(messages: DataFrame, paths: MonitorPaths, threshold: int = SATURATION,
-                           masked: bool = False, trigger: str | None = None, publisher=None):
-    """Start the Q1 query: one row per first-seen ``batch_id``; optional masked TIFFs per tile."""
-    decoded = decode_tiles(messages).filter(F.col("error").isNull()).drop("error")
-    firsts = decoded.dropDuplicates(["batch_id"]).withColumn("saturated", count_above(F.col("pixels"), threshold))
-    writer = (firsts.writeStream.foreachBatch(saturation_batch_writer(paths, masked, publisher))
+                           masked: bool = False, trigger: str | None = None, publisher=None,
+                           reject_late: bool = False):
+    """Start the Q1 query: one row per first-seen ``batch_id``; optional masked TIFFs per tile.
+
+    With ``reject_late``, only tiles that the window query accepts give a row.
+    """
+    decoded = decode_tiles(messages)
+    if reject_late:
+        tiles = stateful_windows(decoded, depth=1, threshold=threshold).filter(F.col("kind") == "window").select(
+            F.col("seq_id").alias("batch_id"), "print_id", "tile_id", "layer", "saturated",
+            F.col("heights")[0].alias("height"), F.col("widths")[0].alias("width"),
+            raster_pixels(F.col("rasters")[0]).alias("pixels"))
+    else:
+        tiles = (decoded.filter(F.col("error").isNull()).drop("error").dropDuplicates(["batch_id"])
+                 .withColumn("saturated", count_above(F.col("pixels"), threshold)))
+    if not masked:
+        tiles = tiles.drop("pixels")
+    writer = (tiles.writeStream.foreachBatch(saturation_batch_writer(paths, masked, publisher))
               .option("checkpointLocation", paths.checkpoint("saturation")))
     return _trigger(writer, trigger).start()
 
@@ -166,7 +187,7 @@ def run_monitor(messages: DataFrame, paths: MonitorPaths, profile: Profile | str
     queries = [start_window_query(messages, paths, profile, trigger=trigger, publisher=publisher)]
     if with_saturation:
         queries.append(start_saturation_query(messages, paths, masked=masked, trigger=trigger,
-                                              publisher=publisher))
+                                              publisher=publisher, reject_late=True))
     for query in queries:
         query.awaitTermination()
         if query.exception() is not None:

@@ -6,7 +6,7 @@ in the state store. Rows of a micro-batch are handled in arrival
 (``msg_offset``) order. A tile whose ``batch_id`` is not above the key's latest
 is late (redeliveries included) and is rejected; every other tile becomes the
 top of a window once ``depth - 1`` tiles precede it. Undecodable messages pass
-through as quarantine rows without touching state. The output does not depend on
+through as quarantine rows, each in a group of its own that keeps no state. The output does not depend on
 micro-batch boundaries, and the state survives restarts through the checkpoint.
 """
 
@@ -55,6 +55,12 @@ def _state_schema(depth: int) -> T.StructType:
     return T.StructType(fields)
 
 
+def _frames(out: list[dict]):
+    if out:
+        names = OUTPUT.fieldNames()
+        yield pd.DataFrame([[row.get(n) for n in names] for row in out], columns=names, dtype=object)
+
+
 def _window_fn(depth: int, idle_timeout: float | None):
     def fn(key, pdfs, state):
         if state.hasTimedOut:
@@ -95,7 +101,10 @@ def _window_fn(depth: int, idle_timeout: float | None):
                             "same_size": len(sizes) == 1,
                             "heights": [t["height"] for t in history], "widths": [t["width"] for t in history],
                             "rasters": [t["raster"] for t in history]})
-            history = history[-(depth - 1):]
+            history = history[1:] if len(history) == depth else history
+        if latest is None:
+            yield from _frames(out)
+            return
         saved = [latest, len(history)]
         for i in range(depth - 1):
             slot = history[i] if i < len(history) else {}
@@ -103,9 +112,7 @@ def _window_fn(depth: int, idle_timeout: float | None):
         state.update(tuple(saved))
         if idle_timeout is not None:
             state.setTimeoutDuration(int(idle_timeout * 1000))
-        if out:
-            names = OUTPUT.fieldNames()
-            yield pd.DataFrame([[row.get(n) for n in names] for row in out], columns=names, dtype=object)
+        yield from _frames(out)
 
     return fn
 
@@ -120,7 +127,9 @@ def stateful_windows(decoded: DataFrame, keys=KEYS, depth: int = DEPTH, threshol
     """
     ship_package(decoded.sparkSession)
     keys = list(keys)
-    prepared = decoded.withColumn("saturated", count_above(F.col("pixels"), threshold))
+    # missing ids would turn the ids of good tiles in the same group into floats
+    prepared = decoded.withColumn("saturated", count_above(F.col("pixels"), threshold)).withColumn(
+        "rejected", F.when(F.col("error").isNotNull(), F.col("msg_offset")))
     timeout = GroupStateTimeout.NoTimeout if idle_timeout is None else GroupStateTimeout.ProcessingTimeTimeout
-    return prepared.groupBy(*keys).applyInPandasWithState(
+    return prepared.groupBy(*keys, "rejected").applyInPandasWithState(
         _window_fn(depth, idle_timeout), OUTPUT, _state_schema(depth), "append", timeout)
