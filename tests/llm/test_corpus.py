@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tilewatch.llm.jaccard import near_duplicate_groups
+from tilewatch.llm.jaccard import SizeBands, near_duplicate_groups
 from tilewatch.llm.languages import fit_languages, with_language
 from tilewatch.llm.leaks import find_leaks
 from tilewatch.llm.lines import remove_repeated_lines
@@ -65,22 +65,34 @@ def test_passages_match_brute_force(docs, texts):
     assert got == want
 
 
-def test_near_duplicates_match_brute_force(docs, texts):
+@pytest.mark.parametrize(("percent", "size"), [(90, 3), (80, 5)])
+def test_near_duplicates_match_brute_force(docs, texts, percent, size):
     sets = {}
     for i, text in texts:
         words = WORD.findall((text or "").lower())
-        sets[i] = {tuple(words[p: p + 3]) for p in range(max(1, len(words) - 2))} if words else set()
+        sets[i] = {tuple(words[p: p + size]) for p in range(max(1, len(words) - size + 1))} if words else set()
     group = {i: i for i in sets if i is not None}
     for _ in group:
         for a in group:
             for b in group:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, percent, size).collect()}
     got.pop(None)
     assert got == {i: (len(sets[i]), group[i]) for i in group}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_key(percent):
+    rng, bands = np.random.default_rng(4), SizeBands(percent)
+    for n in [4, 9, 10, 16, 31, 64, 100, 300, 1000] * 20:
+        x = np.unique(rng.integers(0, 2**64, n, dtype=np.uint64))
+        common = rng.integers(-(-n * percent // 100), n + 1)
+        new = rng.integers(0, 2**64, 100 * common // percent - n, dtype=np.uint64)
+        y = np.unique(np.r_[rng.permutation(x)[:common], new])
+        assert np.array_equal(x, y) or len(np.intersect1d(bands.keys(x), bands.keys(y)))
+
+
 def test_lines_keep_the_first_run(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\n\nd\ny"), (3, "b\nc"), (4, "q\n" * 9), (5, None), (6, ""), (None, "a\nb\nc")]
     found = remove_repeated_lines(spark.createDataFrame([(*r, "z", "z", "z") for r in rows], SCHEMA))

@@ -20,40 +20,51 @@ BLOCK_ROWS, TASK_ROWS = 1024, 50_000
 class SizeBands:
     """Which keys sets of a size need so that no pair of at least ``percent`` similarity is missed.
 
-    Two such sets, the smaller of n elements, differ in at most n * (100 - percent) / percent
-    elements. Splitting both by hash into one part more than that leaves an equal part. Bands of
-    sizes share a number of parts; a set has keys in each band where a smaller partner may be.
+    Two such sets, the smaller of n elements, differ in at most d = n * (100 - percent) / percent
+    elements. Split both by hash into the same parts: at most d parts differ. So the first equal part,
+    in any order that depends on the parts alone, is among the first d + 1 of both sets. Fuller parts
+    come first, since few other sets have them. Bands of sizes share a number of parts; a set has keys
+    in each band where a smaller partner may be. Below 80 percent, parts would hold too few elements.
     """
 
     def __init__(self, percent: int):
-        starts = [1]
-        while starts[-1] < 1 << 40:
-            starts.append(max(starts[-1] + 1, starts[-1] * 5 // 4))
-        self.percent, self.starts = percent, np.array(starts)
-        self.parts = (self.starts[1:] - 1) * (100 - percent) // percent + 1
+        if not 80 <= percent <= 100:
+            raise ValueError("similarity must be 80 to 100 percent")
+        self.percent, self.starts = percent, 1 << np.arange(41)
 
     def bands(self, n: int) -> range:
         low, high = np.searchsorted(self.starts, [-(-n * self.percent // 100), n], "right") - 1
         return range(low, high + 1)
 
+    def differing(self, n: int) -> int:
+        return n * (100 - self.percent) // self.percent
+
     def keys(self, elements: np.ndarray) -> np.ndarray:
-        """The parity of each part in each band; none where only equal sets can be similar."""
+        """The parities of the first parts in each band; none where only equal sets can be similar."""
         found = [np.empty(0, np.uint64)]
         for band in self.bands(len(elements)) if len(elements) else ():
-            parts = int(self.parts[band])
-            if parts == 1:
+            largest = int(self.starts[band + 1]) - 1
+            first = self.differing(min(len(elements), largest)) + 1
+            if first == 1:
                 continue
-            words, counts = _parities(elements, parts)
-            words = mixed(mixed(words + np.uint64(band)) + np.arange(parts, dtype=np.uint64))
+            parts = self.differing(largest) * 4 // 3 + 1
+            words, counts = _first_parts(elements, parts, first, band)
             weak = counts < 2
             found.append(words[~weak])
-            if weak.any():  # too common alone: join them with each part of another split
-                others, _ = _parities(mixed(elements), parts)
-                others = mixed(others + np.arange(parts, dtype=np.uint64))
-                found.append(mixed(words[weak][:, None] + others).ravel())
+            if weak.any():  # too common alone: join them with each first part of another split
+                others, _ = _first_parts(mixed(elements), parts, first, band)
+                found.append(mixed(words[weak][:, None] + mixed(others)).ravel())
         return np.concatenate(found)
 
 
+def _first_parts(elements: np.ndarray, parts: int, first: int, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names and element counts of the ``first`` fullest parts, ties by name."""
+    words, counts = _parities(elements, parts)
+    words = mixed(mixed(words + np.uint64(band)) + np.arange(parts, dtype=np.uint64))
+    order = np.lexsort((words, -counts))[:first]
+    return words[order], counts[order]
+
+
 def _parities(elements: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     part = ((elements >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     words = np.zeros(parts, np.uint64)
