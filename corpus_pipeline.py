@@ -32,8 +32,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, percent=90, size=3)
+    """Keep the first document of each group that shares 80 percent of its five-word shingles."""
+    groups = near_duplicate_groups(docs, percent=80, size=5)
     return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(
         *docs.columns)
 
