@@ -28,7 +28,10 @@ LINES = (_SYMBOLS, _ALL == ord("\n"))
 
 
 def sized_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that ``column`` holds about ``size`` bytes in each, or one row."""
+    """Cut record batches so that ``column`` holds about ``size`` bytes in each, or one row.
+
+    After each batch, memory that Arrow holds unused goes back, as workers stay alive between tasks.
+    """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False),
                          dtype=np.int64)
@@ -38,6 +41,7 @@ def sized_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 4 <
             stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
