@@ -164,3 +164,21 @@ def test_large_ids_beside_a_bad_message_and_a_late_tile(spark, tmp_path):
     assert sorted((r.seq_id, r.saturated) for r in counts) == [(first + i, 81) for i in range(4)]
     assert sorted(r.batch_id for r in sm.read_sink(spark, paths, "masked").collect()) == [first + i for i in range(4)]
     assert [r.seq_id for r in sm.read_sink(spark, paths, "quarantine").collect()] == [None]
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_saturation_counts_keep_the_first_arrival(spark, tmp_path, parts):
+    """Redeliveries with other content, in the same micro-batch or a later one, change no count."""
+    write_messages(str(tmp_path), [
+        tile_value(7, "A", 0, 0, flat(4, 4, 65001)), b"broken", tile_value(7, "B", 1, 1, flat(4, 4)),
+        tile_value(8, "A", 1, 0, flat(3, 3)), tile_value(7, "A", 0, 0, flat(2, 2, 65001)), tile_value(8, "C", 1, 0, flat(5, 5, 65001))])
+    source = str(tmp_path / "source")
+    split_table(str(tmp_path / "tile_messages.parquet"), source, parts, "msg_offset")
+    paths = sm.MonitorPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    messages = message_stream(spark, source, glob=None, max_files_per_trigger=1)
+    sm.start_saturation_query(messages, paths).awaitTermination()
+    sm.start_quarantine_query(messages, paths).awaitTermination()
+    got = sm.read_sink(spark, paths, "saturation").collect()
+    assert sorted((r.seq_id, r.print_id, r.tile_id, r.layer, r.saturated) for r in got) == [
+        (7, "A", 0, 0, 16), (8, "A", 1, 0, 0)]
+    assert [bool(r.reason) for r in spark.read.parquet(paths.sink("quarantine")).collect()] == [True]

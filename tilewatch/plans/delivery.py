@@ -80,7 +80,8 @@ def post_payloads(spark: SparkSession, data_dir: str, client_factory=None) -> Da
         received = spark.read.schema("request_id bigint, path string, body string").json(folder)
         # a retried task records its requests again; the request id makes the log exact
         return received.select(F.col("request_id").alias("feed_id"), "path", "body").dropDuplicates(["feed_id"])
-    return post_results(requests, client_factory).select("feed_id", "path", "body")
+    # written at once, so that using the result posts nothing again
+    return materialize(post_results(requests, client_factory), "post-log").select("feed_id", "path", "body")
 
 
 def result_delivery_job(spark: SparkSession, data_dir: str, client_factory=None) -> DataFrame:

@@ -42,11 +42,12 @@ def read_tile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_saturation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Q1 on the stream: one count per first-seen ``batch_id``."""
+    """Q1 on the stream: one count per first-seen ``batch_id``; undecodable messages go to quarantine."""
     paths = monitor_paths(spark, "saturation-stream")
+    messages = message_stream(spark, data_dir)
     with sm.state_partitions(spark):
-        query = sm.start_saturation_query(message_stream(spark, data_dir), paths)
-        query.awaitTermination()
+        for query in (sm.start_saturation_query(messages, paths), sm.start_quarantine_query(messages, paths)):
+            query.awaitTermination()
     return sm.read_sink(spark, paths, "saturation").select("seq_id", "print_id", "tile_id", "layer", "saturated")
 
 

@@ -47,9 +47,9 @@ def decode_tile_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message that yields no tile, with the ids it did carry and a reason."""
+    """Write every message that yields no tile to a quarantine table, with the ids it did carry and a reason."""
     _, rejected = split_errors(decode_tiles(read_messages(spark, data_dir)))
-    return rejected
+    return write_and_read(rejected, "quarantine")
 
 
 def ingest_tiles_to(spark: SparkSession, messages: DataFrame, out_dir: str) -> tuple[str, str]:

@@ -31,7 +31,7 @@ from tilewatch.operators.deviation import THRESHOLD, wide_outlier_sets
 from tilewatch.operators.pixels import SATURATION, count_above
 from tilewatch.operators.profiles import BOX, PROFILES, Profile
 from tilewatch.operators.ranking import ranking_table
-from tilewatch.sources.decode import decode_tiles
+from tilewatch.sources.decode import decode_tiles, split_errors
 from tilewatch.streaming.windows import KEYS, stateful_windows
 
 
@@ -157,13 +157,40 @@ def start_window_query(messages: DataFrame, paths: MonitorPaths, profile: Profil
     return _trigger(writer, trigger).start()
 
 
+def first_counts(decoded: DataFrame, threshold: int = SATURATION) -> DataFrame:
+    """Saturated counts of each ``batch_id``'s first arrival, in the micro-batch that brings it.
+
+    The state keeps a few numbers for each id. A redelivery changes nothing and gives no row. Needs
+    the ``update`` output mode.
+    """
+    now = F.current_timestamp()  # in a stream: when the micro-batch began, the same if it is repeated
+    return (decoded.filter(F.col("error").isNull())
+            .select("batch_id", F.struct("msg_offset", "print_id", "tile_id", "layer",
+                                         count_above(F.col("pixels"), threshold).alias("saturated")).alias("tile"),
+                    now.alias("arrived"))
+            .groupBy("batch_id").agg(F.min("tile").alias("tile"), F.min("arrived").alias("arrived"))
+            .filter(F.col("arrived") == now)
+            .select("batch_id", "tile.print_id", "tile.tile_id", "tile.layer", "tile.saturated"))
+
+
+def start_quarantine_query(messages: DataFrame, paths: MonitorPaths, trigger: str | None = None):
+    """Start a query that writes undecodable messages, with a reason, to the quarantine sink."""
+    _, rejected = split_errors(decode_tiles(messages))
+    writer = (rejected.writeStream.format("parquet").option("path", paths.sink("quarantine"))
+              .option("checkpointLocation", paths.checkpoint("quarantine")))
+    return _trigger(writer, trigger).start()
+
+
 def start_saturation_query(messages: DataFrame, paths: MonitorPaths, threshold: int = SATURATION,
                            masked: bool = False, trigger: str | None = None, publisher=None,
                            reject_late: bool = False):
-    """Start the Q1 query: one row per first-seen ``batch_id``; optional masked TIFFs per tile.
+    """Start the Q1 query: one row per first-seen ``batch_id``.
 
-    With ``reject_late``, only tiles that the window query accepts give a row.
+    With ``reject_late``, only tiles that the window query accepts give a row; ``masked`` then also
+    writes a masked TIFF for each.
     """
+    if masked and not reject_late:
+        raise ValueError("masked images need reject_late")
     decoded = decode_tiles(messages)
     if reject_late:
         tiles = stateful_windows(decoded, depth=1, threshold=threshold).filter(F.col("kind") == "window").select(
@@ -171,11 +198,11 @@ def start_saturation_query(messages: DataFrame, paths: MonitorPaths, threshold:
             F.col("heights")[0].alias("height"), F.col("widths")[0].alias("width"),
             raster_pixels(F.col("rasters")[0]).alias("pixels"))
     else:
-        tiles = (decoded.filter(F.col("error").isNull()).drop("error").dropDuplicates(["batch_id"])
-                 .withColumn("saturated", count_above(F.col("pixels"), threshold)))
+        tiles = first_counts(decoded, threshold)
     if not masked:
         tiles = tiles.drop("pixels")
     writer = (tiles.writeStream.foreachBatch(saturation_batch_writer(paths, masked, publisher))
+              .outputMode("append" if reject_late else "update")
               .option("checkpointLocation", paths.checkpoint("saturation")))
     return _trigger(writer, trigger).start()
 
