@@ -124,9 +124,10 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def distinct_delivered_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct tiles delivered per run and day (HyperLogLog++, relative sd ``rsd``)."""
+    """Approximate distinct tiles delivered per run and UTC day (HyperLogLog++, relative sd ``rsd``)."""
     posts = read_table(spark, data_dir, "post_log").filter(is_success(F.col("http_status")))
-    return posts.groupBy("bench_id", F.to_date("posted_at").alias("day")).agg(
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("posted_at") / 86400).cast("int"))
+    return posts.groupBy("bench_id", day.alias("day")).agg(
         F.approx_count_distinct("batch_id", rsd).cast("long").alias("tiles"))
 
 

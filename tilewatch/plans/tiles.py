@@ -173,11 +173,13 @@ def saturation_runs(spark: SparkSession, data_dir: str, threshold: int = px.SATU
     A stuck hot spot shows as a long run. Saturated tiles of a key are numbered in
     layer order with a chunked running count; ``layer - number`` is constant along
     a run of consecutive layers (gaps-and-islands), so each run is one group. One
-    row per run: first and last layer, number of layers and saturated pixels.
+    row per run: first and last layer, number of layers and saturated pixels. Tiles
+    of the same position and layer count as one.
     """
     from tilewatch.operators.scans import running_sum
     hot = (count_saturated(spark, data_dir, threshold).filter(F.col("saturated") > 0)
-           .select("print_id", "tile_id", "layer", "saturated", F.lit(1).alias("_one")))
+           .groupBy("print_id", "tile_id", "layer").agg(F.sum("saturated").alias("saturated"))
+           .withColumn("_one", F.lit(1)))
     numbered = running_sum(hot, ["print_id", "tile_id"], "layer", "_one", "_n")
     return (numbered.groupBy("print_id", "tile_id", (F.col("layer") - F.col("_n")).alias("_island"))
             .agg(F.min("layer").alias("first_layer"), F.max("layer").alias("last_layer"),
