@@ -102,6 +102,16 @@ def test_lines_keep_the_first_run(spark):
                    None: ("a\nb\nc", 0)}
 
 
+def test_short_runs_of_lines_go_if_they_have_enough_words(spark):
+    notice, half, rest = "all rights reserved by the owners", "one two three", "four five six"
+    rows = [(1, f"a\n{notice}\nYes.\n{half}\n{rest}\nb"), (2, f"Yes.\n{notice}\nc"), (3, f"{half}\n\n{rest}\nd"),
+            (4, f"{rest}\n{half}\nYes."), (5, notice), (6, f"w {notice}\nx\nw {notice}"), (None, notice)]
+    found = remove_repeated_lines(spark.createDataFrame([(*r, "z", "z", "z") for r in rows], SCHEMA))
+    got = {r.doc_id: (r.text, r.lines_removed) for r in found.collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("Yes.\nc", 1), 3: ("d", 2), 4: (rows[3][1], 0), 5: ("", 1),
+                   6: (f"w {notice}\nx", 1), None: (notice, 0)}
+
+
 def test_leaks_find_items_in_long_texts(spark):
     items = [(1, made_up(5, 12)), (2, made_up(6, 60)), (3, None), (4, "too short"), (None, made_up(7, 30))]
     texts = [(1, f"{made_up(20, 9000)}, {items[0][1].upper()}. {made_up(21, 50)}"), (2, items[1][1]), (2, items[1][1]),

@@ -66,7 +66,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``documents`` without the runs of three or more lines that stand earlier in the table."""
+    """``documents`` without the runs of three lines or six words, or more, that stand earlier in the table."""
     return remove_repeated_lines(_table(spark, data_dir, "documents"))
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +13,17 @@ from tilewatch.llm.repeats import covered, repeated_windows, text_key, with_repe
 from tilewatch.llm.text import LINES, word_hashes
 
 
-def remove_repeated_lines(docs: DataFrame, length: int = 3) -> DataFrame:
-    """Cut from each ``text`` the runs of at least ``length`` lines that stand earlier.
+def words_of_lines(texts: pa.Array) -> np.ndarray:
+    """The number of words in every line that isn't empty."""
+    lines = pc.list_flatten(pc.split_pattern(texts.cast(pa.large_string()), "\n"))
+    lines = lines.filter(pc.not_equal(lines, ""))
+    return pc.count_substring_regex(lines, r"[^ \t\v\f\r]+").to_numpy(zero_copy_only=False)
 
+
+def remove_repeated_lines(docs: DataFrame, length: int = 3, words: int = 6) -> DataFrame:
+    """Cut from each ``text`` the runs of at least ``length`` lines or ``words`` words that stand earlier.
+
+    A shorter run, such as a heading or a brief answer, may well be written anew each time, so it stays.
     Earlier is in a smaller ``doc_id``, or further up in the same text without overlapping. The
     smallest line hash of every ``length`` lines is a fingerprint that each such run must share.
     Lines are compared as written; empty lines don't count and go with the line before them.
@@ -21,7 +32,8 @@ def remove_repeated_lines(docs: DataFrame, length: int = 3) -> DataFrame:
     with an empty text if nothing is left of it. A null text stays null. Rows without a ``doc_id``
     stay whole and shorten no others, and neither do rows of the same ``doc_id``.
     """
-    repeats = repeated_windows(docs, lambda texts: word_hashes(texts, LINES), length, 1, within=True)
+    repeats = repeated_windows(docs, lambda texts: word_hashes(texts, LINES), length, 1, within=True,
+                               weigh=words_of_lines, enough=words)
 
     @F.pandas_udf("text string, lines_removed bigint")
     def keep(texts: pd.Series, begins: pd.Series, windows: pd.Series) -> pd.DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewatch.llm.text import Spans, sized_slices
+from tilewatch.llm.text import Spans, mixed, sized_slices
 from tilewatch.session import materialize, ship_package
 
 #: Reads a text column as unit hashes and the bounds of each text's units.
@@ -41,12 +41,33 @@ def anchored_regions(units: np.ndarray, length: int, seed: int) -> tuple[np.ndar
     return seeds[anchors[begin]], spans.hashes(begin, windows + length - 1), begin, windows
 
 
-def repeated_windows(docs: DataFrame, read: Reader, length: int, seed: int, within: bool = False) -> DataFrame:
+def short_runs(units: np.ndarray, bounds: np.ndarray, weights: np.ndarray, length: int, enough: int) -> tuple[np.ndarray, ...]:
+    """Runs of fewer than ``length`` units that weigh ``enough``: text, hash, begin in the text, and units.
+
+    Runs whose every unit weighs enough alone are left out, as their units are runs themselves.
+    """
+    spans, text = Spans(units), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    sums, heavy = np.r_[0, np.cumsum(weights)], np.r_[0, np.cumsum(weights >= enough)]
+    found = [(text[:0], units[:0], text[:0], text[:0])]
+    for n in range(1, min(length - 1, len(units)) + 1):
+        wanted = (text[n - 1:] == text[: len(text) - n + 1]) & (sums[n:] - sums[:-n] >= enough)
+        if n > 1:
+            wanted &= heavy[n:] - heavy[:-n] < n
+        at = np.flatnonzero(wanted)
+        found.append((text[at], spans.hashes(at, n), at - bounds[text[at]], np.full(len(at), n)))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def repeated_windows(docs: DataFrame, read: Reader, length: int, seed: int, within: bool = False,
+                     weigh: Callable[[pa.Array], np.ndarray] | None = None, enough: int = 0) -> DataFrame:
     """Runs of windows of ``length`` units that occur earlier: ``doc_id``, ``_text``, ``begin``, ``windows``.
 
     Earlier means in a text of smaller ``doc_id`` or, with ``within``, also further up in the same
     text, not overlapping. Rows without a ``doc_id`` take no part.
 
+    With ``weigh``, which gives the weight of every unit, shorter runs count too if they weigh
+    ``enough``. A run of n units has ``windows`` n + 1 - ``length`` then, which is zero or less.
+
     A region equal to that of an earlier text is repeated as a whole; this settles copies, however
     many. That leaves the first of each distinct region, and only where its anchor has other regions
     too are its single windows compared. All steps are joins and aggregates on hashes, which count a
@@ -60,8 +81,11 @@ def repeated_windows(docs: DataFrame, read: Reader, length: int, seed: int, with
             units, bounds = read(batch.column("text"))
             found = [(i, *anchored_regions(units[a:b], length, seed))
                      for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b - a >= length]
+            if weigh:
+                text, runs, at, n = short_runs(units, bounds, weigh(batch.column("text")), length, enough)
+                found.append((text, mixed(runs), runs, at, n + 1 - length))
             if found:
-                row = pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found]))
+                row = pa.array(np.concatenate([np.broadcast_to(f[0], len(f[1])) for f in found]))
                 seeds, hashes, begin, windows = (np.concatenate([f[k] for f in found]) for k in range(1, 5))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(seeds.view(np.int64)), pa.array(hashes.view(np.int64)),
@@ -87,7 +111,7 @@ def repeated_windows(docs: DataFrame, read: Reader, length: int, seed: int, with
         later = F.col("doc_id") > F.col("first.doc_id")
         if within:
             later |= ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("_text") == F.col("first._text"))
-                      & (F.col("begin") >= F.col("first.begin") + length))
+                      & (F.col("begin") >= F.col("first.begin") + F.least(F.lit(length), F.col("windows") + length - 1)))
         return later
 
     def with_first(found: DataFrame, key: str) -> DataFrame:
@@ -107,7 +131,8 @@ def repeated_windows(docs: DataFrame, read: Reader, length: int, seed: int, with
                     .groupBy("doc_id", "_text").agg(F.collect_set(F.struct("begin", "windows")).alias("regions")))
     single = materialize(rows.join(open_regions, ["doc_id", "_text"]).select("doc_id", "_text", "text", "regions")
                          .mapInArrow(windows, "window bigint, doc_id bigint, _text bigint, begin int"), "windows")
-    partial = with_first(single, "window").where(later).select("doc_id", "_text", "begin", F.lit(1).alias("windows"))
+    partial = (with_first(single.withColumn("windows", F.lit(1)), "window").where(later)
+               .select("doc_id", "_text", "begin", "windows"))
     return whole.unionByName(partial)
 
 
