@@ -20,8 +20,14 @@ from tilewatch.session import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without a letter."""
-    found = with_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), fit_languages(docs, F.lit(True)))
+    """Drop documents that are in no language: null texts and texts without a letter.
+
+    A table without any ``lang`` teaches no languages; then every text with a letter stays.
+    """
+    model = fit_languages(docs, F.lit(True))
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = with_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
