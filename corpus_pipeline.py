@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 Each stage takes the documents that the one before it kept and returns them in the same columns; the
-last returns the pieces of the packed sequences. :func:`run` writes each stage's result before the
+last returns the pieces of the packed sequences. The first numbers the rows in ``_row``, and the others
+decide by that number, since a ``doc_id`` may be null or stand in many rows. :func:`run` writes each stage's result before the
 next reads it, so that a lost executor repeats no earlier stage.
 """
 
@@ -19,12 +20,23 @@ from tilewatch.llm.tokens import tokenizer_file
 from tilewatch.session import materialize
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row number as ``doc_id`` and the given one as ``_given_id``."""
+    return docs.withColumnsRenamed({"doc_id": "_given_id"}).withColumnsRenamed({"_row": "doc_id"})
+
+
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose numbers are the ``doc_id`` of ``found``."""
+    return docs.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without a letter.
+    """Number the rows, and drop documents that are in no language: null texts and texts without a letter.
 
     A table without any ``lang`` teaches no languages; then every text with a letter stays.
     """
-    model = fit_languages(docs, F.lit(True))
+    docs = docs.withColumn("_row", F.monotonically_increasing_id())
+    model = fit_languages(by_row(docs), F.lit(True))
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = with_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
@@ -33,21 +45,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that stand earlier, and drop documents of which nothing is left."""
-    kept = remove_repeated_lines(docs).where("lines_removed = 0 or text rlike '[^\\\\s]'")
+    kept = remove_repeated_lines(by_row(docs)).where("lines_removed = 0 or text rlike '[^\\\\s]'")
+    kept = kept.withColumnsRenamed({"doc_id": "_row"}).withColumnsRenamed({"_given_id": "doc_id"})
     return kept.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 percent of its five-word shingles."""
-    groups = near_duplicate_groups(docs, percent=80, size=5)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(
-        *docs.columns)
+    """Keep the first row of each group that shares 80 percent of its five-word shingles."""
+    groups = near_duplicate_groups(by_row(docs), percent=80, size=5)
+    return without(docs, groups.where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, find_leaks(by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
