@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewatch.llm.jaccard import near_duplicate_groups
-from tilewatch.llm.languages import UNKNOWN, fit_languages, with_language
+from tilewatch.llm.languages import UNKNOWN, fit_languages, least_scores, size_class, with_language
 from tilewatch.llm.leaks import find_leaks
 from tilewatch.llm.lines import remove_repeated_lines
 from tilewatch.llm.packing import pack_documents
@@ -31,16 +31,21 @@ def without(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Number the rows, and drop documents that are in no language: null texts and texts without a letter.
+    """Number the rows, and drop documents that are in no language or in none that the table teaches.
 
+    Null texts and texts without a letter are in no language. A text whose ``lang`` the classifier
+    confirms stays. Any other must score as high as labelled texts of its size that taught nothing.
     A table without any ``lang`` teaches no languages; then every text with a letter stays.
     """
     docs = docs.withColumn("_row", F.monotonically_increasing_id())
-    model = fit_languages(by_row(docs), F.lit(True))
+    taught = F.pmod(F.xxhash64("doc_id", F.lit("taught")), F.lit(5)) != 0
+    model = fit_languages(by_row(docs), taught)
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    least = F.element_at(least_scores(by_row(docs).where(~taught), model), size_class())
     found = with_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
-    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    known = F.coalesce(F.col("lang_pred") == F.col("row.lang"), F.lit(False)) | (F.col("score") >= F.coalesce(least, F.lit(0.0)))
+    return found.where((F.col("lang_pred") != UNKNOWN) & known).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,3 +32,12 @@ def test_rows_are_judged_one_by_one(spark, scratch_dir):
         docs = materialize(stage(spark, docs, scratch_dir), name.replace(" ", "-"))
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted(
         [(1, copied), (2, other[0]), (0, other[1]), (3, other[2])])
+
+
+def test_texts_in_an_unknown_language_go(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang", "source", "n_chars")
+    finnish = ("Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja "
+               "omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä. ") * 20
+    kept = pipeline.identify_language(spark, docs.union(table(spark, [(-1, finnish, None)])), "")
+    assert kept.where("doc_id = -1").count() == 0
+    assert kept.count() >= 0.999 * docs.where("text rlike '[a-zA-Z]'").count()

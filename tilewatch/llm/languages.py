@@ -151,3 +151,20 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     found = docs.withColumn("_found", predict("text"))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+
+
+def size_class() -> Column:
+    """Texts of 2**c to 2**(c + 1) - 1 bytes are of class c."""
+    return F.floor(F.log2(F.octet_length("text") + F.lit(0.5))).cast("int")
+
+
+def least_scores(docs: DataFrame, model: LanguageModel) -> Column:
+    """A map from size class to the score that all but a thousandth of the rightly named ``docs`` reach.
+
+    Short texts score lower. A class also counts the texts of the next smaller one, as it may have few.
+    """
+    right = with_language(docs.select("lang", "text"), model).where("lang_pred = lang")
+    found = (right.select("score", F.explode(F.array(size_class(), size_class() + 1)).alias("size"))
+             .groupBy("size").agg(F.percentile_approx("score", 0.001, 10_000).alias("least")).collect())
+    pairs = [F.lit(x) for r in found for x in (r["size"], r["least"])]
+    return F.create_map(*pairs) if pairs else F.create_map().cast("map<int, double>")
