@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,6 +198,16 @@ def test_language_and_toxicity_on_held_out_texts(spark, sf_mid):
     assert len(scores) == 1 and 0 < scores[0].score < 0.7
 
 
+def test_rare_toxic_words_tell_in_large_tables(spark):
+    """A made-up insult in 1 of 100 toxic texts counts, and so does what it says beside a new word."""
+    texts = [(i, f"{made_up(i, 40, 300)} {'blarg ' if i % 200 == 1 else ''}{'zonk ' if i % 2 else ''}{made_up(-i, 9, 300)}", i % 2)
+             for i in range(1, 3001)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"), F.lit(True))
+    plain, rare = model.evidence(pa.array([made_up(7, 9, 300), made_up(7, 9, 300) + " unseen blarg"]))
+    assert rare > plain + 0.1
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(none).count() == near_duplicate_groups(none).count() == 0

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewatch.llm.text import LETTERS, Spans, sized_slices, word_hashes
+from tilewatch.llm.text import LETTERS, Spans, mixed, sized_slices, word_hashes
 from tilewatch.session import materialize, ship_package
 
 DISCOUNT = 0.75
@@ -22,12 +22,11 @@ START = np.array([0x5851F42D4C957F2D, 0x14057B7EF767814F], np.uint64)
 
 @dataclass
 class Expressions:
-    """The words of many texts and the pairs they end, as hashes, each with the hash of what is before it."""
+    """The words of many texts and the pairs they end, as hashes, and the hash of what is before each pair."""
 
     row: np.ndarray
     word: np.ndarray
     pair: np.ndarray
-    before_word: np.ndarray
     before_pair: np.ndarray
 
     @classmethod
@@ -36,7 +35,7 @@ class Expressions:
         row = np.repeat(np.arange(len(texts)), np.diff(bounds))
         words = np.insert(words, np.repeat(bounds[:-1], 2), np.tile(START, len(texts)))
         at = np.arange(len(row)) + 2 * row + 2
-        return cls(row, words[at], Spans(words).hashes(at - 1, 2), words[at - 1], words[at - 2])
+        return cls(row, words[at], Spans(words).hashes(at - 1, 2), words[at - 2])
 
 
 @dataclass
@@ -71,64 +70,87 @@ def _lookup(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarr
     return np.where(keys[at] == asked, values[at], np.nan)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample: int = 10_000, rare: float = 0.02,
-                 expressions: int = 1 << 18) -> ToxicityModel:
-    """Learn from ``text`` and the ``toxic`` label of the documents that ``learnable`` admits.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample: int = 10_000) -> ToxicityModel:
+    """Learn from ``text`` and the ``toxic`` label of all documents that ``learnable`` admits.
 
-    At most ``sample`` documents of each class are used, as many of one as of the other, the first by
-    a hash of ``doc_id``; a fifth of them sets the scale of the scores. As in every lower order of a
-    Kneser-Ney model, an expression counts once for each distinct word before it, so copies of a
-    text add nothing. Both classes back off to their shared counts. Expressions that occur less than
-    ``rare`` times for each document of a class, or less than three times, and those beyond the
-    ``expressions`` most frequent words and pairs, are left to these alone and tell nothing. Conflicting labels of a document count as toxic.
+    As in every lower order of a Kneser-Ney model, an expression counts once for each distinct word
+    before it, so copies of a text add nothing. What the discount takes from the counts of a pair is
+    dealt to the classes as its last word is, and that of a word as all words are. An expression tells
+    more than what it backs off to as far as that exceeds the standard error of its own counts,
+    so a rare one needs a clearer difference, however large the table is.
+
+    A fifth of the documents, at most ``sample`` of each class and as many of one as of the other, only
+    sets the scale of the scores. Conflicting labels of a document count as toxic.
     """
     ship_package(docs.sparkSession)
+    draw = F.xxhash64("doc_id", F.lit("sample"))
     marked = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & learnable)
               .groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic")))
-    counts = {r["toxic"]: r["n"] for r in marked.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    fifth = marked.where(F.pmod(draw, F.lit(5)) == 0)
+    counts = {r["toxic"]: r["n"] for r in fifth.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     each = min(sample, counts.get(0, 0), counts.get(1, 0))
-    draw = F.xxhash64("doc_id", F.lit("sample"))
-    drawn = [marked.where(F.col("toxic") == c).orderBy(draw, "doc_id").limit(each) for c in (0, 1)]
+    drawn = [fifth.where(F.col("toxic") == c).orderBy(draw, "doc_id").limit(each) for c in (0, 1)]
     # at most twice ``sample`` small rows
-    drawn = F.broadcast(drawn[0].union(drawn[1]).withColumn("tried", F.pmod(draw, F.lit(5)) == 0))
-    texts = materialize(docs.select(F.col("doc_id").cast("bigint"), "text").join(drawn, "doc_id"), "toxicity-sample")
+    drawn = F.broadcast(drawn[0].union(drawn[1]))
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
 
     def read(batches):
-        for batch in sized_slices(batches, "text", 1 << 20):
+        for batch in sized_slices(batches, "text"):
             found = Expressions.of(batch.column("text"))
-            toxic = pa.array(batch.column("toxic").to_numpy()[found.row])
-            for order, key, before in ((1, found.word, found.before_word), (2, found.pair, found.before_pair)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(key), order, np.int32)), pa.array(key.view(np.int64)),
-                     pa.array(before.view(np.int64)), toxic], ["order", "key", "before", "toxic"])
-
-    seen = texts.where("not tried").select("text", "toxic").mapInArrow(
-        read, "order int, key bigint, before bigint, toxic int").distinct()
-    totals = materialize(seen.groupBy("order", "key").agg(
-        F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o")), "expressions")
-
-    def ratios(order: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = totals.where(F.col("order") == order)
-        kinds = [F.coalesce(F.sum(x), F.lit(0)) for x in ("t", "o", (F.col("t") > 0).cast("int"), (F.col("o") > 0).cast("int"))]
-        whole = np.maximum(rows.agg(*kinds).first(), 1)
-        count = F.col("t") + F.col("o")
-        known = rows.where(count >= max(3, rare * each)).orderBy(F.desc(count), "key").limit(expressions).toPandas()
-        found = known[["t", "o"]].to_numpy(float)
-        shared = found.sum(axis=1, keepdims=True) / whole[:2].sum()
-        chances = (np.maximum(found - DISCOUNT, 0) + DISCOUNT * whole[2:] * shared) / whole[:2]
-        ratio = np.log(chances[:, 0] / chances[:, 1])
-        ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - CHANCE, 0)
-        keys = known["key"].to_numpy(np.int64).view(np.uint64)
-        return np.sort(keys), ratio[np.argsort(keys)]
-
-    model = ToxicityModel(ratios(1), ratios(2))
+            toxic = batch.column("toxic").to_numpy()[found.row].astype(np.uint64)
+            # the class is the lowest bit; 31 bits tell apart the words before one pair
+            before = (mixed(found.before_pair) >> np.uint64(33) << np.uint64(1) | toxic).astype(np.uint32)
+            first = np.unique(mixed(found.pair + mixed(before.astype(np.uint64))), return_index=True)[1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.pair[first].view(np.int64)), pa.array(found.word[first].view(np.int64)),
+                 pa.array(before[first].view(np.int32))], ["key", "word", "before"])
+
+    taught = marked.join(drawn.select("doc_id"), "doc_id", "left_anti").hint("shuffle_hash")
+    seen = texts.join(taught, "doc_id").select("text", "toxic").mapInArrow(read, "key bigint, word bigint, before int")
+    toxic = F.col("before").bitwiseAND(1)
+    # dealt by pair, so that the distinct rows need no second shuffle to be counted
+    pairs = materialize(seen.repartition("key", "word").distinct().groupBy("key", "word").agg(
+        F.sum(toxic).alias("t"), F.sum(1 - toxic).alias("o")), "pairs")
+    words = materialize(pairs.groupBy("word").agg(*[F.sum((F.col(x) > 0).cast("int")).alias(x) for x in "to"]), "words")
+    sums = [(order, *rows.agg(F.coalesce(F.sum("t"), F.lit(0)), F.coalesce(F.sum("o"), F.lit(0))).first())
+            for order, rows in ((1, words), (2, pairs))]
+    # the log-odds of a toxic context, for words and for pairs
+    odds = {order: float(np.log(max(t, 1) / max(o, 1))) for order, t, o in sums}
+
+    def ratio(order: int, backoff: Column) -> Column:
+        prior = 1 / (1 + F.exp(-(backoff + odds[order])))
+        dealt = DISCOUNT * ((F.col("t") > 0).cast("int") + (F.col("o") > 0).cast("int"))
+        toxic, ordinary = (F.greatest(F.col(x) - DISCOUNT, F.lit(0.0)) + dealt * share for x, share in (("t", prior), ("o", 1 - prior)))
+        own = F.log(toxic / ordinary) - odds[order] - backoff
+        return backoff + beyond(own, F.sqrt(1 / toxic + 1 / ordinary))
+
+    def beyond(value: Column, least: Column) -> Column:
+        return F.signum(value) * F.greatest(F.abs(value) - least, F.lit(0.0))
+
+    def evidence(ratio: str) -> Column:
+        return beyond(F.col(ratio), F.lit(CHANCE))
+
+    words = words.select("word", ratio(1, F.lit(0.0)).alias("word_ratio"))
+    pairs = pairs.join(words, "word").withColumn("ratio", ratio(2, F.col("word_ratio")))
+
+    def table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = rows.toPandas()
+        keys = found["key"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        return keys[order], found["value"].to_numpy(float)[order]
+
+    # a pair that tells what its last word tells is found by that word
+    model = ToxicityModel(
+        table(words.select(F.col("word").alias("key"), evidence("word_ratio").alias("value")).where("value != 0")),
+        table(pairs.select("key", evidence("ratio").alias("value"), evidence("word_ratio").alias("else"))
+              .where("value != else").select("key", "value")))
 
     def weigh(batches):
         for batch in sized_slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([pa.array(model.evidence(batch.column("text"))), batch.column("toxic")],
                                              ["x", "toxic"])
 
-    tried = texts.where("tried").select("text", "toxic").mapInArrow(weigh, "x double, toxic int").toPandas()
+    tried = texts.join(drawn, "doc_id").select("text", "toxic").mapInArrow(weigh, "x double, toxic int").toPandas()
     model.slope, model.offset = _logistic(tried["x"].to_numpy(float), tried["toxic"].to_numpy(float))
     return model
 
