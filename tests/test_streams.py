@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import time
 
 import pyarrow.parquet as pq
@@ -182,3 +184,17 @@ def test_saturation_counts_keep_the_first_arrival(spark, tmp_path, parts):
     assert sorted((r.seq_id, r.print_id, r.tile_id, r.layer, r.saturated) for r in got) == [
         (7, "A", 0, 0, 16), (8, "A", 1, 0, 0)]
     assert [bool(r.reason) for r in spark.read.parquet(paths.sink("quarantine")).collect()] == [True]
+
+
+def test_console_lines_are_printed_by_the_tasks(clean_dir, tmp_path):
+    code = ("import sys; from tilewatch.session import build_session; from tilewatch.plans import streams\n"
+            "spark = build_session('local[2]', conf={'spark.checkpoint.dir': sys.argv[2]})\n"
+            "lines = [r.line for r in streams.write_console(spark, sys.argv[1]).collect()]\n"
+            "open(sys.argv[3], 'w').write('\\n'.join(lines))")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    run = subprocess.run([sys.executable, "-c", code, clean_dir, str(tmp_path / "ckpt"), str(tmp_path / "lines")], cwd=root,
+                         stdout=subprocess.PIPE, stderr=subprocess.STDOUT, text=True, timeout=300)
+    assert run.returncode == 0, run.stdout[-2000:]
+    want = (tmp_path / "lines").read_text().splitlines()
+    printed = run.stdout.splitlines()
+    assert want and all(printed.count(line) == 1 for line in want)

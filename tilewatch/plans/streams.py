@@ -114,14 +114,17 @@ def stream_resequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_console(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print Q3 report lines to the console as the monitor produces them; returns those lines."""
+    """Print Q3 report lines as the monitor produces them; returns those lines.
+
+    The tasks print, each on the console of its executor, so no batch has to fit on the driver.
+    """
     from tilewatch.functions.lines import report_line
     windows = stateful_windows(decode_tiles(message_stream(spark, data_dir)))
     _, reports = sm.reports_of(windows)
     paths = monitor_paths(spark, "console")
     with sm.state_partitions(spark):
-        query = (reports.select(report_line().alias("line")).writeStream.format("console")
-                 .option("truncate", "false").option("numRows", 2**31 - 2)
+        query = (reports.select(report_line().alias("line")).writeStream
+                 .foreach(lambda row: print(row.line, flush=True))
                  .option("checkpointLocation", paths.checkpoint("console")).trigger(availableNow=True).start())
         query.awaitTermination()
     return batch_monitor.report_lines(spark, data_dir)
