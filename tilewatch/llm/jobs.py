@@ -12,6 +12,7 @@ from tilewatch.llm.lines import remove_repeated_lines
 from tilewatch.llm.neighbours import nearest
 from tilewatch.llm.packing import pack_documents
 from tilewatch.llm.passages import remove_repeated_passages
+from tilewatch.llm.personal import CERTAIN, find_personal_data
 from tilewatch.llm.sharding import shard_of, with_slots
 from tilewatch.llm.token_files import read_token_files, write_token_files
 from tilewatch.llm.tokens import tokenizer_file
@@ -92,3 +93,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in ``documents``: how many spans of each certain kind, their digest, and all spans as text."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+
+    def written(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in CERTAIN]
+    return found.select("doc_id", *counts, F.sha2(written(of(*CERTAIN)).cast("binary"), 256).alias("base_sha256"),
+                        written("spans").alias("spans"))
