@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tilewatch.functions.msgpack import packb
 from tilewatch.plans import delivery, monitor, streams, tiles
+from tilewatch.sources.tables import table_path
 from tilewatch.streaming import monitor as sm
 from tilewatch.streaming.resequence import stream_resequence
 from tilewatch.streaming.sources import feed_stream, message_stream
@@ -59,7 +60,7 @@ def test_monitor_matches_batch_for_any_split(spark, clean_dir, tmp_path, parts):
     source = str(tmp_path / "source")
     split_table(os.path.join(clean_dir, "tile_messages.parquet"), source, parts, "msg_offset")
     paths = sm.MonitorPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    sm.run_monitor(message_stream(spark, source, glob=None, max_files_per_trigger=1), paths, "box")
+    sm.run_monitor(message_stream(spark, source, max_files_per_trigger=1), paths, "box")
     reports = sm.read_sink(spark, paths, "reports").select("seq_id", F.to_json("centroids").alias("c"))
     want = monitor.tile_reports(spark, clean_dir).select("seq_id", F.to_json("centroids").alias("c"))
     assert same(reports, want)
@@ -76,9 +77,9 @@ def test_restart_resumes_without_repeats(spark, clean_dir, tmp_path):
     pq.write_table(table.slice(0, 17), os.path.join(source, "a.parquet"))
     os.utime(os.path.join(source, "a.parquet"), (time.time() - 60, time.time() - 60))
     paths = sm.MonitorPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    sm.run_monitor(message_stream(spark, source, glob=None), paths, "box")
+    sm.run_monitor(message_stream(spark, source), paths, "box")
     pq.write_table(table.slice(17), os.path.join(source, "b.parquet"))
-    sm.run_monitor(message_stream(spark, source, glob=None), paths, "box")
+    sm.run_monitor(message_stream(spark, source), paths, "box")
     delivered = sm.delivered_reports(spark, paths)
     assert delivered.filter("deliveries != 1").count() == 0
     assert delivered.count() == monitor.tile_reports(spark, clean_dir).count()
@@ -98,7 +99,7 @@ def test_late_tiles_match_stream(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     batch = streams.late_tiles(spark, folder).select("msg_offset", "batch_id", "latest_batch_id")
     paths = streams.monitor_paths(spark, "late-check")
-    sm.start_window_query(message_stream(spark, folder), paths).awaitTermination()
+    sm.start_window_query(message_stream(spark, table_path(folder, "tile_messages")), paths).awaitTermination()
     stream = sm.read_sink(spark, paths, "late").select("msg_offset", F.col("seq_id").alias("batch_id"),
                                                        "latest_batch_id")
     assert same(batch, stream)
@@ -109,7 +110,7 @@ def test_resequence_stream_matches_batch(spark, data_root, tmp_path, parts):
     folder = os.path.join(data_root, "sf0.01")
     source = str(tmp_path / "feed")
     split_table(os.path.join(folder, "result_feed.parquet"), source, parts, "feed_id")
-    query = (stream_resequence(feed_stream(spark, source, glob=None, max_files_per_trigger=1)).writeStream
+    query = (stream_resequence(feed_stream(spark, source, max_files_per_trigger=1)).writeStream
              .format("parquet").option("path", str(tmp_path / "out"))
              .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -122,7 +123,7 @@ def test_monitor_publishes_each_line(spark, clean_dir, tmp_path):
     source = str(tmp_path / "source")
     split_table(os.path.join(clean_dir, "tile_messages.parquet"), source, 3, "msg_offset")
     paths = sm.MonitorPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    sm.run_monitor(message_stream(spark, source, glob=None, max_files_per_trigger=1), paths, "box",
+    sm.run_monitor(message_stream(spark, source, max_files_per_trigger=1), paths, "box",
                    publisher=FileClientFactory(str(tmp_path / "published")))
     got = spark.read.schema("channel string, line string").json(str(tmp_path / "published")).distinct()
     counts = {r.channel: r["count"] for r in got.groupBy("channel").count().collect()}
@@ -133,7 +134,7 @@ def test_idle_timeout_keeps_results(spark, clean_dir, tmp_path):
     source = str(tmp_path / "source")
     split_table(os.path.join(clean_dir, "tile_messages.parquet"), source, 2, "msg_offset")
     paths = sm.MonitorPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    query = sm.start_window_query(message_stream(spark, source, glob=None, max_files_per_trigger=1), paths,
+    query = sm.start_window_query(message_stream(spark, source, max_files_per_trigger=1), paths,
                                   trigger="1 second", idle_timeout=3600)
     # with a timeout, every trigger runs a state clean-up batch, so poll until all input is in
     total = spark.read.parquet(os.path.join(clean_dir, "tile_messages.parquet")).count()
@@ -159,7 +160,7 @@ def test_large_ids_beside_a_bad_message_and_a_late_tile(spark, tmp_path):
     late = tile_value(5, "A", 0, 9, flat(9, 9))
     write_messages(str(tmp_path), [good[0], bad, *good[1:], late, good[3]])
     paths = sm.MonitorPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    sm.run_monitor(message_stream(spark, str(tmp_path)), paths, "boxsum", masked=True)
+    sm.run_monitor(message_stream(spark, table_path(str(tmp_path), "tile_messages")), paths, "boxsum", masked=True)
     windows = sm.read_sink(spark, paths, "windows").collect()
     assert sorted(r.seq_id for r in windows) == [first + 2, first + 3]
     counts = sm.read_sink(spark, paths, "saturation").collect()
@@ -177,7 +178,7 @@ def test_saturation_counts_keep_the_first_arrival(spark, tmp_path, parts):
     source = str(tmp_path / "source")
     split_table(str(tmp_path / "tile_messages.parquet"), source, parts, "msg_offset")
     paths = sm.MonitorPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    messages = message_stream(spark, source, glob=None, max_files_per_trigger=1)
+    messages = message_stream(spark, source, max_files_per_trigger=1)
     sm.start_saturation_query(messages, paths).awaitTermination()
     sm.start_quarantine_query(messages, paths).awaitTermination()
     got = sm.read_sink(spark, paths, "saturation").collect()

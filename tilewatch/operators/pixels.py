@@ -6,6 +6,9 @@ they need no shuffle and no Python.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,16 @@ LOW = 5000  # values below this are empty (masked to 0)
 JAVA_SATURATION = 60000  # threshold used by the Java monitor
 
 
+#: Where the ranges of values begin that the thresholds above tell apart.
+BOUNDS = (0, LOW, LOW + 1, JAVA_SATURATION + 1, SATURATION, SATURATION + 1)
+
+
+def count_in(low: int, end: int | None = None, bounds: tuple[int, ...] = BOUNDS) -> Column:
+    """Pixels with ``low <= v < end`` from the column ``ranges``; both must be among its ``bounds``."""
+    wanted = range(bounds.index(low), bounds.index(end) if end is not None else len(bounds))
+    return reduce(add, [F.col("ranges")[i]["count"] for i in wanted]).cast("int")
+
+
 def count_above(pixels: Column, threshold: int) -> Column:
     """Number of array values strictly greater than ``threshold``."""
     return F.size(F.filter(pixels, lambda v: v > F.lit(threshold))).cast("int")

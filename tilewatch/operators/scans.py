@@ -31,13 +31,23 @@ def running_sum(df: DataFrame, keys, order_col: str, value_col: str, out_col: st
                     lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), True)
 
 
-def _running(df, keys, order_col, value_col, out_col, chunk, agg, combine, inclusive) -> DataFrame:
+def last_known(df: DataFrame, keys, order_col: str, value_col: str, out_col: str, chunk: int = CHUNK) -> DataFrame:
+    """Add ``out_col`` = the latest value of ``value_col`` before this row that isn't null; null if there is none."""
+    def last(column):
+        return F.last(column, ignorenulls=True)
+
+    return _running(df, keys, order_col, value_col, out_col, chunk, last, lambda a, b: F.coalesce(b, a), False,
+                    total=F.max_by(value_col, F.when(F.col(value_col).isNotNull(), F.col(order_col))))
+
+
+def _running(df, keys, order_col, value_col, out_col, chunk, agg, combine, inclusive, total=None) -> DataFrame:
     keys = list(keys)
     with_chunk = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)))
     upto = 0 if inclusive else -1
     inside = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upto)
     scanned = with_chunk.withColumn("_local", agg(value_col).over(inside))
-    per_chunk = with_chunk.groupBy(*keys, "_chunk").agg(agg(value_col).alias("_chunk_total"))
+    per_chunk = with_chunk.groupBy(*keys, "_chunk").agg(
+        (agg(value_col) if total is None else total).alias("_chunk_total"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_chunk.select(*keys, "_chunk", agg("_chunk_total").over(before).alias("_carry"))
     # one row per non-empty chunk; it grows with the data, so it is shuffled, not broadcast

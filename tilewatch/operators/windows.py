@@ -81,8 +81,9 @@ def _window_columns(members: Column) -> list[Column]:
 
 
 def tile_ids(tiles: DataFrame, threshold: int = 65000) -> DataFrame:
-    """The raster-free columns windows need, with the tile's saturated count."""
-    return (count_saturated(tiles, threshold)
+    """The raster-free columns windows need, with the tile's saturated count unless it is there already."""
+    counted = tiles if "saturated" in tiles.columns else count_saturated(tiles, threshold)
+    return (counted
             .select("batch_id", "print_id", "tile_id", "layer", "height", "width", "saturated"))
 
 

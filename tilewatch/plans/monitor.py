@@ -23,7 +23,7 @@ from tilewatch.operators.profiles import BOX, BOXSUM, DIAMOND, Profile
 from tilewatch.operators.sliding import sliding_outlier_sets
 from tilewatch.operators.tracks import defect_tracks as tracks_of
 from tilewatch.operators.windows import layer_windows, prints_of, window_sizes
-from tilewatch.plans.tiles import accepted_tiles
+from tilewatch.plans.tiles import accepted_tiles, last_of_first, tile_facts
 from tilewatch.session import materialize
 
 WINDOW_COLUMNS = ["seq_id", "print_id", "tile_id", "layers", "batch_ids", "saturated", "same_size"]
@@ -34,10 +34,15 @@ def _tiles_and_windows(spark, data_dir, keys=("print_id", "tile_id"), warmup="dr
                        limit: int | None = None):
     tiles = accepted_tiles(spark, data_dir, materialize=True)
     if limit is not None:
-        tiles = tiles.orderBy("batch_id").limit(limit)
+        tiles = tiles.filter(F.col("batch_id") <= last_of_first(tiles, "batch_id", limit))
     return tiles, layer_windows(tiles, keys=keys, warmup=warmup, threshold=threshold)
 
 
+def _windows(spark, data_dir, **options):
+    """Windows alone, formed without moving any raster."""
+    return layer_windows(tile_facts(spark, data_dir), **options)
+
+
 def _sets(spark, data_dir, profile: Profile = BOX, threshold=THRESHOLD, keys=("print_id", "tile_id"),
           saturation=65000, limit: int | None = None):
     tiles, windows = _tiles_and_windows(spark, data_dir, keys=keys, threshold=saturation, limit=limit)
@@ -48,18 +53,18 @@ def _sets(spark, data_dir, profile: Profile = BOX, threshold=THRESHOLD, keys=("p
 
 def windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full 3-tile windows per print and tile position."""
-    return _tiles_and_windows(spark, data_dir)[1].select(*WINDOW_COLUMNS)
+    return _windows(spark, data_dir).select(*WINDOW_COLUMNS)
 
 
 def windows_emit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tile gets a window; a key's first two tiles get shorter ones."""
-    w = _tiles_and_windows(spark, data_dir, warmup="emit")[1]
+    w = _windows(spark, data_dir, warmup="emit")
     return w.select("seq_id", "print_id", "tile_id", "layers", "batch_ids", "saturated", "full", "same_size")
 
 
 def windows_tile_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows keyed by tile position alone, so one window may mix prints."""
-    w = _tiles_and_windows(spark, data_dir, keys=("tile_id",))[1]
+    w = _windows(spark, data_dir, keys=("tile_id",))
     return w.select("seq_id", "print_id", "tile_id", "layers", "batch_ids",
                     prints_of(F.col("members")).alias("prints"),
                     (F.size(prints_of(F.col("members"))) > 1).alias("mixed"))
@@ -67,7 +72,7 @@ def windows_tile_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full windows whose three rasters differ in size."""
-    w = _tiles_and_windows(spark, data_dir)[1].filter(~F.col("same_size"))
+    w = _windows(spark, data_dir).filter(~F.col("same_size"))
     return window_sizes(w)
 
 

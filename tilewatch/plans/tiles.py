@@ -14,7 +14,8 @@ from tilewatch.operators.ingest import TILE_COLUMNS, accept_tiles, drop_redelive
 from tilewatch.operators.windows import layer_gaps as gaps_of
 from tilewatch.session import materialize as write_and_read
 from tilewatch.session import stable_run_dir
-from tilewatch.sources.decode import decode_messages, decode_rasters, decode_tiles, split_errors
+from tilewatch.sources.decode import (decode_messages, decode_rasters, decode_tiles, decode_value_ranges,
+                                      split_errors)
 from tilewatch.sources.tables import read_messages
 
 TILES_PER_LAYER = 16
@@ -34,6 +35,19 @@ def accepted_tiles(spark: SparkSession, data_dir: str, materialize: bool = False
     return tiles
 
 
+def accepted_ranges(spark: SparkSession, data_dir: str, bounds: tuple[int, ...] = px.BOUNDS) -> DataFrame:
+    """Accepted tiles with the ``ranges`` of their values, counted while decoding, in place of their pixels."""
+    good, _ = split_errors(decode_value_ranges(read_messages(spark, data_dir), bounds))
+    return drop_redeliveries(good)
+
+
+def tile_facts(spark: SparkSession, data_dir: str, threshold: int = px.SATURATION) -> DataFrame:
+    """Ids, size and saturated count of every accepted tile."""
+    tiles = accepted_ranges(spark, data_dir, (0, threshold + 1))
+    return tiles.select("batch_id", "msg_offset", "print_id", "tile_id", "layer", "height", "width",
+                        F.col("ranges")[1]["count"].cast("int").alias("saturated"))
+
+
 def decode_tile_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five message fields of every well-formed message; ``tif`` is not decoded."""
     good, _ = split_errors(decode_messages(read_messages(spark, data_dir)))
@@ -84,8 +98,8 @@ def tile_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_saturated(spark: SparkSession, data_dir: str, threshold: int = px.SATURATION) -> DataFrame:
     """Q1: saturated pixels per accepted tile, zero counts included."""
-    tiles = px.count_saturated(accepted_tiles(spark, data_dir), threshold)
-    return tiles.select(F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "layer", "saturated")
+    return tile_facts(spark, data_dir, threshold).select(F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "layer",
+                                                         "saturated")
 
 
 def mask_range(spark: SparkSession, data_dir: str, low: int = px.LOW, high: int = px.SATURATION) -> DataFrame:
@@ -97,15 +111,17 @@ def mask_range(spark: SparkSession, data_dir: str, low: int = px.LOW, high: int
 
 def valid_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tile, the pixels strictly inside the valid range (possible diamond centres) and the rest."""
-    tiles = px.valid_centres(accepted_tiles(spark, data_dir))
-    return tiles.select(F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "valid", "invalid")
+    valid = px.count_in(px.LOW + 1, px.SATURATION)
+    return accepted_ranges(spark, data_dir).select(
+        F.col("batch_id").alias("seq_id"), "print_id", "tile_id", valid.alias("valid"), (px.count_in(0) - valid).alias("invalid"))
 
 
 def saturation_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tile, counts above 60000 and above 65000 and the band between them."""
-    tiles = px.saturation_by_threshold(accepted_tiles(spark, data_dir))
-    return tiles.select(F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "above_60000", "above_65000",
-                        "between")
+    between = px.count_in(px.JAVA_SATURATION + 1, px.SATURATION + 1)
+    return accepted_ranges(spark, data_dir).select(
+        F.col("batch_id").alias("seq_id"), "print_id", "tile_id", px.count_in(px.JAVA_SATURATION + 1).alias("above_60000"),
+        px.count_in(px.SATURATION + 1).alias("above_65000"), between.alias("between"))
 
 
 def saturation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,21 +151,28 @@ def hottest_tiles(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame
 
 def layer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layers missing inside each tile position's layer range."""
-    return gaps_of(accepted_tiles(spark, data_dir))
+    return gaps_of(tile_facts(spark, data_dir))
+
+
+def last_of_first(rows: DataFrame, column: str, n: int) -> int:
+    """The greatest ``column`` of the ``n`` rows in which it is smallest; -1 without any."""
+    last = rows.select(column).orderBy(column).limit(n).agg(F.max(column)).first()[0]
+    return -1 if last is None else last
 
 
 def first_tiles(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame:
     """The ``n`` accepted tiles with the smallest ``batch_id`` (a run's tile limit)."""
-    tiles = accepted_tiles(spark, data_dir)
-    return (tiles.orderBy("batch_id").limit(n)
-            .select("batch_id", "print_id", "tile_id", "layer", "height", "width", "pixels"))
+    messages = read_messages(spark, data_dir)
+    good, _ = split_errors(decode_tiles(messages))
+    return drop_redeliveries(good.filter(F.col("batch_id") <= last_of_first(tile_facts(spark, data_dir), "batch_id", n))).select(
+        "batch_id", "print_id", "tile_id", "layer", "height", "width", "pixels")
 
 
 def print_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per print: tiles, layer range, missing tiles, saturation, rejects and redeliveries."""
-    decoded = write_and_read(decode_tiles(read_messages(spark, data_dir)), "decoded")
+    decoded = write_and_read(decode_value_ranges(read_messages(spark, data_dir), px.BOUNDS), "decoded")
     good, rejected = split_errors(decoded)
-    tiles = px.count_saturated(drop_redeliveries(good))
+    tiles = drop_redeliveries(good).withColumn("saturated", px.count_in(px.SATURATION + 1))
     per_print = tiles.groupBy("print_id").agg(
         F.count(F.lit(1)).alias("tiles"),
         F.min("layer").alias("min_layer"),
@@ -185,3 +208,20 @@ def saturation_runs(spark: SparkSession, data_dir: str, threshold: int = px.SATU
             .agg(F.min("layer").alias("first_layer"), F.max("layer").alias("last_layer"),
                  F.count(F.lit(1)).alias("layers"), F.sum("saturated").cast("long").alias("saturated"))
             .drop("_island"))
+
+
+def layer_temperatures(spark: SparkSession, data_dir: str, low: int = px.LOW, high: int = px.SATURATION) -> DataFrame:
+    """How hot each layer of a print is: pixels from ``low`` to ``high``, their mean, least and greatest value.
+
+    Values outside the range aren't measured, so they are left out. ``drift`` is the change of the mean
+    since the nearest lower layer of the print that has one. A layer without measured pixels has nulls.
+    """
+    from tilewatch.operators.scans import last_known
+    measured = F.col("ranges")[1]
+    layers = accepted_ranges(spark, data_dir, (0, low, high + 1)).groupBy("print_id", "layer").agg(
+        F.sum(measured["count"]).alias("pixels"), F.sum(measured["sum"]).alias("_sum"),
+        F.min(measured["least"]).alias("min"), F.max(measured["greatest"]).alias("max"))
+    layers = layers.withColumn("mean", F.when(F.col("pixels") > 0, F.col("_sum") / F.col("pixels")))
+    before = last_known(layers, ["print_id"], "layer", "mean", "_before")
+    return before.select("print_id", "layer", "pixels", "mean", "min", "max",
+                         (F.col("mean") - F.col("_before")).alias("drift"))

@@ -33,6 +33,9 @@ RASTER_FIELDS = [
     T.StructField("width", T.IntegerType()),
     T.StructField("pixels", T.ArrayType(T.IntegerType())),
 ]
+RANGES = T.ArrayType(T.StructType([
+    T.StructField("count", T.LongType()), T.StructField("sum", T.LongType()), T.StructField("least", T.IntegerType()),
+    T.StructField("greatest", T.IntegerType())]))
 ERROR_FIELD = T.StructField("error", T.StringType())
 
 
@@ -102,14 +105,41 @@ def pixel_list_array(rasters) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()), mask=mask)
 
 
-def _decode_batches(batches, decode_raster: bool, keep_tif: bool):
+def _pixel_columns(rasters) -> list[pa.Array]:
+    return [pixel_list_array(rasters)]
+
+
+def _packed_columns(rasters) -> list[pa.Array]:
+    return [pa.array([None if r is None else r.astype("<u2").tobytes() for r in rasters], pa.binary())]
+
+
+def _range_columns(bounds: tuple[int, ...]):
+    """Count, sum, least and greatest of the values from each bound up to the next."""
+    def columns(rasters) -> list[pa.Array]:
+        rows = []
+        for raster in rasters:
+            if raster is None:
+                rows.append(None)
+                continue
+            values = np.sort(raster.astype(np.uint16), axis=None)
+            at = np.r_[np.searchsorted(values, bounds), len(values)]
+            sums = np.r_[0, np.cumsum(values, dtype=np.int64)]
+            rows.append([{"count": int(e - s), "sum": int(sums[e] - sums[s]), "least": int(values[s]) if e > s else None,
+                          "greatest": int(values[e - 1]) if e > s else None} for s, e in zip(at[:-1], at[1:])])
+        return [pa.array(rows, pa.list_(pa.struct([("count", pa.int64()), ("sum", pa.int64()), ("least", pa.int32()),
+                                                   ("greatest", pa.int32())])))]
+
+    return columns
+
+
+def _decode_batches(batches, raster_columns, schema: T.StructType):
+    """Decode messages; ``raster_columns`` makes the columns after height and width, or ``tif`` stays if it is None."""
     for batch in batches:
-        values = batch.column("value").to_pylist()
-        ids, tifs, errors, heights, widths, rasters = [], [], [], [], [], []
-        for value in values:
+        ids, tifs, errors, sizes, rasters = [], [], [], [], []
+        for value in batch.column("value").to_pylist():
             row_ids, tif, error = unpack_tile_message(value)
             h = w = raster = None
-            if error is None and decode_raster:
+            if error is None and raster_columns:
                 try:
                     h, w, raster = read_tiff(tif)
                 except TiffError as exc:
@@ -117,31 +147,27 @@ def _decode_batches(batches, decode_raster: bool, keep_tif: bool):
             ids.append(row_ids)
             tifs.append(tif)
             errors.append(error)
-            heights.append(h)
-            widths.append(w)
+            sizes.append((h, w))
             rasters.append(raster)
-        cols = [batch.column("msg_offset"), batch.column("received_at")] + _ids_arrays(ids)
-        names = ["msg_offset", "received_at", "batch_id", "print_id", "tile_id", "layer"]
-        if keep_tif:
-            cols.append(pa.array(tifs, pa.binary()))
-            names.append("tif")
-        if decode_raster:
-            cols += [pa.array(heights, pa.int32()), pa.array(widths, pa.int32()), pixel_list_array(rasters)]
-            names += ["height", "width", "pixels"]
-        cols.append(pa.array(errors, pa.string()))
-        names.append("error")
-        yield pa.RecordBatch.from_arrays(cols, names=names)
-
-
-def _schema(keep_tif: bool, decode_raster: bool) -> T.StructType:
-    fields = [T.StructField("msg_offset", T.LongType()), T.StructField("received_at", T.TimestampType())]
-    fields += ID_FIELDS
-    if keep_tif:
-        fields.append(T.StructField("tif", T.BinaryType()))
-    if decode_raster:
-        fields += RASTER_FIELDS
-    fields.append(ERROR_FIELD)
-    return T.StructType(fields)
+        if raster_columns:
+            image = [pa.array([size[i] for size in sizes], pa.int32()) for i in (0, 1)] + raster_columns(rasters)
+        else:
+            image = [pa.array(tifs, pa.binary())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("msg_offset"), batch.column("received_at"), *_ids_arrays(ids), *image,
+             pa.array(errors, pa.string())], names=schema.fieldNames())
+
+
+def _schema(*image: T.StructField) -> T.StructType:
+    return T.StructType([T.StructField("msg_offset", T.LongType()), T.StructField("received_at", T.TimestampType()),
+                         *ID_FIELDS, *image, ERROR_FIELD])
+
+
+def _decoded(messages: DataFrame, raster_columns, *image: T.StructField) -> DataFrame:
+    ship_package(messages.sparkSession)
+    schema = _schema(*image)
+    return spread(messages.select("msg_offset", "received_at", "value")).mapInArrow(
+        lambda batches: _decode_batches(batches, raster_columns, schema), schema)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -165,16 +191,27 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Input columns: ``msg_offset, received_at, value``. Every input row gives one
     output row; bad ones carry an ``error`` reason.
     """
-    ship_package(messages.sparkSession)
-    src = spread(messages.select("msg_offset", "received_at", "value"))
-    return src.mapInArrow(lambda it: _decode_batches(it, False, True), _schema(True, False))
+    return _decoded(messages, None, T.StructField("tif", T.BinaryType()))
 
 
 def decode_tiles(messages: DataFrame) -> DataFrame:
     """Unpack messages and decode their TIFFs in one pass (no ``tif`` column kept)."""
-    ship_package(messages.sparkSession)
-    src = spread(messages.select("msg_offset", "received_at", "value"))
-    return src.mapInArrow(lambda it: _decode_batches(it, True, False), _schema(False, True))
+    return _decoded(messages, _pixel_columns, *RASTER_FIELDS)
+
+
+def decode_packed_tiles(messages: DataFrame) -> DataFrame:
+    """As :func:`decode_tiles`, with the pixels as little-endian 16-bit bytes in ``raster``."""
+    return _decoded(messages, _packed_columns, *RASTER_FIELDS[:2], T.StructField("raster", T.BinaryType()))
+
+
+def decode_value_ranges(messages: DataFrame, bounds: tuple[int, ...]) -> DataFrame:
+    """As :func:`decode_tiles`, with ``ranges`` in place of the pixels.
+
+    ``ranges`` has the count, sum, least and greatest of a tile's values from each of the ascending
+    ``bounds`` up to the next. It answers any question about thresholds among the bounds, so no
+    pixel has to leave the task that decodes it.
+    """
+    return _decoded(messages, _range_columns(bounds), *RASTER_FIELDS[:2], T.StructField("ranges", RANGES))
 
 
 def _raster_batches(batches):
@@ -204,7 +241,7 @@ def decode_rasters(decoded: DataFrame) -> DataFrame:
     """Decode the ``tif`` column of :func:`decode_messages` output into height, width and pixels."""
     ship_package(decoded.sparkSession)
     src = decoded.select("msg_offset", "received_at", "batch_id", "print_id", "tile_id", "layer", "tif", "error")
-    return src.mapInArrow(_raster_batches, _schema(False, True))
+    return src.mapInArrow(_raster_batches, _schema(*RASTER_FIELDS))
 
 
 def split_errors(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,17 +1,9 @@
-"""The streaming monitor: tile messages in; saturation, rankings and defect reports out.
+"""The streaming monitor: tile messages in; saturation, rankings, defect reports and alerts out.
 
-Two streaming queries read the same source, each with its own checkpoint:
-
-* the saturation query decodes, drops late tiles, redeliveries included, and
-  writes Q1 rows, Q1 lines and, optionally, masked TIFFs per tile;
-* the window query decodes, keeps per-key window state
-  (:func:`tilewatch.streaming.windows.stateful_windows`) and, per micro-batch,
-  computes outliers, rankings and clusters row-wise and writes Q2 rows, Q3
-  reports and lines, late tiles and quarantined messages.
-
-Sinks are written in ``foreachBatch`` into one folder per micro-batch id with
-overwrite mode, so a replayed micro-batch replaces its own output and every row
-is delivered exactly once.
+One streaming query decodes every message once and keeps per-key window state
+(:func:`tilewatch.streaming.windows.stateful_windows`). Each micro-batch is then written to as many
+outputs as are asked for. An output is one folder per micro-batch id, written in overwrite mode, so
+a replayed micro-batch replaces its own output and every row is delivered exactly once.
 """
 
 from __future__ import annotations
@@ -26,13 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tilewatch.functions.lines import ranking_line, report_line, saturation_line
-from tilewatch.operators import clustering as cl
-from tilewatch.operators.deviation import THRESHOLD, wide_outlier_sets
-from tilewatch.operators.pixels import SATURATION, count_above
+from tilewatch.operators.deviation import THRESHOLD
+from tilewatch.operators.pixels import SATURATION, count_in
 from tilewatch.operators.profiles import BOX, PROFILES, Profile
 from tilewatch.operators.ranking import ranking_table
-from tilewatch.sources.decode import decode_tiles, split_errors
-from tilewatch.streaming.windows import KEYS, stateful_windows
+from tilewatch.sinks.clients import publish_lines
+from tilewatch.sinks.rasters import masked_tiffs
+from tilewatch.sources.decode import decode_packed_tiles, decode_value_ranges, split_errors
+from tilewatch.streaming.windows import KEYS, LATE, QUARANTINE, TILE, Judgement, stateful_windows
+
+REPORT_COLUMNS = ["seq_id", "print_id", "tile_id", "saturated", "centroids"]
+ALERT_AGE = 3
+#: What the monitor writes by default. It can also write ``alerts``, ``layer_parts`` and ``masked`` images.
+OUTPUTS = ("saturation", "windows", "rankings", "reports", "late", "quarantine")
+#: Text lines written beside an output, and the channel on which they are published.
+LINES = {"saturation": ("saturation_lines", saturation_line, "saturated-pixels"),
+         "rankings": ("ranking_lines", ranking_line, "saturated-rank"),
+         "reports": ("report_lines", report_line, "centroids")}
 
 
 @dataclass(frozen=True)
@@ -53,77 +55,75 @@ def raster_pixels(rasters: pd.Series) -> pd.Series:
     return rasters.map(lambda raster: np.frombuffer(raster, "<u2").astype(np.int32))
 
 
-def _write_epoch(df: DataFrame, path: str, epoch_id: int, fmt: str = "parquet") -> None:
-    target = f"{path}/epoch={epoch_id}"
-    writer = df.write.mode("overwrite")
-    if fmt == "text":
-        writer.text(target)
-    else:
-        writer.parquet(target)
+def write_epoch(df: DataFrame, path: str, epoch_id: int, fmt: str = "parquet") -> None:
+    df.write.mode("overwrite").format(fmt).save(f"{path}/epoch={epoch_id}")
 
 
-def reports_of(windows: DataFrame, profile: Profile = BOX, threshold: int = THRESHOLD,
-               min_samples: int = cl.MIN_SAMPLES) -> tuple[DataFrame, DataFrame]:
-    """(ranking rows, Q3 reports) for comparable full windows that carry their rasters."""
-    sets = wide_outlier_sets(windows.filter(F.col("kind") == "window"), profile, threshold)
-    clustered = cl.cluster_sets(sets, "outliers", cl.EPS, min_samples, profile.scan)
-    reports = clustered.select("seq_id", "print_id", "tile_id", "saturated", "centroids")
-    return ranking_table(sets), reports
+def _saturation(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("kind") == TILE).select("seq_id", "print_id", "tile_id", "layer", "saturated")
 
 
-def _publish(lines: DataFrame, channel: str, publisher) -> None:
-    if publisher is not None:
-        from tilewatch.sinks.clients import publish_lines
-        publish_lines(lines.select(F.lit(channel).alias("channel"), F.col("value").alias("line")), publisher)
+def _windows(rows: DataFrame) -> DataFrame:
+    return rows.filter("full").select("seq_id", "print_id", "tile_id", "layers", "batch_ids", "saturated", "same_size")
 
 
-def window_batch_writer(paths: MonitorPaths, profile: Profile, threshold: int, publisher=None):
-    """foreachBatch body of the window query; ``publisher`` is an optional client factory."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            windows = batch.filter(F.col("kind") == "window")
-            _write_epoch(windows.select("seq_id", "print_id", "tile_id", "layers", "batch_ids", "saturated",
-                                        "same_size"), paths.sink("windows"), epoch_id)
-            rankings, reports = reports_of(batch, profile, threshold)
-            reports = reports.persist()
-            _write_epoch(reports, paths.sink("reports"), epoch_id)
-            report_lines = reports.select(report_line().alias("value"))
-            _write_epoch(report_lines, paths.sink("report_lines"), epoch_id, "text")
-            _publish(report_lines, "centroids", publisher)
-            if profile.name != "boxsum":
-                rankings = rankings.persist()
-                _write_epoch(rankings, paths.sink("rankings"), epoch_id)
-                ranking_lines = rankings.select(ranking_line().alias("value"))
-                _write_epoch(ranking_lines, paths.sink("ranking_lines"), epoch_id, "text")
-                _publish(ranking_lines, "saturated-rank", publisher)
-                rankings.unpersist()
-            reports.unpersist()
-            _write_epoch(batch.filter(F.col("kind") == "late").select(
-                "msg_offset", "seq_id", "print_id", "tile_id", "layer", "latest_batch_id"),
-                paths.sink("late"), epoch_id)
-            _write_epoch(batch.filter(F.col("kind") == "quarantine").select(
-                "msg_offset", "received_at", "seq_id", "print_id", "tile_id", "layer", "reason"),
-                paths.sink("quarantine"), epoch_id)
-        finally:
-            batch.unpersist()
+def _rankings(rows: DataFrame) -> DataFrame:
+    return ranking_table(rows.filter("full and same_size"))
+
+
+def reports_of(rows: DataFrame, warmup: str = "drop") -> DataFrame:
+    """Defect reports of comparable full windows; with ``warmup="emit"``, of each key's first tiles too."""
+    return rows.filter("same_size and full" if warmup == "drop" else "same_size or not full").select(*REPORT_COLUMNS)
+
+
+def _alerts(rows: DataFrame) -> DataFrame:
+    """Defects that have lasted for exactly :data:`ALERT_AGE` reports."""
+    found = rows.select("seq_id", "print_id", "tile_id", "ages", F.posexplode("centroids").alias("cluster", "c"))
+    return found.filter(F.get("ages", F.col("cluster")) == ALERT_AGE).select(
+        "seq_id", "print_id", "tile_id", F.col("cluster").cast("int"), "c.x", "c.y", "c.count")
 
-    return write
 
+def _layer_parts(rows: DataFrame) -> DataFrame:
+    """What each accepted tile adds to its layer: saturated pixels, clusters and clustered points."""
+    points = F.aggregate("centroids", F.lit(0).cast("bigint"), lambda n, c: n + c["count"])
+    return rows.filter(F.col("kind") == TILE).select(
+        "print_id", "layer", "tile_id", "msg_offset", F.col("saturated").cast("bigint").alias("saturated"),
+        F.size("centroids").cast("bigint").alias("clusters"), points.alias("points"))
 
-def saturation_batch_writer(paths: MonitorPaths, masked: bool, publisher=None):
-    """foreachBatch body of the saturation query; ``publisher`` is an optional client factory."""
+
+def _late(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("kind") == LATE).select("msg_offset", "seq_id", "print_id", "tile_id", "layer", "latest_batch_id")
+
+
+def _quarantine(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("kind") == QUARANTINE).select(
+        "msg_offset", "received_at", "seq_id", "print_id", "tile_id", "layer", "reason")
+
+
+def _masked(rows: DataFrame) -> DataFrame:
+    return masked_tiffs(rows.filter(F.col("kind") == TILE).select(
+        F.col("seq_id").alias("batch_id"), "print_id", "tile_id", "layer", "height", "width",
+        raster_pixels("raster").alias("pixels")))
+
+
+_TABLES = {"saturation": _saturation, "windows": _windows, "rankings": _rankings, "alerts": _alerts, "late": _late,
+           "layer_parts": _layer_parts, "quarantine": _quarantine, "masked": _masked}
+
+
+def _batch_writer(paths: MonitorPaths, outputs, warmup: str, publisher):
+    """Body of ``foreachBatch``; ``publisher`` is an optional client factory."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            rows = batch.select(F.col("batch_id").alias("seq_id"), "print_id", "tile_id", "layer", "saturated")
-            _write_epoch(rows, paths.sink("saturation"), epoch_id)
-            lines = rows.select(saturation_line().alias("value"))
-            _write_epoch(lines, paths.sink("saturation_lines"), epoch_id, "text")
-            _publish(lines, "saturated-pixels", publisher)
-            if masked:
-                from tilewatch.sinks.rasters import masked_tiffs
-                _write_epoch(masked_tiffs(batch), paths.sink("masked"), epoch_id)
+            for name in outputs:
+                table = reports_of(batch, warmup) if name == "reports" else _TABLES[name](batch)
+                write_epoch(table, paths.sink(name), epoch_id)
+                if name in LINES:
+                    folder, line, channel = LINES[name]
+                    lines = table.select(line().alias("value"))
+                    write_epoch(lines, paths.sink(folder), epoch_id, "text")
+                    if publisher is not None:
+                        publish_lines(lines.select(F.lit(channel).alias("channel"), F.col("value").alias("line")), publisher)
         finally:
             batch.unpersist()
 
@@ -138,87 +138,72 @@ def _trigger(writer, trigger: str | None):
 
 def start_window_query(messages: DataFrame, paths: MonitorPaths, profile: Profile | str = BOX,
                        threshold: int = THRESHOLD, keys=KEYS, trigger: str | None = None,
-                       query_name: str | None = None, publisher=None, idle_timeout: float | None = None):
-    """Start the window query (Q2, Q3, late tiles, quarantine); returns the StreamingQuery.
+                       query_name: str | None = None, publisher=None, idle_timeout: float | None = None,
+                       outputs=OUTPUTS, warmup: str = "drop"):
+    """Start the monitor; returns the StreamingQuery.
 
-    With a ``publisher`` (client factory), Q2 and Q3 lines are also published per
-    micro-batch (at least once; receivers keep one line per ``seq_id``).
+    ``messages`` are raw ones, or tiles already decoded by ``decode_packed_tiles``. ``outputs`` names
+    what is written. With a ``publisher`` (client factory), lines are also published per micro-batch
+    (at least once; receivers keep one line per ``seq_id``).
     """
     if isinstance(profile, str):
         profile = PROFILES[profile]
     if idle_timeout is not None and trigger is None:
         # every processing-time timeout asks for another batch, so a run-to-end trigger would never stop
         raise ValueError("idle_timeout needs a processing-time trigger")
-    windows = stateful_windows(decode_tiles(messages), keys, threshold=profile.high, idle_timeout=idle_timeout)
-    writer = (windows.writeStream.foreachBatch(window_batch_writer(paths, profile, threshold, publisher))
+    decoded = decode_packed_tiles(messages) if "value" in messages.columns else messages
+    rows = stateful_windows(decoded, keys, judgement=Judgement(profile, threshold), keep_rasters="masked" in outputs,
+                            idle_timeout=idle_timeout)
+    writer = (rows.writeStream.foreachBatch(_batch_writer(paths, outputs, warmup, publisher))
               .option("checkpointLocation", paths.checkpoint("windows")))
     if query_name:
         writer = writer.queryName(query_name)
     return _trigger(writer, trigger).start()
 
 
-def first_counts(decoded: DataFrame, threshold: int = SATURATION) -> DataFrame:
+def first_counts(decoded: DataFrame) -> DataFrame:
     """Saturated counts of each ``batch_id``'s first arrival, in the micro-batch that brings it.
 
-    The state keeps a few numbers for each id. A redelivery changes nothing and gives no row. Needs
-    the ``update`` output mode.
+    ``decoded`` has ``saturated``. The state keeps a few numbers for each id. A redelivery changes
+    nothing and gives no row. Needs the ``update`` output mode.
     """
     now = F.current_timestamp()  # in a stream: when the micro-batch began, the same if it is repeated
     return (decoded.filter(F.col("error").isNull())
-            .select("batch_id", F.struct("msg_offset", "print_id", "tile_id", "layer",
-                                         count_above(F.col("pixels"), threshold).alias("saturated")).alias("tile"),
+            .select("batch_id", F.struct("msg_offset", "print_id", "tile_id", "layer", "saturated").alias("tile"),
                     now.alias("arrived"))
             .groupBy("batch_id").agg(F.min("tile").alias("tile"), F.min("arrived").alias("arrived"))
             .filter(F.col("arrived") == now)
-            .select("batch_id", "tile.print_id", "tile.tile_id", "tile.layer", "tile.saturated"))
+            .select(F.col("batch_id").alias("seq_id"), "tile.print_id", "tile.tile_id", "tile.layer", "tile.saturated"))
 
 
 def start_quarantine_query(messages: DataFrame, paths: MonitorPaths, trigger: str | None = None):
     """Start a query that writes undecodable messages, with a reason, to the quarantine sink."""
-    _, rejected = split_errors(decode_tiles(messages))
+    _, rejected = split_errors(decode_value_ranges(messages, (0,)))
     writer = (rejected.writeStream.format("parquet").option("path", paths.sink("quarantine"))
               .option("checkpointLocation", paths.checkpoint("quarantine")))
     return _trigger(writer, trigger).start()
 
 
 def start_saturation_query(messages: DataFrame, paths: MonitorPaths, threshold: int = SATURATION,
-                           masked: bool = False, trigger: str | None = None, publisher=None,
-                           reject_late: bool = False):
-    """Start the Q1 query: one row per first-seen ``batch_id``.
+                           trigger: str | None = None):
+    """Start a query that only counts saturated pixels: one row per first-seen ``batch_id``, late or not."""
+    bounds = (0, threshold + 1)
+    decoded = decode_value_ranges(messages, bounds).withColumn("saturated", count_in(threshold + 1, bounds=bounds))
 
-    With ``reject_late``, only tiles that the window query accepts give a row; ``masked`` then also
-    writes a masked TIFF for each.
-    """
-    if masked and not reject_late:
-        raise ValueError("masked images need reject_late")
-    decoded = decode_tiles(messages)
-    if reject_late:
-        tiles = stateful_windows(decoded, depth=1, threshold=threshold).filter(F.col("kind") == "window").select(
-            F.col("seq_id").alias("batch_id"), "print_id", "tile_id", "layer", "saturated",
-            F.col("heights")[0].alias("height"), F.col("widths")[0].alias("width"),
-            raster_pixels(F.col("rasters")[0]).alias("pixels"))
-    else:
-        tiles = first_counts(decoded, threshold)
-    if not masked:
-        tiles = tiles.drop("pixels")
-    writer = (tiles.writeStream.foreachBatch(saturation_batch_writer(paths, masked, publisher))
-              .outputMode("append" if reject_late else "update")
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch, paths.sink("saturation"), epoch_id)
+
+    writer = (first_counts(decoded).writeStream.foreachBatch(write).outputMode("update")
               .option("checkpointLocation", paths.checkpoint("saturation")))
     return _trigger(writer, trigger).start()
 
 
-def run_monitor(messages: DataFrame, paths: MonitorPaths, profile: Profile | str = BOX,
-                with_saturation: bool = True, masked: bool = False, trigger: str | None = None,
-                publisher=None) -> None:
-    """Run both monitor queries; with ``trigger=None`` they process what is available and stop."""
-    queries = [start_window_query(messages, paths, profile, trigger=trigger, publisher=publisher)]
-    if with_saturation:
-        queries.append(start_saturation_query(messages, paths, masked=masked, trigger=trigger,
-                                              publisher=publisher, reject_late=True))
-    for query in queries:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+def run_monitor(messages: DataFrame, paths: MonitorPaths, profile: Profile | str = BOX, masked: bool = False,
+                trigger: str | None = None, publisher=None, outputs=OUTPUTS, warmup: str = "drop") -> None:
+    """Run the monitor; with ``trigger=None`` it processes what is available and stops."""
+    outputs = (*outputs, "masked") if masked else outputs
+    start_window_query(messages, paths, profile, trigger=trigger, publisher=publisher, outputs=outputs,
+                       warmup=warmup).awaitTermination()
 
 
 def read_sink(spark: SparkSession, paths: MonitorPaths, name: str) -> DataFrame:

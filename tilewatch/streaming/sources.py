@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 from tilewatch.sources.tables import RESULT_FEED, TILE_MESSAGES
 
 
-def message_stream(spark: SparkSession, folder: str, glob: str | None = "tile_messages.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """``msg_offset, received_at, value`` from parquet files of ``folder``, oldest file first."""
-    reader = spark.readStream.schema(TILE_MESSAGES).option("latestFirst", "false")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A parquet table, one file or a folder of them, as a stream from its first record, oldest file first."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # a stream reads folders and patterns; as a pattern, a path may also name a single file
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The tile messages stored at ``path``: ``msg_offset, received_at, value``."""
+    return table_stream(spark, path, TILE_MESSAGES, max_files_per_trigger)
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "raw-batch",
@@ -35,11 +39,6 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
                                 "value")
 
 
-def feed_stream(spark: SparkSession, folder: str, glob: str | None = "result_feed.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RESULT_FEED)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The result lines stored at ``path``."""
+    return table_stream(spark, path, RESULT_FEED, max_files_per_trigger)
