@@ -119,14 +119,14 @@ def test_resequence_stream_matches_batch(spark, data_root, tmp_path, parts):
 
 
 def test_monitor_publishes_each_line(spark, clean_dir, tmp_path):
-    from tilewatch.sinks.clients import FileClientFactory
+    from tilewatch.sinks.clients import RecordingClient
     source = str(tmp_path / "source")
     split_table(os.path.join(clean_dir, "tile_messages.parquet"), source, 3, "msg_offset")
     paths = sm.MonitorPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
     sm.run_monitor(message_stream(spark, source, max_files_per_trigger=1), paths, "box",
-                   publisher=FileClientFactory(str(tmp_path / "published")))
-    got = spark.read.schema("channel string, line string").json(str(tmp_path / "published")).distinct()
-    counts = {r.channel: r["count"] for r in got.groupBy("channel").count().collect()}
+                   publisher=RecordingClient)
+    sent = [sm.read_sink(spark, paths, f"published_{name}") for name in ("saturation_lines", "ranking_lines", "report_lines")]
+    counts = {r.channel: r["count"] for log in sent for r in log.groupBy("channel").count().collect()}
     assert counts == {"saturated-pixels": 36, "saturated-rank": 18, "centroids": 18}
 
 

@@ -43,19 +43,25 @@ def centroid_links(centroids: DataFrame, reports: DataFrame, keys=KEYS, radius:
 
 
 def defect_tracks(reports: DataFrame, keys=KEYS, radius: float = RADIUS) -> DataFrame:
-    """One row per track of linked centroids, named by its smallest ``(seq_id, cluster)``."""
+    """One row per track of linked centroids, named by its smallest ``(seq_id, cluster)``.
+
+    If ``reports`` have a ``layer``, tracks have ``layers``, from their lowest layer to their highest.
+    """
     keys = list(keys)
-    cents = reports.select(*keys, "seq_id", F.posexplode("centroids").alias("cluster", "c")).select(
-        *keys, "seq_id", F.col("cluster").cast("int").alias("cluster"), "c.x", "c.y", F.col("c.count").alias("n"))
+    layer = F.col("layer") if "layer" in reports.columns else F.lit(None).cast("int")
+    cents = reports.select(*keys, "seq_id", layer.alias("layer"), F.posexplode("centroids").alias("cluster", "c")).select(
+        *keys, "seq_id", "layer", F.col("cluster").cast("int").alias("cluster"), "c.x", "c.y", F.col("c.count").alias("n"))
     links = centroid_links(cents, reports, keys, radius)
     node = F.struct(F.col("seq_id"), F.col("cluster"))
     labels = connected_components(links.select(node.alias("a"), F.struct(F.col("prev_seq").alias("seq_id"),
                                                                          F.col("prev_cluster").alias("cluster")).alias("b")))
-    members = (cents.select(*keys, "seq_id", "cluster", "n", node.alias("node")).join(labels, "node", "left")
+    members = (cents.select(*keys, "seq_id", "layer", "cluster", "n", node.alias("node")).join(labels, "node", "left")
                .withColumn("label", F.coalesce("component", "node")))
-    return members.groupBy("label").agg(
+    tracks = members.groupBy("label").agg(
         F.first(keys[0]).alias(keys[0]), *[F.first(k).alias(k) for k in keys[1:]],
         F.max("seq_id").alias("last_seq"), F.countDistinct("seq_id").alias("reports"),
-        F.count(F.lit(1)).alias("centroids"), F.sum("n").cast("long").alias("points")).select(
+        F.count(F.lit(1)).alias("centroids"), F.sum("n").cast("long").alias("points"),
+        (F.max("layer").cast("bigint") - F.min("layer") + 1).alias("layers")).select(
         F.col("label.seq_id").alias("first_seq"), F.col("label.cluster").alias("first_cluster"), *keys,
-        "last_seq", "reports", "centroids", "points")
+        "last_seq", "reports", "centroids", "points", "layers")
+    return tracks if "layer" in reports.columns else tracks.drop("layers")

@@ -11,8 +11,9 @@ from tilewatch.functions.lines import saturation_line
 from tilewatch.functions.msgpack import packb
 from tilewatch.operators.scans import running_sum
 from tilewatch.plans import monitor, tiles
-from tilewatch.session import new_run_dir, ship_package
-from tilewatch.sinks.clients import FileClientFactory, publish_lines as publish
+from tilewatch.session import materialize, new_run_dir, ship_package
+from tilewatch.sinks.clients import RecordingClient, post_results
+from tilewatch.sinks.clients import publish_lines as publish
 from tilewatch.sinks.files import read_lines, write_lines as write_line_files
 from tilewatch.sinks.rasters import masked_tiffs, pack_tile_messages
 from tilewatch.sources.results import Q1, Q2, Q3
@@ -84,37 +85,28 @@ def write_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANNEL_OF = {1: Q1, 2: Q2, 3: Q3}
 
 
-def publish_lines(spark: SparkSession, data_dir: str, client_factory=None) -> DataFrame:
-    """Publish every line to its channel through an injected client; returns what was received.
+def publish_lines(spark: SparkSession, data_dir: str, client_factory=RecordingClient) -> DataFrame:
+    """Publish every line to its channel through an injected client; returns what was published.
 
-    Without a factory, a file client records the messages in a new folder of the run.
+    Without a factory, nothing is sent and the log shows what would have been.
     """
     channel = F.when(F.col("q") == 1, Q1).when(F.col("q") == 2, Q2).otherwise(Q3)
     lines = all_lines(spark, data_dir).select(channel.alias("channel"), "line")
-    if client_factory is not None:
-        publish(lines, client_factory)
-        return lines.distinct()
-    folder = new_run_dir(spark, "published")
-    publish(lines, FileClientFactory(folder))
-    return spark.read.schema("channel string, line string").json(folder).distinct()
+    return materialize(publish(lines, client_factory), "published").distinct()
 
 
 def demo_client_run(spark: SparkSession, data_dir: str, limit: int | None = None,
-                    client_factory=None) -> DataFrame:
+                    client_factory=RecordingClient) -> DataFrame:
     """The demo client's run as a job: diamond reports for every tile (warm-up included),
     one payload per tile up to ``limit``, each delivered through a client.
     """
-    from tilewatch.sinks.clients import post_results
     reports = monitor.tile_reports_diamond(spark, data_dir, limit=limit)
     payload = F.to_json(F.struct(F.col("seq_id").alias("batch_id"), F.lit(0).alias("query"), "print_id",
                                  "tile_id", "saturated", "centroids"))
     requests = reports.select(F.col("seq_id").alias("feed_id"),
                               F.format_string("/api/result/0/demo/%d", F.col("seq_id")).alias("path"),
                               payload.alias("body"))
-    log_dir = new_run_dir(spark, "demo-log")
-    factory = client_factory or FileClientFactory(new_run_dir(spark, "demo-posts"))
-    post_results(requests, factory).write.mode("overwrite").parquet(log_dir)
-    delivered = spark.read.parquet(log_dir).select("feed_id", "body")
+    delivered = materialize(post_results(requests, client_factory), "demo-log")
     schema = "batch_id bigint, query int, print_id string, tile_id int, saturated int, " \
              "centroids array<struct<x:double,y:double,count:int>>"
     return delivered.select(F.from_json("body", schema).alias("p")).select("p.*")

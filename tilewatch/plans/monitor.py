@@ -287,3 +287,13 @@ def defect_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks of defect centroids that persist through consecutive reports of one tile position."""
     reports = materialize(tile_reports(spark, data_dir), "reports")
     return tracks_of(reports)
+
+
+def defect_track_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many layers the defect tracks of a print span: lasting defects against noise of a single layer."""
+    reports = _clustered(spark, data_dir, BOX).select(*REPORT_COLUMNS, F.element_at("layers", -1).alias("layer"))
+    lengths = tracks_of(materialize(reports, "reports")).groupBy("print_id", "layers").agg(
+        F.count(F.lit(1)).alias("tracks"), F.sum("points").alias("points"))
+    totals = lengths.groupBy("print_id").agg(F.sum("tracks").alias("_all"))
+    return lengths.join(totals, "print_id").select("print_id", "layers", "tracks", "points",
+                                                   (F.col("tracks") / F.col("_all")).alias("share"))

@@ -86,6 +86,32 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     "latency_mean", "latency_min", "latency_max", "latency_p99"))
 
 
+def run_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tiles sent and delivered in each minute of a run, and how many wait at its end.
+
+    Minutes count from the run's first send, up to the last with a send or a delivery; empty ones are
+    there too. A backlog that grows while tiles are delivered at a steady pace is queueing. Only the
+    minutes with events are counted from the logs; the empty ones are filled in afterwards.
+    """
+    tiles = tile_latencies(spark, data_dir)
+    begins = tiles.groupBy("bench_id").agg(F.min("sent_at").alias("begin"))
+
+    def minute(moment: str) -> Column:
+        passed = F.floor((F.unix_micros(moment) - F.unix_micros("begin")) / F.lit(60_000_000))
+        return F.when(F.col(moment).isNotNull(), F.greatest(passed, F.lit(0))).cast("bigint")
+
+    events = tiles.join(begins, "bench_id").select("bench_id", F.explode(F.array(
+        F.struct(minute("sent_at").alias("minute"), F.lit(1).alias("sent"), F.lit(0).alias("delivered")),
+        F.struct(minute("delivered_at").alias("minute"), F.lit(0).alias("sent"), F.lit(1).alias("delivered")))).alias("e"))
+    counts = (events.select("bench_id", "e.*").filter("minute is not null").groupBy("bench_id", "minute")
+              .agg(F.sum("sent").alias("sent"), F.sum("delivered").alias("delivered")))
+    grid = counts.groupBy("bench_id").agg(F.max("minute").alias("last")).select(
+        "bench_id", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")).alias("minute"))
+    dense = grid.join(counts, ["bench_id", "minute"], "left").fillna(0, ["sent", "delivered"])
+    return running_sum(dense.withColumn("_change", F.col("sent") - F.col("delivered")), ["bench_id"], "minute", "_change",
+                       "backlog").select("bench_id", "minute", "sent", "delivered", "backlog")
+
+
 def missing_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sent tiles that never got a successful post, with their post attempts."""
     sent = sent_tiles(read_table(spark, data_dir, "send_log"))
@@ -223,3 +249,27 @@ SELECT r.engine, r.burst, r.interval_s, count(*) AS runs, CAST(sum(s.count) AS B
 FROM bench_runs r LEFT JOIN summary s ON r.bench_id = s.bench_id
 GROUP BY r.engine, r.burst, r.interval_s
 """
+
+RUN_BACKLOG_SQL = """
+WITH sent AS (
+  SELECT bench_id, batch_id, min(sent_at) AS sent_at FROM send_log GROUP BY bench_id, batch_id
+), ok AS (
+  SELECT bench_id, batch_id, min(posted_at) AS delivered_at FROM post_log
+  WHERE http_status BETWEEN 200 AND 299 GROUP BY bench_id, batch_id
+), t AS (
+  SELECT s.bench_id, s.sent_at, o.delivered_at, min(s.sent_at) OVER (PARTITION BY s.bench_id) AS start
+  FROM sent s LEFT JOIN ok o ON s.bench_id = o.bench_id AND s.batch_id = o.batch_id
+), e AS (
+  SELECT bench_id, (epoch_us(sent_at) - epoch_us(start)) // 60000000 AS minute, 1 AS sent, 0 AS delivered FROM t
+  UNION ALL
+  SELECT bench_id, greatest(epoch_us(delivered_at) - epoch_us(start), 0) // 60000000, 0, 1 FROM t WHERE delivered_at IS NOT NULL
+), grid AS (
+  SELECT bench_id, unnest(range(0, max(minute) + 1)) AS minute FROM e GROUP BY bench_id
+), c AS (
+  SELECT g.bench_id, g.minute, coalesce(sum(e.sent), 0) AS sent, coalesce(sum(e.delivered), 0) AS delivered
+  FROM grid g LEFT JOIN e ON g.bench_id = e.bench_id AND g.minute = e.minute GROUP BY g.bench_id, g.minute
+)
+SELECT bench_id, CAST(minute AS BIGINT) AS minute, CAST(sent AS BIGINT) AS sent, CAST(delivered AS BIGINT) AS delivered,
+       CAST(sum(sent - delivered) OVER (PARTITION BY bench_id ORDER BY minute) AS BIGINT) AS backlog
+FROM c
+"""

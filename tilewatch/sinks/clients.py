@@ -3,19 +3,16 @@
 A client factory is called once per partition on the executor, so each task
 opens one connection. Publishing reconnects and retries once, then fails the
 task (and so the micro-batch, which Spark retries); posting logs every failure
-and carries on. Both return a delivery log as a DataFrame.
+and carries on. Both return a delivery log as a DataFrame, which Spark writes
+wherever the job keeps its output.
 
-The HTTP client speaks to the evaluation endpoint with the standard library;
-the file client records what it receives into a folder, for tests and dry runs.
+The HTTP client speaks to the evaluation endpoint with the standard library.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import urllib.error
 import urllib.request
-import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,23 +26,17 @@ class DeliveryError(RuntimeError):
     pass
 
 
-class FileClient:
-    """Records every publish and post as one JSON line in its own file under ``folder``."""
-
-    def __init__(self, folder: str):
-        os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f"part-{uuid.uuid4().hex}.jsonl")
-        self._out = open(self.path, "a", encoding="utf-8")
+class RecordingClient:
+    """Accepts everything and sends nothing, for dry runs: the delivery log holds what it received."""
 
     def publish(self, channel: str, line: str) -> None:
-        self._out.write(json.dumps({"channel": channel, "line": line}) + "\n")
+        pass
 
     def post(self, path: str, body: str, request_id=None) -> tuple[int | None, str | None]:
-        self._out.write(json.dumps({"request_id": request_id, "path": path, "body": body}) + "\n")
         return 200, None
 
     def close(self) -> None:
-        self._out.close()
+        pass
 
 
 class HttpClient:
@@ -70,16 +61,6 @@ class HttpClient:
         pass
 
 
-class FileClientFactory:
-    """Picklable factory of :class:`FileClient` for one folder."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self):
-        return FileClient(self.folder)
-
-
 class HttpClientFactory:
     def __init__(self, base_url: str):
         self.base_url = base_url
@@ -128,32 +109,33 @@ def post_results(requests: DataFrame, client_factory) -> DataFrame:
     return requests.select("feed_id", "path", "body").mapInArrow(run, POST_LOG)
 
 
-def publish_partition(rows, client_factory) -> int:
-    """Publish ``(channel, line)`` rows of one partition; reconnect and retry once, then raise."""
-    client = client_factory()
-    sent = 0
-    try:
-        for channel, line in rows:
-            try:
-                client.publish(channel, line)
-            except Exception:
-                client.close()
-                client = client_factory()
-                try:
-                    client.publish(channel, line)
-                except Exception as exc:
-                    raise DeliveryError(f"publishing to {channel} failed twice") from exc
-            sent += 1
-    finally:
-        client.close()
-    return sent
-
-
-def publish_lines(lines: DataFrame, client_factory) -> None:
-    """Publish every ``channel, line`` row through one client per partition."""
+def publish_lines(lines: DataFrame, client_factory) -> DataFrame:
+    """Publish each ``channel, line`` row through one client per task; returns the rows that were published.
+
+    A failure reconnects and tries once more, then fails the task. Lines leave when the result is
+    computed, so write it once and read what was written.
+    """
     ship_package(lines.sparkSession)
-    lines.select("channel", "line").foreachPartition(
-        lambda it: publish_partition(((r["channel"], r["line"]) for r in it), client_factory))
+
+    def run(batches):
+        client = client_factory()
+        try:
+            for batch in batches:
+                for channel, line in zip(batch.column("channel").to_pylist(), batch.column("line").to_pylist(), strict=True):
+                    try:
+                        client.publish(channel, line)
+                    except Exception:
+                        client.close()
+                        client = client_factory()
+                        try:
+                            client.publish(channel, line)
+                        except Exception as exc:
+                            raise DeliveryError(f"publishing to {channel} failed twice") from exc
+                yield batch
+        finally:
+            client.close()
+
+    return lines.select("channel", "line").mapInArrow(run, "channel string, line string")
 
 
 def requests_for_reports(reports: DataFrame, query: int = 0) -> DataFrame:

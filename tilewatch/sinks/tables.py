@@ -4,7 +4,7 @@ Each merge reads the newest version, full-outer-joins it with the updates on the
 key and writes the result as the next version; nothing is ever overwritten in
 place, so a failed merge leaves the previous version intact, and re-running a
 merge with the same updates yields the same rows. Rows whose key is absent from
-the updates are kept; nothing is deleted.
+the updates are kept. :func:`replace_rows` can also remove rows.
 """
 
 from __future__ import annotations
@@ -57,3 +57,9 @@ def merge_by_key(spark: SparkSession, table_dir: str, updates: DataFrame, key: s
     new = updates.select(key, F.struct(*cols).alias("_new"))
     merged = old.join(new, key, "full_outer").select(key, F.coalesce("_new", "_old").alias("_row"))
     return write_table(spark, table_dir, merged.select(key, "_row.*"))
+
+
+def replace_rows(spark: SparkSession, table_dir: str, keys: DataFrame, rows: DataFrame) -> str:
+    """Write the next version: without the rows that have a key of ``keys``, and with ``rows``."""
+    kept = read_current(spark, table_dir).join(keys, keys.columns, "left_anti")
+    return write_table(spark, table_dir, kept.unionByName(rows))

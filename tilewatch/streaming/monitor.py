@@ -123,7 +123,8 @@ def _batch_writer(paths: MonitorPaths, outputs, warmup: str, publisher):
                     lines = table.select(line().alias("value"))
                     write_epoch(lines, paths.sink(folder), epoch_id, "text")
                     if publisher is not None:
-                        publish_lines(lines.select(F.lit(channel).alias("channel"), F.col("value").alias("line")), publisher)
+                        channels = lines.select(F.lit(channel).alias("channel"), F.col("value").alias("line"))
+                        write_epoch(publish_lines(channels, publisher), paths.sink(f"published_{folder}"), epoch_id)
         finally:
             batch.unpersist()
 
@@ -144,7 +145,7 @@ def start_window_query(messages: DataFrame, paths: MonitorPaths, profile: Profil
 
     ``messages`` are raw ones, or tiles already decoded by ``decode_packed_tiles``. ``outputs`` names
     what is written. With a ``publisher`` (client factory), lines are also published per micro-batch
-    (at least once; receivers keep one line per ``seq_id``).
+    (at least once; receivers keep one line per ``seq_id``) and logged in ``published_`` outputs.
     """
     if isinstance(profile, str):
         profile = PROFILES[profile]
