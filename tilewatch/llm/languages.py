@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewatch.llm.text import sized_slices
+from tilewatch.llm.text import BLOCK, sized_slices
 from tilewatch.session import ship_package
 
 UNKNOWN = "und"
@@ -33,16 +32,27 @@ def family_of(language: str) -> str:
     return next((family for family, codes in FAMILIES.items() if language in codes), language)
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed byte trigrams of the lower-case letters, and the bounds of each text's."""
+def trigram_shares(texts: pa.Array) -> np.ndarray:
+    """For each text, how its hashed byte trigrams of lower-case letters spread over the classes; texts must be few."""
     blank, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
     padded = pc.binary_join_element_wise(none, pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), none, blank)
     _, offsets, data = padded.buffers()
     offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
-    s = _SYMBOL[np.frombuffer(data, np.uint8)[: offsets[-1]]]
-    inner = np.flatnonzero(s[1:-1] != 32) + 1  # centred on a letter; every text begins and ends in a blank
-    grams = (s[inner - 1] << 16 | s[inner] << 8 | s[inner + 1]) * np.uint32(2654435761) >> np.uint32(21)
-    return grams.astype(np.int64), np.searchsorted(inner, offsets)
+    data, counts = np.frombuffer(data, np.uint8)[: offsets[-1]], np.zeros(len(texts) * FEATURES, np.int64)
+    for start in range(1, len(data) - 1, BLOCK):  # every text begins and ends in a blank
+        s = _SYMBOL[data[start - 1: start + BLOCK + 1]]
+        inner = np.flatnonzero(s[1:-1] != 32) + 1  # centred on a letter
+        grams = (s[inner - 1] << 16 | s[inner] << 8 | s[inner + 1]) * np.uint32(2654435761) >> np.uint32(21)
+        row = np.searchsorted(offsets, inner + (start - 1), "right") - 1
+        counts += np.bincount(row * FEATURES + grams, minlength=len(counts))
+    counts = counts.reshape(len(texts), FEATURES)
+    return counts / np.maximum(counts.sum(axis=1), 1)[:, None]
+
+
+def few_texts(batches, size: int = 1 << 20, rows: int = 256):
+    """Slices of record batches with about ``size`` bytes of text and at most so many ``rows``."""
+    for batch in sized_slices(batches, "text", size):
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
 @dataclass
@@ -56,11 +66,7 @@ class LanguageModel:
     offsets: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        grams, bounds = _trigrams(texts)
-        counts = np.maximum(np.diff(bounds), 1)[:, None]
-        sums = np.stack([np.r_[0.0, np.cumsum(w[grams])] for w in self.weights.T], axis=1) if len(self.offsets) else (
-            np.zeros((len(grams) + 1, 0)))
-        margins = np.clip((sums[bounds[1:]] - sums[bounds[:-1]]) / counts + self.offsets, -15, 15)
+        margins = np.clip(trigram_shares(texts) @ self.weights + self.offsets, -15, 15)
         scale = np.exp(2 * margins[:, : len(self.families)])
         chances = scale / np.maximum(scale.sum(axis=1), 1e-300)[:, None]
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
@@ -111,10 +117,8 @@ def fit_languages(docs: DataFrame, learnable: Column, sample: int = 500) -> Lang
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
 
     def read(batches):
-        for batch in sized_slices(batches, "text", 1 << 20):
-            grams, bounds = _trigrams(batch.column("text"))
-            rows = [(np.bincount(grams[a:b], minlength=FEATURES) / max(b - a, 1)).astype("<f4").tobytes()
-                    for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        for batch in few_texts(batches):
+            rows = [row.tobytes() for row in trigram_shares(batch.column("text")).astype("<f4")]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "shares"])
 
     drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
@@ -138,16 +142,18 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` from 0 to 1; only ``text`` is read.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    had no rows to learn from.
+    had no rows to learn from. Columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
-        found = [model.predict(part.column(0)) for part in sized_slices([batch], "text", 1 << 20)]
-        return pd.concat([pd.DataFrame({"lang_pred": names, "score": scores}) for names, scores in found],
-                         ignore_index=True)
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        names, scores = [], [np.zeros(0)]
+        for part in few_texts([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            named, scored = model.predict(part.column(0))
+            names += named
+            scores.append(scored)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
     found = docs.withColumn("_found", predict("text"))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -35,24 +34,25 @@ def remove_repeated_lines(docs: DataFrame, length: int = 3, words: int = 6) -> D
     repeats = repeated_windows(docs, lambda texts: word_hashes(texts, LINES), length, 1, within=True,
                                weigh=words_of_lines, enough=words)
 
-    @F.pandas_udf("text string, lines_removed bigint")
-    def keep(texts: pd.Series, begins: pd.Series, windows: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, begin, n in zip(texts, begins, windows, strict=True):
-            if begin is None:
-                rows.append((text, 0))
-                continue
-            lines, kept, last, gone = text.split("\n"), [], -1, False
-            cut = covered(begin, n, sum(map(bool, lines)), length).tolist()
+    @F.arrow_udf("text string, lines_removed bigint")
+    def keep(texts: pa.Array, begins: pa.Array, windows: pa.Array) -> pa.Array:
+        found = begins.is_valid()
+        shorter, removed = [], np.zeros(len(texts), np.int64)
+        for i in np.flatnonzero(found.to_numpy(zero_copy_only=False)):
+            lines, kept, last, gone = texts[i].as_py().split("\n"), [], -1, False
+            cut = covered(np.array(begins[i].as_py()), np.array(windows[i].as_py()), sum(map(bool, lines)), length).tolist()
             for line in lines:
                 if line:
                     last += 1
                     gone = cut[last]
                 if not gone:
                     kept.append(line)
-            rows.append(("\n".join(kept), sum(cut)))
-        return pd.DataFrame(rows, columns=["text", "lines_removed"])
+            shorter.append("\n".join(kept))
+            removed[i] = sum(cut)
+        texts = pc.replace_with_mask(texts, found, pa.array(shorter, texts.type))
+        return pa.StructArray.from_arrays([texts, pa.array(removed)], ["text", "lines_removed"])
 
+    keep = keep.asNondeterministic()  # so that a filter on the result doesn't run it a second time
     whole = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("bigint"), text_key())
     kept = (with_repeats(whole, repeats)
             .withColumn("kept", keep("row.text", "begins", "windows"))

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewatch.llm.repeats import covered, repeated_windows, text_key, with_repeats
 from tilewatch.llm.text import AS_WRITTEN, word_hashes
 
-_WORD = re.compile(r"[^ \t\n\v\f\r]+")
-
-
 def remove_repeated_passages(docs: DataFrame, length: int = 50, seed: int = 20) -> DataFrame:
     """Cut from each ``text`` the words in any run of ``length`` words that a smaller ``doc_id`` also has.
 
@@ -24,16 +20,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, seed: int = 20)
     """
     repeats = repeated_windows(docs, lambda texts: word_hashes(texts, AS_WRITTEN), length, seed)
 
-    @F.pandas_udf("n_words bigint, n_removed bigint, text string")
-    def keep(texts: pd.Series, begins: pd.Series, windows: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, begin, n in zip(texts, begins, windows, strict=True):
-            words = kept = _WORD.findall(text or "")
-            if begin is not None:
-                gone = covered(begin, n, len(words), length)
-                kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
-            rows.append((len(words), len(words) - len(kept), " ".join(kept)))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
-
+    @F.arrow_udf("n_words bigint, n_removed bigint, text string")
+    def keep(texts: pa.Array, begins: pa.Array, windows: pa.Array) -> pa.Array:
+        n_words, n_removed, kept = [], [], []
+        for text, begin, n in zip(texts.cast(pa.binary()), begins, windows, strict=True):
+            words = left = (text.as_py() or b"").split()
+            if begin.is_valid:
+                gone = covered(np.array(begin.as_py()), np.array(n.as_py()), len(words), length)
+                left = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
+            n_words.append(len(words))
+            n_removed.append(len(words) - len(left))
+            kept.append(b" ".join(left))
+        return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
+                                           pa.array(kept, pa.binary()).cast(pa.string())], ["n_words", "n_removed", "text"])
+
+    keep = keep.asNondeterministic()  # so that its three results come from one call
     placed = with_repeats(docs.select(F.col("doc_id").cast("bigint"), "text", text_key()), repeats)
     return placed.select("doc_id", keep("text", "begins", "windows").alias("kept")).select("doc_id", "kept.*")

@@ -58,6 +58,22 @@ def short_runs(units: np.ndarray, bounds: np.ndarray, weights: np.ndarray, lengt
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, how: str) -> DataFrame:
+    """Written ``rows`` with the facts about their ``key``; ``times`` is how many of them share it.
+
+    A key that more rows share than an average task reads would fill its task. There are fewer such keys
+    than tasks, so their facts go to every task, and only the other rows are shuffled.
+    """
+    facts = materialize(facts, "facts")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = [r[0] for r in facts.where(F.col("times") * tasks > rows.count()).select(key).collect()]
+    if not common:
+        return rows.join(facts, key, how)
+    is_common = F.col(key).isin(common)
+    return (rows.where(~is_common).join(facts, key, how)
+            .unionByName(rows.where(is_common).join(F.broadcast(facts.where(is_common)), key, how)))
+
+
 def repeated_windows(docs: DataFrame, read: Reader, length: int, seed: int, within: bool = False,
                      weigh: Callable[[pa.Array], np.ndarray] | None = None, enough: int = 0) -> DataFrame:
     """Runs of windows of ``length`` units that occur earlier: ``doc_id``, ``_text``, ``begin``, ``windows``.
@@ -118,12 +134,11 @@ def repeated_windows(docs: DataFrame, read: Reader, length: int, seed: int, with
         """Rows whose ``key`` occurs more than once, with the place where it comes first."""
         first = F.min(F.struct(*place)) if within else F.struct(F.min("doc_id").alias("doc_id"))
         firsts = found.groupBy(key).agg(first.alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-        return found.join(firsts.drop("times"), key, "left")
+        return join_facts(found, firsts, key, "left").drop("times")
 
     found = materialize(rows.mapInArrow(regions, _REGIONS), "regions")
-    seeds = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.min("region").alias("low"),
-                                      F.max("region").alias("high")).where("n > 1")
-    shared = materialize(found.join(seeds.selectExpr("seed", "low < high as mixed"), "seed").drop("seed"), "shared-regions")
+    seeds = found.groupBy("seed").agg(F.count(F.lit(1)).alias("times"), (F.min("region") < F.max("region")).alias("mixed"))
+    shared = materialize(join_facts(found, seeds.where("times > 1"), "seed", "inner").drop("seed", "times"), "shared-regions")
     placed = with_first(shared, "region")
     later = F.coalesce(is_later(), F.lit(False))
     whole = placed.where(later).select("doc_id", "_text", "begin", "windows")
@@ -131,7 +146,7 @@ def repeated_windows(docs: DataFrame, read: Reader, length: int, seed: int, with
                     .groupBy("doc_id", "_text").agg(F.collect_set(F.struct("begin", "windows")).alias("regions")))
     single = materialize(rows.join(open_regions, ["doc_id", "_text"]).select("doc_id", "_text", "text", "regions")
                          .mapInArrow(windows, "window bigint, doc_id bigint, _text bigint, begin int"), "windows")
-    partial = (with_first(single.withColumn("windows", F.lit(1)), "window").where(later)
+    partial = (with_first(single, "window").withColumn("windows", F.lit(1)).where(later)
                .select("doc_id", "_text", "begin", "windows"))
     return whole.unionByName(partial)
 

@@ -19,8 +19,8 @@ from tilewatch.llm.tokens import encoder
 from tilewatch.session import materialize, ship_package
 
 BLOCK_IDS = 1 << 20
-BLOCKS = ("part bigint, start bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
-          "control binary, data binary")
+PLACE = "part bigint, start bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>"
+BLOCKS = f"{PLACE}, control binary, data binary"
 #: Byte counts of the four ids that a control byte describes.
 BYTE_COUNTS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -50,18 +50,17 @@ def _rows(batches):
             yield batch.slice(at, 1).to_pylist()[0]
 
 
-def token_ranks(blocks: DataFrame, size: int) -> np.ndarray:
-    """The ids below ``size`` by descending frequency in blocks of packed ids, ties by id."""
+def token_ranks(counted: DataFrame, size: int) -> np.ndarray:
+    """The ids below ``size`` by descending frequency, ties by id, from rows of ``counts`` for all ids."""
 
-    def count(batches):
+    def add(batches):
         total = np.zeros(size, np.int64)
         for row in _rows(batches):
-            total += np.bincount(unpack_numbers(row["control"], row["data"], row["n_ids"]), minlength=size)
+            total += np.frombuffer(row["counts"], np.int64)
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 
-    counts = (blocks.select("n_ids", "control", "data").mapInArrow(count, "id bigint, n bigint")
-              .groupBy("id").agg(F.sum("n").alias("n")))
+    counts = counted.select("counts").mapInArrow(add, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     found = counts.toPandas()  # at most one row for each id of the vocabulary
     totals = np.zeros(size, np.int64)
     totals[found["id"]] = found["n"]
@@ -74,26 +73,30 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     A null or empty text is ``end_id`` alone. Null ids come first, rows with equal ids follow each
     other; no rows in give no blocks. A document lies whole in one block.
 
-    Texts are tokenized once, into blocks of plain ids; these give the frequencies and are then
-    written again as ranks.
+    Texts are tokenized once, into blocks of plain ids, and each task counts its ids on the way. The
+    blocks are then written again as ranks.
     """
     spark = docs.sparkSession
     ship_package(spark)
 
-    schema = pa.schema([("part", pa.int64()), ("start", pa.int64()), ("n_ids", pa.int64()),
-                        ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-                        ("control", pa.binary()), ("data", pa.binary())])
+    place = [("part", pa.int64()), ("start", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+             ("lengths", pa.list_(pa.int64()))]
+    plain_schema = pa.schema([*place, ("ids", pa.binary()), ("counts", pa.binary())])
+    schema = pa.schema([*place, ("control", pa.binary()), ("data", pa.binary())])
+    size = max(encoder(tokenizer).size(), end_id + 1)
+    width = np.uint16 if size <= 1 << 16 else np.uint32
 
     def encode(batches):
         part, start = TaskContext.get().partitionId(), 0
         names, ids, lengths, held = [], [], [], 0
+        counts = np.zeros(size, np.int64)
 
         def block():
             numbers = np.concatenate(ids)
-            control, data = pack_numbers(numbers)
+            counts[:] += np.bincount(numbers, minlength=size)
             return pa.RecordBatch.from_pylist(
                 [{"part": part, "start": start, "n_ids": held, "doc_ids": pa.chunked_array(names).to_pylist(),
-                  "lengths": np.concatenate(lengths).tolist(), "control": control, "data": data}], schema=schema)
+                  "lengths": np.concatenate(lengths).tolist(), "ids": numbers.astype(width).tobytes()}], schema=plain_schema)
 
         for batch in sized_slices(batches, "text", 2 << 20):
             found, bounds = encoder(tokenizer).encode(batch.column("text"))
@@ -106,6 +109,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 names, ids, lengths, start, held = [], [], [], start + held, 0
         if held:
             yield block()
+        yield pa.RecordBatch.from_pylist([{"counts": counts.tobytes()}], schema=plain_schema)
 
     # the text's hash and the row's number split an id that very many rows share
     keys = ["doc_id", "_text", "_row"]
@@ -113,9 +117,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("_text"),
                     F.monotonically_increasing_id().alias("_row"))
         .repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
-        .mapInArrow(encode, BLOCKS), "token-ids")
+        .mapInArrow(encode, f"{PLACE}, ids binary, counts binary"), "token-ids")
 
-    ranked = token_ranks(plain, max(encoder(tokenizer).size(), end_id + 1))
+    ranked = token_ranks(plain.where("counts is not null"), size)
     spark.createDataFrame(pa.table({"rank": np.arange(len(ranked)), "id": ranked.astype(np.int64)})).write.parquet(
         f"{path}/ranks")
     rank_of = np.empty(len(ranked), np.uint32)
@@ -123,10 +127,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def rank(batches):
         for row in _rows(batches):
-            row["control"], row["data"] = pack_numbers(rank_of[unpack_numbers(row["control"], row["data"], row["n_ids"])])
+            row["control"], row["data"] = pack_numbers(rank_of[np.frombuffer(row.pop("ids"), width)])
             yield pa.RecordBatch.from_pylist([row], schema=schema)
 
-    plain.mapInArrow(rank, BLOCKS).write.parquet(f"{path}/blocks")
+    plain.where("counts is null").drop("counts").mapInArrow(rank, BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

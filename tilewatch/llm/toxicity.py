@@ -22,7 +22,10 @@ START = np.array([0x5851F42D4C957F2D, 0x14057B7EF767814F], np.uint64)
 
 @dataclass
 class Expressions:
-    """The words of many texts and the pairs they end, as hashes, and the hash of what is before each pair."""
+    """The words of many texts and the pairs they end, as hashes, and the hash of what is before each pair.
+
+    A word's hash has 32 bits and is the upper half of its pairs' hashes, signed as Spark shifts them.
+    """
 
     row: np.ndarray
     word: np.ndarray
@@ -35,7 +38,9 @@ class Expressions:
         row = np.repeat(np.arange(len(texts)), np.diff(bounds))
         words = np.insert(words, np.repeat(bounds[:-1], 2), np.tile(START, len(texts)))
         at = np.arange(len(row)) + 2 * row + 2
-        return cls(row, words[at], Spans(words).hashes(at - 1, 2), words[at - 2])
+        word, half = words[at] >> np.uint64(32), np.uint64(32)
+        return cls(row, word.astype(np.uint32).view(np.int32).astype(np.int64).view(np.uint64),
+                   word << half | Spans(words).hashes(at - 1, 2) >> half, words[at - 2])
 
 
 @dataclass
@@ -102,15 +107,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample:
             before = (mixed(found.before_pair) >> np.uint64(33) << np.uint64(1) | toxic).astype(np.uint32)
             first = np.unique(mixed(found.pair + mixed(before.astype(np.uint64))), return_index=True)[1]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.pair[first].view(np.int64)), pa.array(found.word[first].view(np.int64)),
-                 pa.array(before[first].view(np.int32))], ["key", "word", "before"])
+                [pa.array(found.pair[first].view(np.int64)), pa.array(before[first].view(np.int32))], ["key", "before"])
 
-    taught = marked.join(drawn.select("doc_id"), "doc_id", "left_anti").hint("shuffle_hash")
-    seen = texts.join(taught, "doc_id").select("text", "toxic").mapInArrow(read, "key bigint, word bigint, before int")
+    # written first, so that Spark knows how large it is and moves the texts only if it must
+    taught = materialize(marked.join(drawn.select("doc_id"), "doc_id", "left_anti"), "taught")
+    seen = texts.join(taught, "doc_id").select("text", "toxic").mapInArrow(read, "key bigint, before int")
     toxic = F.col("before").bitwiseAND(1)
     # dealt by pair, so that the distinct rows need no second shuffle to be counted
-    pairs = materialize(seen.repartition("key", "word").distinct().groupBy("key", "word").agg(
-        F.sum(toxic).alias("t"), F.sum(1 - toxic).alias("o")), "pairs")
+    pairs = materialize(seen.repartition("key").distinct().groupBy("key").agg(
+        F.sum(toxic).alias("t"), F.sum(1 - toxic).alias("o")).withColumn("word", F.shiftright("key", 32)), "pairs")
     words = materialize(pairs.groupBy("word").agg(*[F.sum((F.col(x) > 0).cast("int")).alias(x) for x in "to"]), "words")
     sums = [(order, *rows.agg(F.coalesce(F.sum("t"), F.lit(0)), F.coalesce(F.sum("o"), F.lit(0))).first())
             for order, rows in ((1, words), (2, pairs))]
