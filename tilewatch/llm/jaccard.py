@@ -113,7 +113,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 90, size: int = 3) ->
     A document is the set of its ``size``-word shingles in lower case; a shorter one is a single
     shingle. Returns for each row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     ``doc_id`` that links reach. Texts that are null or have no words link with nothing. Rows
-    without a ``doc_id`` can link others. No pair is missed, however large its group.
+    without a ``doc_id`` get the component of equal texts; a text that only such rows have links no
+    others. Between rows with a ``doc_id`` no pair is missed, however large its group.
 
     Equal sets are one class from the start. Classes that share a key are candidates. In buckets of
     more than two, sketches are compared in blocks; first only links that would span each bucket are

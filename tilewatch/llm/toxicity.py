@@ -16,6 +16,8 @@ from tilewatch.session import materialize, ship_package
 DISCOUNT = 0.75
 #: Log-ratios up to this come from other differences between the samples, such as their topics.
 CHANCE = 1.0
+#: Rows of three numbers that every task may hold; they take about 50 MB.
+SMALL = 1 << 21
 #: Stand before the first word of a text.
 START = np.array([0x5851F42D4C957F2D, 0x14057B7EF767814F], np.uint64)
 
@@ -75,6 +77,11 @@ def _lookup(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarr
     return np.where(keys[at] == asked, values[at], np.nan)
 
 
+def _to_all_if_small(table: DataFrame) -> DataFrame:
+    """Mark a written table for broadcast if it has at most :data:`SMALL` rows; a larger one is shuffled."""
+    return F.broadcast(table) if table.count() <= SMALL else table
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample: int = 10_000) -> ToxicityModel:
     """Learn from ``text`` and the ``toxic`` label of all documents that ``learnable`` admits.
 
@@ -109,13 +116,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.pair[first].view(np.int64)), pa.array(before[first].view(np.int32))], ["key", "before"])
 
-    # written first, so that Spark knows how large it is and moves the texts only if it must
+    # written first, so that its size is known and the texts are moved only if they must be
     taught = materialize(marked.join(drawn.select("doc_id"), "doc_id", "left_anti"), "taught")
-    seen = texts.join(taught, "doc_id").select("text", "toxic").mapInArrow(read, "key bigint, before int")
+    seen = texts.join(_to_all_if_small(taught), "doc_id").select("text", "toxic").mapInArrow(read, "key bigint, before int")
     toxic = F.col("before").bitwiseAND(1)
     # dealt by pair, so that the distinct rows need no second shuffle to be counted
     pairs = materialize(seen.repartition("key").distinct().groupBy("key").agg(
-        F.sum(toxic).alias("t"), F.sum(1 - toxic).alias("o")).withColumn("word", F.shiftright("key", 32)), "pairs")
+        F.sum(toxic).alias("t"), F.sum(1 - toxic).alias("o")), "pairs").withColumn("word", F.shiftright("key", 32))
     words = materialize(pairs.groupBy("word").agg(*[F.sum((F.col(x) > 0).cast("int")).alias(x) for x in "to"]), "words")
     sums = [(order, *rows.agg(F.coalesce(F.sum("t"), F.lit(0)), F.coalesce(F.sum("o"), F.lit(0))).first())
             for order, rows in ((1, words), (2, pairs))]
@@ -135,7 +142,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learnable: Column, sample:
     def evidence(ratio: str) -> Column:
         return beyond(F.col(ratio), F.lit(CHANCE))
 
-    words = words.select("word", ratio(1, F.lit(0.0)).alias("word_ratio"))
+    words = _to_all_if_small(words).select("word", ratio(1, F.lit(0.0)).alias("word_ratio"))
     pairs = pairs.join(words, "word").withColumn("ratio", ratio(2, F.col("word_ratio")))
 
     def table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
