@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept and returns them in the same columns; the
 last returns the pieces of the packed sequences. The first numbers the rows in ``_row``, and the others
-decide by that number, since a ``doc_id`` may be null or stand in many rows. :func:`run` writes each stage's result before the
+decide by that number, since a ``doc_id`` may be null or stand in many rows. The names ``_row`` and
+``_given_id`` are taken; input columns of these names are replaced. :func:`run` writes each stage's result before the
 next reads it, so that a lost executor repeats no earlier stage.
 """
 
@@ -37,7 +38,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     confirms stays. Any other must score as high as labelled texts of its size that taught nothing.
     A table without any ``lang`` teaches no languages; then every text with a letter stays.
     """
-    docs = docs.withColumn("_row", F.monotonically_increasing_id())
+    docs = docs.drop("_given_id").withColumn("_row", F.monotonically_increasing_id())
     taught = F.pmod(F.xxhash64("doc_id", F.lit("taught")), F.lit(5)) != 0
     model = fit_languages(by_row(docs), taught)
     if not model.families:
