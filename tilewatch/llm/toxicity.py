@@ -16,7 +16,7 @@ from tilewatch.session import materialize, ship_package
 DISCOUNT = 0.75
 #: Log-ratios up to this come from other differences between the samples, such as their topics.
 CHANCE = 1.0
-#: Rows of three numbers that every task may hold; they take about 50 MB.
+#: Rows of up to three numbers that every task may hold; they take about 150 MB at most.
 SMALL = 1 << 21
 #: Stand before the first word of a text.
 START = np.array([0x5851F42D4C957F2D, 0x14057B7EF767814F], np.uint64)
