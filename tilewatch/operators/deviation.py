@@ -204,32 +204,3 @@ def explode_outliers(sets: DataFrame) -> DataFrame:
 def count_over(outliers, threshold: int):
     """Exact count of entries of an ``outliers`` array that pass ``threshold``."""
     return F.size(F.filter(outliers, lambda o: o.num > o.den * F.lit(threshold))).cast("long")
-
-
-def _wide_batches(batches, profile: Profile, threshold):
-    for batch in batches:
-        n = batch.num_rows
-        rasters = batch.column("rasters").to_pylist()
-        heights = batch.column("heights").to_pylist()
-        widths = batch.column("widths").to_pylist()
-        results = []
-        for i in range(n):
-            stack = [np.frombuffer(b, dtype="<u2").reshape(h, w) for b, h, w in zip(rasters[i], heights[i], widths[i])]
-            results.append(window_deviation(stack, profile, threshold))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("seq_id"), batch.column("print_id"), batch.column("tile_id"), batch.column("layers"),
-             batch.column("saturated"), _outlier_list(results)],
-            names=["seq_id", "print_id", "tile_id", "layers", "saturated", "outliers"])
-
-
-def wide_outlier_sets(windows: DataFrame, profile: Profile | str = BOX, threshold: int | None = THRESHOLD) -> DataFrame:
-    """Outlier sets of windows that carry their own rasters (``rasters`` as 16-bit bytes, oldest first).
-
-    Used on streams, where the window state already holds the rasters; row-wise, no shuffle.
-    """
-    ship_package(windows.sparkSession)
-    if isinstance(profile, str):
-        profile = PROFILES[profile]
-    src = windows.filter(F.col("same_size")).select(
-        "seq_id", "print_id", "tile_id", "layers", "saturated", "heights", "widths", "rasters")
-    return src.mapInArrow(lambda it: _wide_batches(it, profile, threshold), SET_SCHEMA)

@@ -22,11 +22,6 @@ def drop_redeliveries(tiles: DataFrame) -> DataFrame:
             .filter(F.col("_copy") == 1).drop("_copy"))
 
 
-def redelivery_counts(tiles: DataFrame) -> DataFrame:
-    """Decoded copies per ``batch_id`` beyond the first, with the print they carry."""
-    return tiles.groupBy("batch_id", "print_id").agg((F.count("*") - 1).alias("redelivered"))
-
-
 def accept_tiles(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode ``messages`` once and return (accepted tiles, quarantined messages)."""
     good, rejected = split_errors(decode_tiles(messages))

@@ -46,13 +46,6 @@ def build_session(master: str = "local[*]", app: str = "tilewatch",
     return spark
 
 
-def apply_recommended(spark: SparkSession) -> None:
-    """Apply the SQL settings that can change on a running session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql.") and key != "spark.sql.session.timeZone":
-            spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
