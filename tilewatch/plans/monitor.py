@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tilewatch.functions.lines import payload_json, ranking_line, report_line
 from tilewatch.operators import clustering as cl
+from tilewatch.operators import cutouts, plates
 from tilewatch.operators import ranking as rk
 from tilewatch.operators.deviation import THRESHOLD, count_over, explode_outliers
 from tilewatch.operators.pixels import JAVA_SATURATION
@@ -297,3 +298,15 @@ def defect_track_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = lengths.groupBy("print_id").agg(F.sum("tracks").alias("_all"))
     return lengths.join(totals, "print_id").select("print_id", "layers", "tracks", "points",
                                                    (F.col("tracks") / F.col("_all")).alias("share"))
+
+
+def plate_defects(spark: SparkSession, data_dir: str, per_row: int = plates.TILES_PER_ROW) -> DataFrame:
+    """Each layer's defects on the whole build plate; one that lies across tile borders is a single row."""
+    return plates.plate_defects(_sets(spark, data_dir, BOX), tile_facts(spark, data_dir), per_row)
+
+
+def defect_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every defect's pixels in the three layers of its window, to inspect it without loading whole tiles."""
+    tiles, windows = _tiles_and_windows(spark, data_dir)
+    sets = sliding_outlier_sets(tiles, BOX, THRESHOLD, windows=windows)
+    return cutouts.defect_images(cl.cluster_sets(sets), windows, tiles)
