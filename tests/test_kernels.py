@@ -97,6 +97,23 @@ def test_boxsum_positions_and_skip_rule():
     assert den.tolist() == [1] * len(den)
 
 
+def test_boxsum_matches_slow_loops():
+    """Each position's sums, cell by cell; raster sizes go down to a single pixel."""
+    rng = np.random.default_rng(3)
+    for h, w in ((1, 1), (1, 6), (5, 3), (7, 9)):
+        stack = [rng.integers(0, 65536, (h, w)) for _ in range(3)]
+        masked = [np.where((a >= BOXSUM.low) & (a <= BOXSUM.high), a, 0) for a in stack[::-1]]
+        want = {}
+        for x in range(h + 4):
+            for y in range(w + 4):
+                cells = [(ring, masked[dz][x + dx - 2, y + dy - 2]) for dz, dx, dy, ring in neighbour_offsets(BOXSUM)
+                         if 0 <= x + dx - 2 < h and 0 <= y + dy - 2 < w]
+                if {ring for ring, _ in cells} == {"near", "far"}:
+                    want[x, y] = abs(sum(int(v) if ring == "near" else -int(v) for ring, v in cells))
+        xs, ys, num, _ = window_deviation(stack, BOXSUM, None)
+        assert dict(zip(zip(xs.tolist(), ys.tolist(), strict=True), num.tolist(), strict=True)) == want
+
+
 @settings(max_examples=12, deadline=None)
 @given(st.integers(0, 2**31 - 1), st.floats(0.3, 0.95), st.integers(3, 8), st.sampled_from(["xy", "yx"]))
 def test_dense_lattice_matches_slow(seed, fill, min_samples, scan):

@@ -4,7 +4,7 @@ Rasters are gathered to their windows by one join on ``batch_id`` and one
 shuffle by ``seq_id`` (each tile is copied to the at most 3 windows it belongs
 to, so every group holds exactly 3 rows and no key can be hot). The rows of a
 window then arrive consecutively, sorted by position, and a ``mapInArrow``
-computes the ring sums with shifted numpy slices, one window at a time.
+computes the ring sums from running sums along the rows, one window at a time.
 
 Arithmetic is exact: ring sums and counts are 64-bit integers and a pixel is an
 outlier when ``num > threshold * den``, where ``deviation = num / den``.
@@ -12,13 +12,15 @@ outlier when ``num > threshold * den``, where ``deviation = num / den``.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tilewatch.operators.profiles import BOX, PROFILES, Profile, neighbour_offsets
+from tilewatch.operators.profiles import BOX, PROFILES, Profile, ring_rows
 from tilewatch.session import ship_package
 
 THRESHOLD = 6000
@@ -47,6 +49,35 @@ def _mask(values: np.ndarray, profile: Profile) -> np.ndarray:
     return np.where((values >= profile.low) & (values <= profile.high), values, 0)
 
 
+def _ring_sums(top_first: list[np.ndarray], profile: Profile) -> tuple[np.ndarray, np.ndarray]:
+    """Sums over the near and the far ring of every position; cells outside the rasters are 0.
+
+    A row of a ring is a difference of two running sums, however wide it is, and serves every position.
+    """
+    (h, w), r = top_first[0].shape, profile.reach
+    pad = 2 * r if profile.padded_positions else r
+    out_h, out_w = h + 2 * (pad - r), w + 2 * (pad - r)
+    near, both = np.zeros((2, out_h, out_w), np.int64)
+    for values, rows in zip(top_first, ring_rows(profile), strict=True):
+        sums = np.zeros((h + 2 * pad, w + 2 * pad + 1), np.int64)
+        sums[pad: pad + h, pad + 1: pad + 1 + w] = values
+        np.cumsum(sums, axis=1, out=sums)
+        spans = {}
+        for dx, *reaches in rows:
+            for total, m in zip((near, both), reaches, strict=True):
+                if m >= 0:
+                    if m not in spans:
+                        spans[m] = sums[:, r + m + 1: r + m + 1 + out_w] - sums[:, r - m: r - m + out_w]
+                    total += spans[m][r + dx: r + dx + out_h]
+    return near, both - near
+
+
+@lru_cache(maxsize=4)
+def _ring_counts(h: int, w: int, profile: Profile) -> tuple[np.ndarray, np.ndarray]:
+    """How many cells of each ring lie inside; the same for all rasters of a size."""
+    return _ring_sums([np.ones((h, w), np.int64)] * profile.depth_used, profile)
+
+
 def window_deviation(stack_oldest_first: list[np.ndarray], profile: Profile = BOX,
                      threshold: int | None = THRESHOLD):
     """Deviation of one window: returns ``(x, y, num, den)`` arrays in row-major order.
@@ -54,23 +85,9 @@ def window_deviation(stack_oldest_first: list[np.ndarray], profile: Profile = BO
     ``stack_oldest_first`` holds the window's rasters as 2-D integer arrays. With
     ``threshold=None`` every scored position is returned, else only outliers.
     """
-    raw = [np.asarray(a, dtype=np.int64) for a in stack_oldest_first]
-    top_first = raw[::-1]
+    top_first = [np.asarray(a) for a in stack_oldest_first[::-1]]
     h, w = top_first[0].shape
-    r = profile.reach
-    pad = 2 * r if profile.padded_positions else r
-    out_h, out_w = (h + 2 * r, w + 2 * r) if profile.padded_positions else (h, w)
-    values = [np.pad(_mask(a, profile), pad) for a in top_first[:profile.depth_used]]
-    inside = np.pad(np.ones((h, w), dtype=np.int64), pad)
-    sums = {"near": np.zeros((out_h, out_w), np.int64), "far": np.zeros((out_h, out_w), np.int64)}
-    counts = {"near": np.zeros((out_h, out_w), np.int64), "far": np.zeros((out_h, out_w), np.int64)}
-    for dz, dx, dy, ring in neighbour_offsets(profile):
-        rows = slice(r + dx, r + dx + out_h)
-        cols = slice(r + dy, r + dy + out_w)
-        sums[ring] += values[dz][rows, cols]
-        if profile.near_count is None:
-            counts[ring] += inside[rows, cols]
-    sn, sf = sums["near"], sums["far"]
+    sn, sf = _ring_sums([_mask(a, profile) for a in top_first[:profile.depth_used]], profile)
     if profile.near_count is not None:
         cn, cf = profile.near_count, profile.far_count
         centre = top_first[0]
@@ -78,12 +95,12 @@ def window_deviation(stack_oldest_first: list[np.ndarray], profile: Profile = BO
         num = np.abs(sn * cf - sf * cn)
         den = np.full(num.shape, cn * cf, np.int64)
     elif profile.padded_positions:
-        cn, cf = counts["near"], counts["far"]
+        cn, cf = _ring_counts(h, w, profile)
         scored = (cn > 0) & (cf > 0)
         num = np.abs(sn - sf)
         den = np.ones(num.shape, np.int64)
     else:
-        cn, cf = counts["near"], counts["far"]
+        cn, cf = _ring_counts(h, w, profile)
         scored = cf > 0
         num = np.abs(sn * cf - sf * cn)
         den = cn * cf

@@ -17,6 +17,7 @@ ring (the pixel itself included) and cells at ``2 < d <= 4`` the far ring.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 
 @dataclass(frozen=True)
@@ -54,3 +55,16 @@ def neighbour_offsets(profile: Profile) -> list[tuple[int, int, int, str]]:
                 elif d <= 4:
                     out.append((dz, dx, dy, "far"))
     return out
+
+
+@lru_cache
+def ring_rows(profile: Profile) -> list[list[tuple[int, int, int]]]:
+    """For each layer from the top, ``(dx, near, both)``: how far the near ring and both rings reach in ``dy``.
+
+    A reach of -1 means that the ring has no cell in that row.
+    """
+    rows = [dict() for _ in range(profile.depth_used)]
+    for dz, dx, dy, ring in neighbour_offsets(profile):
+        near, both = rows[dz].get(dx, (-1, -1))
+        rows[dz][dx] = (max(near, dy) if ring == "near" else near, max(both, dy))
+    return [[(dx, *reaches) for dx, reaches in layer.items()] for layer in rows]
