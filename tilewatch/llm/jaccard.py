@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilewatch.functions.batches import sized_slices
 from tilewatch.llm.members import Members
-from tilewatch.llm.text import LOWER_CASE, mixed, shingles, sized_slices, word_hashes
+from tilewatch.llm.text import LOWER_CASE, mixed, shingles, word_hashes
 from tilewatch.operators.components import connected_components
 from tilewatch.session import materialize, ship_package
 

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilewatch.functions.batches import sized_slices
 from tilewatch.llm.members import Members
-from tilewatch.llm.text import LETTERS, Spans, mixed, sized_slices, word_hashes
+from tilewatch.llm.text import LETTERS, Spans, mixed, word_hashes
 from tilewatch.session import materialize, ship_package
 
 #: Bins of a signature. Far more bins than shingles make nearly every shingle of an item a minimum.

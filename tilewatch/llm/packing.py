@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tilewatch.llm.text import sized_slices
+from tilewatch.functions.batches import sized_slices
 from tilewatch.llm.tokens import encoder
 from tilewatch.session import ship_package
 

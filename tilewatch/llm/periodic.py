@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tilewatch.llm.text import AS_WRITTEN, sized_slices, word_hashes
+from tilewatch.functions.batches import sized_slices
+from tilewatch.llm.text import AS_WRITTEN, word_hashes
 from tilewatch.session import ship_package
 
 PERIODS = 4  # a run has at least so many

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tilewatch.llm.text import sized_slices
+from tilewatch.functions.batches import sized_slices
 from tilewatch.session import ship_package
 
 LEAST_SCORE = 0.5

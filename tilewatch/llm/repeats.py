@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewatch.llm.text import Spans, mixed, sized_slices
+from tilewatch.functions.batches import sized_slices
+from tilewatch.llm.text import Spans, mixed
 from tilewatch.session import materialize, ship_package
 
 #: Reads a text column as unit hashes and the bounds of each text's units.

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilewatch.llm.text import sized_slices
+from tilewatch.functions.batches import sized_slices
 from tilewatch.llm.tokens import encoder
 from tilewatch.session import materialize, ship_package
 

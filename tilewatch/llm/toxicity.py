@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilewatch.llm.text import LETTERS, Spans, mixed, sized_slices, word_hashes
+from tilewatch.functions.batches import sized_slices
+from tilewatch.llm.text import LETTERS, Spans, mixed, word_hashes
 from tilewatch.session import materialize, ship_package
 
 DISCOUNT = 0.75

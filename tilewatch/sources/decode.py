@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tilewatch.functions.batches import VALUES, sized_lists, sized_slices
 from tilewatch.functions.msgpack import MsgpackError, unpack_fields
 from tilewatch.functions.tiff import TiffError, read_tiff
 from tilewatch.session import ship_package
@@ -21,6 +22,7 @@ from tilewatch.session import ship_package
 _INT32 = (-(1 << 31), (1 << 31) - 1)
 _INT64_MAX = (1 << 63) - 1
 _KEYS = ("batch_id", "print_id", "tile_id", "layer", "tif")
+MESSAGE_BYTES = 1 << 20  # of messages unpacked at a time
 
 ID_FIELDS = [
     T.StructField("batch_id", T.LongType()),
@@ -85,6 +87,20 @@ def unpack_tile_message(value):
     return ids, tif, None
 
 
+def _image(tif, error):
+    """``(height, width, raster, error)`` of a TIFF; no image where there is an error already."""
+    if error is not None:
+        return None, None, None, error
+    try:
+        return (*read_tiff(tif), None)
+    except TiffError as exc:
+        return None, None, None, f"tif is not a valid image: {exc}"
+
+
+def _pixels(raster) -> int:
+    return 0 if raster is None else raster.size
+
+
 def _ids_arrays(rows):
     return [
         pa.array([r["batch_id"] for r in rows], pa.int64()),
@@ -134,28 +150,22 @@ def _range_columns(bounds: tuple[int, ...]):
 
 def _decode_batches(batches, raster_columns, schema: T.StructType):
     """Decode messages; ``raster_columns`` makes the columns after height and width, or ``tif`` stays if it is None."""
-    for batch in batches:
-        ids, tifs, errors, sizes, rasters = [], [], [], [], []
-        for value in batch.column("value").to_pylist():
-            row_ids, tif, error = unpack_tile_message(value)
-            h = w = raster = None
-            if error is None and raster_columns:
-                try:
-                    h, w, raster = read_tiff(tif)
-                except TiffError as exc:
-                    error = f"tif is not a valid image: {exc}"
-            ids.append(row_ids)
-            tifs.append(tif)
-            errors.append(error)
-            sizes.append((h, w))
-            rasters.append(raster)
-        if raster_columns:
-            image = [pa.array([size[i] for size in sizes], pa.int32()) for i in (0, 1)] + raster_columns(rasters)
-        else:
-            image = [pa.array(tifs, pa.binary())]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("msg_offset"), batch.column("received_at"), *_ids_arrays(ids), *image,
-             pa.array(errors, pa.string())], names=schema.fieldNames())
+    def decoded(value):
+        ids, tif, error = unpack_tile_message(value.as_py())
+        return (ids, tif, *(_image(tif, error) if raster_columns else (None, None, None, error)))
+
+    for batch in sized_slices(batches, "value", MESSAGE_BYTES):
+        start = 0
+        for rows in sized_lists(map(decoded, batch.column("value")), lambda row: _pixels(row[4])):
+            ids, tifs, heights, widths, rasters, errors = zip(*rows, strict=True)
+            if raster_columns:
+                image = [pa.array(heights, pa.int32()), pa.array(widths, pa.int32()), *raster_columns(rasters)]
+            else:
+                image = [pa.array(tifs, pa.binary())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(name).slice(start, len(rows)) for name in ("msg_offset", "received_at")]
+                + [*_ids_arrays(ids), *image, pa.array(errors, pa.string())], names=schema.fieldNames())
+            start += len(rows)
 
 
 def _schema(*image: T.StructField) -> T.StructType:
@@ -204,6 +214,21 @@ def decode_packed_tiles(messages: DataFrame) -> DataFrame:
     return _decoded(messages, _packed_columns, *RASTER_FIELDS[:2], T.StructField("raster", T.BinaryType()))
 
 
+def _unpacked_batches(batches):
+    for batch in sized_slices(batches, "raster", 2 * VALUES):
+        rasters = [None if raster is None else np.frombuffer(raster, "<u2") for raster in batch.column("raster").to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pixel_list_array(rasters)],
+                                         names=[*batch.schema.names[:-1], "pixels"])
+
+
+def unpack_rasters(tiles: DataFrame) -> DataFrame:
+    """Turn ``raster``, as :func:`decode_packed_tiles` makes it, into ``pixels``."""
+    ship_package(tiles.sparkSession)
+    kept = [field for field in tiles.schema.fields if field.name != "raster"]
+    return tiles.select(*(field.name for field in kept), "raster").mapInArrow(
+        _unpacked_batches, T.StructType([*kept, RASTER_FIELDS[-1]]))
+
+
 def decode_value_ranges(messages: DataFrame, bounds: tuple[int, ...]) -> DataFrame:
     """As :func:`decode_tiles`, with ``ranges`` in place of the pixels.
 
@@ -215,26 +240,18 @@ def decode_value_ranges(messages: DataFrame, bounds: tuple[int, ...]) -> DataFra
 
 
 def _raster_batches(batches):
-    for batch in batches:
-        tifs = batch.column("tif").to_pylist()
-        errors = batch.column("error").to_pylist()
-        heights, widths, rasters = [], [], []
-        for i, tif in enumerate(tifs):
-            h = w = raster = None
-            if errors[i] is None:
-                try:
-                    h, w, raster = read_tiff(tif)
-                except TiffError as exc:
-                    errors[i] = f"tif is not a valid image: {exc}"
-            heights.append(h)
-            widths.append(w)
-            rasters.append(raster)
-        cols = [batch.column(n) for n in ("msg_offset", "received_at", "batch_id", "print_id", "tile_id", "layer")]
-        cols += [pa.array(heights, pa.int32()), pa.array(widths, pa.int32()), pixel_list_array(rasters),
-                 pa.array(errors, pa.string())]
-        yield pa.RecordBatch.from_arrays(
-            cols, names=["msg_offset", "received_at", "batch_id", "print_id", "tile_id", "layer",
-                         "height", "width", "pixels", "error"])
+    ids = ["msg_offset", "received_at", "batch_id", "print_id", "tile_id", "layer"]
+    for batch in sized_slices(batches, "tif", MESSAGE_BYTES):
+        start = 0
+        images = (_image(tif.as_py(), error.as_py())
+                  for tif, error in zip(batch.column("tif"), batch.column("error"), strict=True))
+        for rows in sized_lists(images, lambda row: _pixels(row[2])):
+            heights, widths, rasters, errors = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(name).slice(start, len(rows)) for name in ids]
+                + [pa.array(heights, pa.int32()), pa.array(widths, pa.int32()), pixel_list_array(rasters),
+                   pa.array(errors, pa.string())], names=[*ids, "height", "width", "pixels", "error"])
+            start += len(rows)
 
 
 def decode_rasters(decoded: DataFrame) -> DataFrame:
