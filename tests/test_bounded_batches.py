@@ -6,11 +6,16 @@ import datetime as dt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tilewatch.functions.batches import VALUES, sized_lists, sized_slices
 from tilewatch.functions.msgpack import packb
 from tilewatch.functions.tiff import write_tiff
+from tilewatch.operators.deviation import _window_batches, window_deviation
+from tilewatch.operators.profiles import BOX, BOXSUM
+from tilewatch.operators.sliding import _walk_batches
+from tilewatch.session import materialize
 from tilewatch.sources import decode
 
 SIDE = 128
@@ -18,6 +23,15 @@ TILES = 3 * VALUES // SIDE**2
 RASTERS = np.random.default_rng(3).integers(0, 65536, (TILES, SIDE * SIDE)).astype(np.uint16)
 
 
+@pytest.fixture(scope="module")
+def tiles() -> pa.RecordBatch:
+    n = len(RASTERS)
+    return pa.RecordBatch.from_pydict({
+        "batch_id": pa.array(range(n), pa.int64()), "print_id": ["A"] * n, "tile_id": pa.array([0] * n, pa.int32()),
+        "layer": pa.array(range(n), pa.int32()), "height": pa.array([SIDE] * n, pa.int32()),
+        "width": pa.array([SIDE] * n, pa.int32()), "pixels": decode.pixel_list_array(list(RASTERS)), "_chunk": [0] * n})
+
+
 def values_in(column) -> int:
     return len(column.flatten())
 
@@ -39,6 +53,30 @@ def test_decoding_makes_small_batches(deflate):
     assert table["batch_id"].to_pylist() == [0, None, *range(1, TILES)]
 
 
+@pytest.mark.parametrize("profile", [BOX, BOXSUM])
+def test_walk_makes_small_batches_of_all_windows(tiles, profile):
+    made = list(_walk_batches([tiles], ["print_id", "tile_id"], profile, None, 3, 65000))
+    assert max(values_in(b.column("outliers")) for b in made) <= 1.2 * VALUES
+    rows = [r for b in made for r in b.select(["seq_id", "edge"]).to_pylist()]
+    assert sorted(r["seq_id"] for r in rows if not r["edge"]) == list(range(2, TILES))
+    assert sorted(r["seq_id"] for r in rows if r["edge"]) == [0, 1, TILES - 2, TILES - 1]
+    last = next(b for b in reversed(made) if not b.column("edge")[0].as_py())
+    last = last.filter(pa.compute.invert(last.column("edge"))).column("outliers")[-1].values
+    expected = window_deviation([r.reshape(SIDE, SIDE) for r in RASTERS[-3:]], profile, None)
+    assert np.array_equal(last.field("num").to_numpy()[-len(expected[2]):], expected[2])
+
+
+def test_gathered_windows_come_in_small_batches(tiles):
+    rows = tiles.select(["print_id", "tile_id", "height", "width", "pixels"])
+    n = TILES // 3 * 3
+    ids = {"seq_id": pa.array([i // 3 for i in range(n)], pa.int64()), "pos": pa.array([i % 3 for i in range(n)], pa.int32()),
+           "layers": pa.array([[0, 1, 2]] * n, pa.list_(pa.int32())), "saturated": pa.array([0] * n, pa.int32())}
+    batch = pa.RecordBatch.from_pydict(ids | dict(zip(rows.schema.names, rows.slice(0, n).columns, strict=True)))
+    made = list(_window_batches([batch], BOX, None, 3))
+    assert len(made) > 1
+    assert [i for b in made for i in b.column("seq_id").to_pylist()] == list(range(n // 3))
+
+
 def test_packed_rasters_come_back_in_small_batches():
     packed = pa.RecordBatch.from_pydict({"batch_id": pa.array(range(TILES), pa.int64()),
                                          "raster": pa.array([r.tobytes() for r in RASTERS], pa.binary())})
@@ -47,6 +85,12 @@ def test_packed_rasters_come_back_in_small_batches():
     assert np.array_equal(np.concatenate([b.column("pixels").flatten().to_numpy() for b in made]), RASTERS.ravel())
 
 
+def test_wide_rows_are_written_in_small_groups(spark):
+    written = materialize(spark.range(0, 1000, 1, 1), "groups", 100)
+    data = pq.ParquetFile(written.inputFiles()[0].removeprefix("file://")).metadata
+    assert max(data.row_group(i).num_rows for i in range(data.num_row_groups)) <= 100
+
+
 def test_slices_and_lists_keep_every_row():
     batch = pa.RecordBatch.from_pydict({"a": pa.array([[1] * 5, None, [], [1] * 2, [1] * 9])})
     assert [b.num_rows for b in sized_slices([batch], "a", 5)] == [3, 1, 1]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tilewatch.functions.batches import VALUES, sized_slices
 from tilewatch.operators.profiles import BOX, PROFILES, Profile, ring_rows
 from tilewatch.session import ship_package
 
@@ -127,6 +128,12 @@ def _outlier_list(per_window) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
+def let_go(tiles: list[dict]) -> None:
+    """Copy the rasters of tiles that are kept, as each would hold its whole record batch in memory."""
+    for tile in tiles:
+        tile["raster"] = tile["raster"].copy()
+
+
 def _window_batches(batches, profile: Profile, threshold, depth: int):
     """Consume rows sorted by (seq_id, pos); emit one row per complete window."""
     pending: list[dict] = []
@@ -154,7 +161,7 @@ def _window_batches(batches, profile: Profile, threshold, depth: int):
         out_rows.clear()
         return batch
 
-    for batch in batches:
+    for batch in sized_slices(batches, "pixels", VALUES):
         cols = {name: batch.column(name) for name in batch.schema.names}
         seq = cols["seq_id"].to_pylist()
         pos = cols["pos"].to_pylist()
@@ -177,6 +184,7 @@ def _window_batches(batches, profile: Profile, threshold, depth: int):
         out = flush()
         if out is not None:
             yield out
+        let_go(pending)
     if pending:
         finish(pending)
     out = flush()

@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tilewatch.functions.batches import VALUES, sized_slices
 from tilewatch.operators.deviation import (SET_SCHEMA, THRESHOLD, _outlier_list, _window_batches,
-                                           window_deviation)
+                                           let_go, window_deviation)
 from tilewatch.operators.profiles import BOX, PROFILES, Profile
 from tilewatch.operators.windows import CHUNK, DEPTH, KEYS, layer_windows
-from tilewatch.session import materialize, ship_package
+from tilewatch.session import WIDE_ROWS, materialize, ship_package
 from tilewatch.sources.decode import pixel_list_array
 
 WALK = T.StructType(SET_SCHEMA.fields + [
@@ -75,7 +76,7 @@ def _walk_batches(batches, keys, profile: Profile, threshold, depth: int, satura
         edges.clear()
         return batch
 
-    for batch in batches:
+    for batch in sized_slices(batches, "pixels", VALUES):
         cols = {name: batch.column(name).to_pylist() for name in batch.schema.names if name != "pixels"}
         pix = batch.column("pixels")
         offsets = pix.offsets.to_numpy()
@@ -103,6 +104,7 @@ def _walk_batches(batches, keys, profile: Profile, threshold, depth: int, satura
         out = emit()
         if out is not None:
             yield out
+        let_go(history)
     close_group()
     out = emit()
     if out is not None:
@@ -125,7 +127,7 @@ def sliding_outlier_sets(tiles: DataFrame, profile: Profile | str = BOX, thresho
                .withColumn("_chunk", F.floor(F.col("batch_id") / F.lit(chunk))))
     walked = (chunked.repartition(*keys, "_chunk").sortWithinPartitions(*keys, "_chunk", "batch_id")
               .mapInArrow(lambda it: _walk_batches(it, keys, profile, threshold, depth, saturation), WALK))
-    walked = materialize(walked, "walk")
+    walked = materialize(walked, "walk", WIDE_ROWS)
     inside = walked.filter(~F.col("edge")).select(*SET_SCHEMA.fieldNames())
 
     if windows is None:

@@ -13,7 +13,7 @@ from tilewatch.operators import pixels as px
 from tilewatch.operators.ingest import TILE_COLUMNS, accept_tiles, drop_redeliveries
 from tilewatch.operators.windows import layer_gaps as gaps_of
 from tilewatch.session import materialize as write_and_read
-from tilewatch.session import stable_run_dir
+from tilewatch.session import WIDE_ROWS, stable_run_dir
 from tilewatch.sources.decode import (decode_messages, decode_rasters, decode_tiles, decode_value_ranges,
                                       split_errors)
 from tilewatch.sources.tables import read_messages
@@ -31,7 +31,7 @@ def accepted_tiles(spark: SparkSession, data_dir: str, materialize: bool = False
     """
     tiles, _ = accept_tiles(read_messages(spark, data_dir))
     if materialize:
-        tiles = write_and_read(tiles, "tiles")
+        tiles = write_and_read(tiles, "tiles", WIDE_ROWS)
     return tiles
 
 
