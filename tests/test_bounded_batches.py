@@ -12,7 +12,8 @@ import pytest
 from tilewatch.functions.batches import VALUES, sized_lists, sized_slices
 from tilewatch.functions.msgpack import packb
 from tilewatch.functions.tiff import write_tiff
-from tilewatch.operators.deviation import _window_batches, window_deviation
+from tilewatch.operators.clustering import _cluster_batches
+from tilewatch.operators.deviation import _outlier_list, _window_batches, window_deviation
 from tilewatch.operators.profiles import BOX, BOXSUM
 from tilewatch.operators.sliding import _walk_batches
 from tilewatch.session import materialize
@@ -77,6 +78,18 @@ def test_gathered_windows_come_in_small_batches(tiles):
     assert [i for b in made for i in b.column("seq_id").to_pylist()] == list(range(n // 3))
 
 
+def test_clustering_makes_small_batches():
+    x, y = (a.astype(np.int32) for a in np.divmod(np.arange(4096), 64))
+    n = 3 * VALUES // 4096
+    one = np.ones(4096, np.int64)
+    sets = pa.RecordBatch.from_pydict({"seq_id": pa.array(range(n), pa.int64()), "outliers": _outlier_list([(x, y, one, one)] * n)})
+    made = list(_cluster_batches([sets], "outliers", 20.0, 5, "xy", ["seq_id"]))
+    assert max(values_in(b.column("points")) for b in made) <= VALUES
+    table = pa.Table.from_batches(made)
+    assert table["seq_id"].to_pylist() == list(range(n))
+    assert table["centroids"].to_pylist() == [[{"x": 31.5, "y": 31.5, "count": 4096}]] * n
+
+
 def test_packed_rasters_come_back_in_small_batches():
     packed = pa.RecordBatch.from_pydict({"batch_id": pa.array(range(TILES), pa.int64()),
                                          "raster": pa.array([r.tobytes() for r in RASTERS], pa.binary())})

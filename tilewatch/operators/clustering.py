@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tilewatch.functions.batches import VALUES, sized_slices
 from tilewatch.session import ship_package
 
 EPS = 20.0
@@ -186,7 +187,7 @@ def centroids(xs, ys, cluster) -> list[tuple[float, float, int]]:
 
 
 def _cluster_batches(batches, points_col: str, eps: float, min_samples: int, scan: str, keep: list[str]):
-    for batch in batches:
+    for batch in sized_slices(batches, points_col, VALUES):
         pts = batch.column(points_col)
         offsets = pts.offsets.to_numpy()
         flat = pts.values
