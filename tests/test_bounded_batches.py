@@ -17,6 +17,7 @@ from tilewatch.operators.deviation import _outlier_list, _window_batches, window
 from tilewatch.operators.profiles import BOX, BOXSUM
 from tilewatch.operators.sliding import _walk_batches
 from tilewatch.session import materialize
+from tilewatch.sinks.rasters import _message_batches, _tiff_batches
 from tilewatch.sources import decode
 
 SIDE = 128
@@ -90,6 +91,14 @@ def test_clustering_makes_small_batches():
     assert table["centroids"].to_pylist() == [[{"x": 31.5, "y": 31.5, "count": 4096}]] * n
 
 
+@pytest.mark.parametrize("encode, column", [(_tiff_batches, "tif"), (_message_batches, "value")])
+def test_encoding_makes_small_batches(tiles, encode, column):
+    made = list(encode([tiles], False))
+    assert len(made) >= 3
+    assert sum(b.num_rows for b in made) == TILES
+    assert max(sum(map(len, b.column(column).to_pylist())) for b in made) < 2.2 * VALUES
+
+
 def test_packed_rasters_come_back_in_small_batches():
     packed = pa.RecordBatch.from_pydict({"batch_id": pa.array(range(TILES), pa.int64()),
                                          "raster": pa.array([r.tobytes() for r in RASTERS], pa.binary())})
