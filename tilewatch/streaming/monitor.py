@@ -11,11 +11,8 @@ from __future__ import annotations
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tilewatch.functions.lines import ranking_line, report_line, saturation_line
 from tilewatch.operators.deviation import THRESHOLD
@@ -24,7 +21,7 @@ from tilewatch.operators.profiles import BOX, PROFILES, Profile
 from tilewatch.operators.ranking import ranking_table
 from tilewatch.sinks.clients import publish_lines
 from tilewatch.sinks.rasters import masked_tiffs
-from tilewatch.sources.decode import decode_packed_tiles, decode_value_ranges, split_errors
+from tilewatch.sources.decode import decode_packed_tiles, decode_value_ranges, split_errors, unpack_rasters
 from tilewatch.streaming.windows import KEYS, LATE, QUARANTINE, TILE, Judgement, stateful_windows
 
 REPORT_COLUMNS = ["seq_id", "print_id", "tile_id", "saturated", "centroids"]
@@ -49,12 +46,6 @@ class MonitorPaths:
         return f"{self.checkpoint_dir}/{name}"
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def raster_pixels(rasters: pd.Series) -> pd.Series:
-    """Pixel values of rasters held as little-endian 16-bit bytes."""
-    return rasters.map(lambda raster: np.frombuffer(raster, "<u2").astype(np.int32))
-
-
 def write_epoch(df: DataFrame, path: str, epoch_id: int, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(f"{path}/epoch={epoch_id}")
 
@@ -101,9 +92,8 @@ def _quarantine(rows: DataFrame) -> DataFrame:
 
 
 def _masked(rows: DataFrame) -> DataFrame:
-    return masked_tiffs(rows.filter(F.col("kind") == TILE).select(
-        F.col("seq_id").alias("batch_id"), "print_id", "tile_id", "layer", "height", "width",
-        raster_pixels("raster").alias("pixels")))
+    return masked_tiffs(unpack_rasters(rows.filter(F.col("kind") == TILE).select(
+        F.col("seq_id").alias("batch_id"), "print_id", "tile_id", "layer", "height", "width", "raster")))
 
 
 _TABLES = {"saturation": _saturation, "windows": _windows, "rankings": _rankings, "alerts": _alerts, "late": _late,
