@@ -74,15 +74,21 @@ class WordEncoder:
         """(places, codes, bounds): text ``i`` is the words ``places[codes[bounds[i]:bounds[i + 1]]]``."""
         pieces, bounds = _pieces(texts)
         coded = pieces.dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(hash, words), np.int64, len(words))  # far smaller than the words themselves
         if len(self._hashes) + len(words) > KEPT_WORDS:
             self._forget()
-        known = np.searchsorted(self._hashes, hashes, "right") > np.searchsorted(self._hashes, hashes)
+        order = np.argsort(hashes)  # in order, searches stay in the processor's cache
+        at = np.empty(len(words), np.int64)
+        at[order] = np.searchsorted(self._hashes, hashes[order])
+        known = at < len(self._hashes)
+        known[known] = self._hashes[at[known]] == hashes[known]
         new = np.flatnonzero(~known)
+        places = np.empty(len(words), np.int64)
+        places[known] = self._places[at[known]]
+        places[new] = len(self._hashes) + np.arange(len(new))
         if len(new):
-            self._learn([words[i] for i in new], hashes[new])
-        places = self._places[np.searchsorted(self._hashes, hashes)]
+            self._learn(words[new].tolist(), hashes[new])
         return places, coded.indices.to_numpy(), bounds
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
