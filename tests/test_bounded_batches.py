@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +21,7 @@ from tilewatch.operators.sliding import _walk_batches
 from tilewatch.session import materialize
 from tilewatch.sinks.rasters import _message_batches, _tiff_batches
 from tilewatch.sources import decode
+from tilewatch.streaming.windows import HELD_BYTES, _by_arrival
 
 SIDE = 128
 TILES = 3 * VALUES // SIDE**2
@@ -117,3 +120,16 @@ def test_slices_and_lists_keep_every_row():
     batch = pa.RecordBatch.from_pydict({"a": pa.array([[1] * 5, None, [], [1] * 2, [1] * 9])})
     assert [b.num_rows for b in sized_slices([batch], "a", 5)] == [3, 1, 1]
     assert list(sized_lists([5, 0, 2, 2, 9, 1], int, 4)) == [[5], [0, 2, 2], [9], [1]]
+
+
+def test_rasters_that_wait_for_their_turn_are_not_held_in_memory():
+    n, size = 40, HELD_BYTES // 4
+    pdfs = (pd.DataFrame({"msg_offset": [i], "raster": [bytes([i]) * size if i else None]}) for i in reversed(range(n)))
+    tracemalloc.start()
+    try:
+        rows = [(r.msg_offset, r.raster == (bytes([r.msg_offset]) * size if r.msg_offset else None)) for r in _by_arrival(pdfs)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == [(i, True) for i in range(n)]
+    assert peak < 4 * HELD_BYTES

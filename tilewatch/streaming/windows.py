@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,7 @@ from tilewatch.session import ship_package
 DEPTH = 3
 KEYS = ("print_id", "tile_id")
 TILE, LATE, QUARANTINE = "tile", "late", "quarantine"
+HELD_BYTES = 8 << 20  # of a group's rasters that wait in memory for their turn
 
 OUTPUT = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -98,10 +100,24 @@ def _state_schema(depth: int) -> T.StructType:
 
 
 def _by_arrival(pdfs):
-    """All rows in order of ``msg_offset``. Each is let go once it has been handled, with its raster."""
-    rows = sorted((row for pdf in pdfs for row in pdf.itertuples(index=False)), key=lambda r: -r.msg_offset)
-    while rows:
-        yield rows.pop()
+    """All rows in order of ``msg_offset``.
+
+    The whole group has to be sorted, but only its ids stay in memory. Rasters wait in a temporary file
+    once they exceed :data:`HELD_BYTES`, as a tile position can have any number of tiles.
+    """
+    rows = []
+    with SpooledTemporaryFile(HELD_BYTES) as rasters:
+        for row in chain.from_iterable(pdf.itertuples(index=False) for pdf in pdfs):
+            start = rasters.tell()
+            size = None if row.raster is None else rasters.write(row.raster)
+            rows.append((row._replace(raster=None), start, size))
+        rows.sort(key=lambda r: -r[0].msg_offset)
+        while rows:
+            row, start, size = rows.pop()
+            if size is not None:
+                rasters.seek(start)
+                row = row._replace(raster=rasters.read(size))
+            yield row
 
 
 def _window_fn(depth: int, saturation: int, judgement: Judgement, keep_rasters: bool, idle_timeout: float | None):
