@@ -14,10 +14,11 @@ import pytest
 from tilewatch.functions.batches import VALUES, sized_lists, sized_slices
 from tilewatch.functions.msgpack import packb
 from tilewatch.functions.tiff import write_tiff
-from tilewatch.operators.clustering import _cluster_batches
+from tilewatch.operators.clustering import _cluster_batches, cluster_sets
 from tilewatch.operators.deviation import _outlier_list, _window_batches, window_deviation
 from tilewatch.operators.profiles import BOX, BOXSUM
-from tilewatch.operators.sliding import _walk_batches
+from tilewatch.operators.sliding import _walk_batches, sliding_outlier_sets
+from tilewatch.plans.tiles import accepted_tiles
 from tilewatch.session import materialize
 from tilewatch.sinks.rasters import _message_batches, _tiff_batches
 from tilewatch.sources import decode
@@ -94,6 +95,17 @@ def test_clustering_makes_small_batches():
     assert table["centroids"].to_pylist() == [[{"x": 31.5, "y": 31.5, "count": 4096}]] * n
 
 
+def test_reports_carry_no_more_of_dense_outliers_than_their_places(spark, sf_small):
+    tiles = accepted_tiles(spark, sf_small)
+    full, places = (sliding_outlier_sets(tiles, BOXSUM, measured=m) for m in (True, False))
+    assert [f.name for f in places.schema["outliers"].dataType.elementType] == ["x", "y"]
+    reports = cluster_sets(places, labelled=False)
+    assert "points" not in reports.columns
+    expected = cluster_sets(full).select(*reports.columns).orderBy("seq_id").collect()
+    assert any(row.centroids for row in expected)
+    assert reports.orderBy("seq_id").collect() == expected
+
+
 @pytest.mark.parametrize("encode, column", [(_tiff_batches, "tif"), (_message_batches, "value")])
 def test_encoding_makes_small_batches(tiles, encode, column):
     made = list(encode([tiles], False))

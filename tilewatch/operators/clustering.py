@@ -141,7 +141,8 @@ def dbscan(xs, ys, eps: float = EPS, min_samples: int = MIN_SAMPLES, scan: str =
             ib = core_cells.get(other)
             if ib is None or find(key) == find(other):
                 continue
-            if surely_close(key, other) or close(ia, ib).any():
+            # in dense cells a few of the cores already show it
+            if surely_close(key, other) or close(ia[::8], ib[::8]).any() or close(ia, ib).any():
                 parent[find(other)] = find(key)
 
     rank = np.empty(n, dtype=np.int64)
@@ -186,59 +187,60 @@ def centroids(xs, ys, cluster) -> list[tuple[float, float, int]]:
     return [(float(sx[i] / size[i]), float(sy[i] / size[i]), int(size[i])) for i in range(k)]
 
 
-def _cluster_batches(batches, points_col: str, eps: float, min_samples: int, scan: str, keep: list[str]):
+def _labelled_points(points, clusters, cores) -> pa.Array:
+    """``list<struct<x, y, cluster, role>>`` from each row's points, cluster numbers and core flags."""
+    offsets = np.zeros(len(points) + 1, dtype=np.int32)
+    np.cumsum([len(c) for c in clusters], out=offsets[1:])
+    xs, ys = (np.concatenate(side).astype(np.int32) for side in zip(*points))
+    cluster, core = np.concatenate(clusters), np.concatenate(cores)
+    roles = np.where(core, CORE, np.where(cluster >= 0, BORDER, NOISE))
+    items = pa.StructArray.from_arrays(
+        [pa.array(xs), pa.array(ys), pa.array(cluster.astype(np.int32), mask=cluster < 0),
+         pa.array(roles.astype(object), pa.string())],
+        names=["x", "y", "cluster", "role"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
+
+
+def _cluster_batches(batches, points_col: str, eps: float, min_samples: int, scan: str, keep: list[str],
+                     labelled: bool = True):
     for batch in sized_slices(batches, points_col, VALUES):
         pts = batch.column(points_col)
         offsets = pts.offsets.to_numpy()
         flat = pts.values
         allx = flat.field("x").to_numpy(zero_copy_only=False)
         ally = flat.field("y").to_numpy(zero_copy_only=False)
-        labelled_x, labelled_y, labels, roles, cents = [], [], [], [], []
-        lengths = []
+        points, clusters, cores, cents = [], [], [], []
         for i in range(batch.num_rows):
             xs = allx[offsets[i]:offsets[i + 1]]
             ys = ally[offsets[i]:offsets[i + 1]]
             cl, core = dbscan(xs, ys, eps, min_samples, scan)
-            labelled_x.append(xs)
-            labelled_y.append(ys)
-            labels.append(cl)
-            roles.append(np.where(core, CORE, np.where(cl >= 0, BORDER, NOISE)))
+            points.append((xs, ys))
+            clusters.append(cl)
+            cores.append(core)
             cents.append(centroids(xs, ys, cl))
-            lengths.append(len(xs))
-        point_offsets = np.zeros(batch.num_rows + 1, dtype=np.int32)
-        np.cumsum(lengths, out=point_offsets[1:])
-
-        def cat(parts, dtype):
-            return np.concatenate(parts).astype(dtype) if parts else np.zeros(0, dtype)
-
-        cl_all = cat(labels, np.int64)
-        items = pa.StructArray.from_arrays(
-            [pa.array(cat(labelled_x, np.int32)), pa.array(cat(labelled_y, np.int32)),
-             pa.array(cl_all.astype(np.int32), mask=cl_all < 0),
-             pa.array(cat(roles, object).tolist(), pa.string())],
-            names=["x", "y", "cluster", "role"])
-        points = pa.ListArray.from_arrays(pa.array(point_offsets, pa.int32()), items)
         cent = pa.array([[{"x": x, "y": y, "count": c} for x, y, c in row] for row in cents],
                         pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64()), ("count", pa.int32())])))
-        cols = [batch.column(c) for c in keep] + [points, cent]
-        yield pa.RecordBatch.from_arrays(cols, names=keep + ["points", "centroids"])
+        made = {"points": _labelled_points(points, clusters, cores)} if labelled else {}
+        made["centroids"] = cent
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *made.values()], names=[*keep, *made])
 
 
 def cluster_sets(sets: DataFrame, points_col: str = "outliers", eps: float = EPS,
-                 min_samples: int = MIN_SAMPLES, scan: str = "xy") -> DataFrame:
+                 min_samples: int = MIN_SAMPLES, scan: str = "xy", labelled: bool = True) -> DataFrame:
     """Cluster a nested point set per row (row-wise, no shuffle).
 
     Adds ``points`` (each point with ``cluster`` and ``role``) and ``centroids``
     (``x, y, count`` in cluster order, empty when there is no cluster); the
-    ``points_col`` column is consumed.
+    ``points_col`` column is consumed. With ``labelled=False`` there are no ``points``,
+    which saves most of the memory where sets are dense.
     """
     ship_package(sets.sparkSession)
     keep = [c for c in sets.columns if c != points_col]
     fields = [f for f in sets.schema.fields if f.name != points_col]
-    schema = T.StructType(fields + [T.StructField("points", T.ArrayType(LABELLED)),
-                                    T.StructField("centroids", T.ArrayType(CENTROID))])
+    points = [T.StructField("points", T.ArrayType(LABELLED))] if labelled else []
+    schema = T.StructType([*fields, *points, T.StructField("centroids", T.ArrayType(CENTROID))])
     src = sets.select(*keep, points_col)
-    return src.mapInArrow(lambda it: _cluster_batches(it, points_col, eps, min_samples, scan, keep), schema)
+    return src.mapInArrow(lambda it: _cluster_batches(it, points_col, eps, min_samples, scan, keep, labelled), schema)
 
 
 def cluster_points(points: DataFrame, keys=("seq_id",), eps: float = EPS, min_samples: int = MIN_SAMPLES,

@@ -113,12 +113,16 @@ def _walk_batches(batches, keys, profile: Profile, threshold, depth: int, satura
 
 def sliding_outlier_sets(tiles: DataFrame, profile: Profile | str = BOX, threshold: int | None = THRESHOLD,
                          keys=KEYS, depth: int = DEPTH, chunk: int = CHUNK, saturation: int = 65000,
-                         windows: DataFrame | None = None) -> DataFrame:
+                         windows: DataFrame | None = None, measured: bool = True) -> DataFrame:
     """Outlier sets of every full, comparable window (same rows as ``outlier_sets``).
 
     ``tiles`` are accepted tiles; ``windows`` may pass precomputed
     :func:`tilewatch.operators.windows.layer_windows` rows for the same keys and chunk.
+    With ``measured=False`` outliers have their place, ``x`` and ``y``, but no deviation.
     """
+    def kept(sets: DataFrame) -> DataFrame:
+        return sets if measured else sets.withColumn("outliers", F.arrays_zip("outliers.x", "outliers.y"))
+
     ship_package(tiles.sparkSession)
     if isinstance(profile, str):
         profile = PROFILES[profile]
@@ -127,7 +131,7 @@ def sliding_outlier_sets(tiles: DataFrame, profile: Profile | str = BOX, thresho
                .withColumn("_chunk", F.floor(F.col("batch_id") / F.lit(chunk))))
     walked = (chunked.repartition(*keys, "_chunk").sortWithinPartitions(*keys, "_chunk", "batch_id")
               .mapInArrow(lambda it: _walk_batches(it, keys, profile, threshold, depth, saturation), WALK))
-    walked = materialize(walked, "walk", WIDE_ROWS)
+    walked = materialize(kept(walked), "walk", WIDE_ROWS)
     inside = walked.filter(~F.col("edge")).select(*SET_SCHEMA.fieldNames())
 
     if windows is None:
@@ -141,4 +145,4 @@ def sliding_outlier_sets(tiles: DataFrame, profile: Profile | str = BOX, thresho
     gathered = (boundary.hint("shuffle_hash").join(edge_rasters, "batch_id").repartition("seq_id").sortWithinPartitions("seq_id", "pos")
                 .select("seq_id", "pos", "print_id", "tile_id", "layers", "saturated", "height", "width", "pixels"))
     across = gathered.mapInArrow(lambda it: _window_batches(it, profile, threshold, depth), SET_SCHEMA)
-    return inside.unionByName(across)
+    return inside.unionByName(kept(across))

@@ -45,9 +45,10 @@ def _windows(spark, data_dir, **options):
 
 
 def _sets(spark, data_dir, profile: Profile = BOX, threshold=THRESHOLD, keys=("print_id", "tile_id"),
-          saturation=65000, limit: int | None = None):
+          saturation=65000, limit: int | None = None, measured: bool = True):
     tiles, windows = _tiles_and_windows(spark, data_dir, keys=keys, threshold=saturation, limit=limit)
-    return sliding_outlier_sets(tiles, profile, threshold, keys=keys, saturation=saturation, windows=windows)
+    return sliding_outlier_sets(tiles, profile, threshold, keys=keys, saturation=saturation, windows=windows,
+                                measured=measured)
 
 
 # ---- windows -------------------------------------------------------------------------------
@@ -180,9 +181,9 @@ def ranking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- clustering and reports ----------------------------------------------------------------
 
-def _clustered(spark, data_dir, profile: Profile = BOX, min_samples: int = cl.MIN_SAMPLES, **kw):
-    sets = _sets(spark, data_dir, profile, **kw)
-    return cl.cluster_sets(sets, "outliers", cl.EPS, min_samples, profile.scan)
+def _clustered(spark, data_dir, profile: Profile = BOX, min_samples: int = cl.MIN_SAMPLES, labelled: bool = True, **kw):
+    sets = _sets(spark, data_dir, profile, measured=False, **kw)
+    return cl.cluster_sets(sets, "outliers", cl.EPS, min_samples, profile.scan, labelled)
 
 
 def _points(clustered: DataFrame) -> DataFrame:
@@ -220,18 +221,18 @@ def cluster_roles_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q3, box profile: saturated count and defect centroids per comparable window."""
-    return _clustered(spark, data_dir, BOX).select(*REPORT_COLUMNS)
+    return _clustered(spark, data_dir, BOX, labelled=False).select(*REPORT_COLUMNS)
 
 
 def tile_reports_boxsum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q3 on the dense boxsum outlier sets, every point clustered."""
-    return _clustered(spark, data_dir, BOXSUM).select(*REPORT_COLUMNS)
+    return _clustered(spark, data_dir, BOXSUM, labelled=False).select(*REPORT_COLUMNS)
 
 
 def tile_reports_java_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q3 with the Java monitor's settings: saturation 60000, tile-position keys, 6 points per core."""
     profile = dataclasses.replace(BOX, high=JAVA_SATURATION)
-    clustered = _clustered(spark, data_dir, profile, min_samples=6, keys=("tile_id",),
+    clustered = _clustered(spark, data_dir, profile, min_samples=6, labelled=False, keys=("tile_id",),
                            saturation=JAVA_SATURATION)
     return clustered.select(*REPORT_COLUMNS)
 
@@ -243,8 +244,8 @@ def tile_reports_diamond(spark: SparkSession, data_dir: str, limit: int | None =
     """
     tiles, emitted = _tiles_and_windows(spark, data_dir, warmup="emit", limit=limit)
     full = emitted.filter(F.col("full"))
-    sets = sliding_outlier_sets(tiles, DIAMOND, THRESHOLD, windows=full)
-    clustered = cl.cluster_sets(sets, "outliers", cl.EPS, cl.MIN_SAMPLES, DIAMOND.scan).select(*REPORT_COLUMNS)
+    sets = sliding_outlier_sets(tiles, DIAMOND, THRESHOLD, windows=full, measured=False)
+    clustered = cl.cluster_sets(sets, "outliers", cl.EPS, cl.MIN_SAMPLES, DIAMOND.scan, labelled=False).select(*REPORT_COLUMNS)
     warm = emitted.filter(~F.col("full")).select(
         "seq_id", "print_id", "tile_id", "saturated",
         F.array().cast(clustered.schema["centroids"].dataType).alias("centroids"))
@@ -292,7 +293,7 @@ def defect_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defect_track_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many layers the defect tracks of a print span: lasting defects against noise of a single layer."""
-    reports = _clustered(spark, data_dir, BOX).select(*REPORT_COLUMNS, F.element_at("layers", -1).alias("layer"))
+    reports = _clustered(spark, data_dir, BOX, labelled=False).select(*REPORT_COLUMNS, F.element_at("layers", -1).alias("layer"))
     lengths = tracks_of(materialize(reports, "reports")).groupBy("print_id", "layers").agg(
         F.count(F.lit(1)).alias("tracks"), F.sum("points").alias("points"))
     totals = lengths.groupBy("print_id").agg(F.sum("tracks").alias("_all"))
@@ -308,5 +309,5 @@ def plate_defects(spark: SparkSession, data_dir: str, per_row: int = plates.TILE
 def defect_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every defect's pixels in the three layers of its window, to inspect it without loading whole tiles."""
     tiles, windows = _tiles_and_windows(spark, data_dir)
-    sets = sliding_outlier_sets(tiles, BOX, THRESHOLD, windows=windows)
+    sets = sliding_outlier_sets(tiles, BOX, THRESHOLD, windows=windows, measured=False)
     return cutouts.defect_images(cl.cluster_sets(sets), windows, tiles)
