@@ -18,7 +18,6 @@ from tilewatch.operators.clustering import _cluster_batches, cluster_sets
 from tilewatch.operators.deviation import _outlier_list, _window_batches, window_deviation
 from tilewatch.operators.profiles import BOX, BOXSUM
 from tilewatch.operators.sliding import _walk_batches, sliding_outlier_sets
-from tilewatch.plans.tiles import accepted_tiles
 from tilewatch.session import materialize
 from tilewatch.sinks.rasters import _message_batches, _tiff_batches
 from tilewatch.sources import decode
@@ -95,8 +94,9 @@ def test_clustering_makes_small_batches():
     assert table["centroids"].to_pylist() == [[{"x": 31.5, "y": 31.5, "count": 4096}]] * n
 
 
-def test_reports_carry_no_more_of_dense_outliers_than_their_places(spark, sf_small):
-    tiles = accepted_tiles(spark, sf_small)
+def test_reports_carry_no_more_of_dense_outliers_than_their_places(spark):
+    rows = [(i, "A", i % 2, i // 2, 16, 16, raster[:256].tolist()) for i, raster in enumerate(RASTERS[:10])]
+    tiles = spark.createDataFrame(rows, "batch_id long, print_id string, tile_id int, layer int, height int, width int, pixels array<int>")
     full, places = (sliding_outlier_sets(tiles, BOXSUM, measured=m) for m in (True, False))
     assert [f.name for f in places.schema["outliers"].dataType.elementType] == ["x", "y"]
     reports = cluster_sets(places, labelled=False)
